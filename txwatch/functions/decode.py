@@ -30,50 +30,68 @@ REJECTED = "rejected"
 SKIPPED = "skipped"
 REJECT_REASONS = ("empty", "malformed", "unknown_field", "no_user", "bad_value")
 
-_NUMERIC_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
+_NUMERIC_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 _INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
-
-
-def _field(name: str) -> Column:
-    return F.expr(f"variant_get(_v, '$.{name}')")
-
-
-def _kind(name: str) -> Column:
-    """Variant type name of a payload field: STRING, BIGINT, DECIMAL(p,s), VOID (JSON null), ... or null when absent."""
-    return F.expr(f"schema_of_variant(variant_get(_v, '$.{name}'))")
+_FIELDS_STRUCT = "struct<" + ", ".join(f"`{name}`: variant" for name in WIRE_FIELDS) + ">"
 
 
 def _is_number(kind: Column) -> Column:
-    return kind.rlike(_NUMERIC_TYPE)
+    return kind.isin(*_NUMERIC_KINDS) | kind.startswith("DECIMAL")
 
 
-def _as(name: str, sql_type: str) -> Column:
-    return F.expr(f"try_variant_get(_v, '$.{name}', '{sql_type}')")
+def _absent(kind: Column) -> Column:
+    """Missing key (no type) or JSON null (VOID)."""
+    return kind.isNull() | (kind == "VOID")
 
 
-def _double_field(name: str) -> tuple[Column, Column]:
-    """(value, ok) of amount, lat or lon: number or numeric string; absent or null gives 0."""
-    kind = _kind(name)
-    from_text = F.expr(f"try_cast(try_variant_get(_v, '$.{name}', 'string') AS DOUBLE)")
-    value = (F.when(kind.isNull() | (kind == "VOID"), F.lit(0.0))
-             .when(_is_number(kind), _as(name, "double"))
-             .when(kind == "STRING", from_text))
-    ok = (kind.isNull() | (kind == "VOID") | _is_number(kind)
-          | ((kind == "STRING") & from_text.isNotNull()))
-    return value, ok
-
-
-def _timestamp_field() -> tuple[Column, Column]:
-    """(value, ok) of timestamp: a number truncated toward zero or a string holding an integer."""
-    kind = _kind("timestamp")
-    text = _as("timestamp", "string")
-    value = (F.when(kind.isNull() | (kind == "VOID"), F.lit(0).cast("bigint"))
-             .when(_is_number(kind), _as("timestamp", "bigint"))
-             .when((kind == "STRING") & text.rlike(_INTEGER_TEXT),
-                   F.expr("try_cast(trim(try_variant_get(_v, '$.timestamp', 'string')) AS BIGINT)")))
-    ok = (kind.isNull() | (kind == "VOID") | (kind.rlike(_NUMERIC_TYPE) & value.isNotNull())
-          | ((kind == "STRING") & value.isNotNull()))
-    return value, ok
+def _parse_stage(records: DataFrame, value_col: str) -> DataFrame:
+    """Parse each payload once and split out the six wire fields and their JSON types."""
+    raw = F.col(value_col)
+    text = raw.cast("string")
+    utf8 = F.expr(f"is_valid_utf8(CAST({value_col} AS STRING))")
+    parsed = records.select(
+        "*",
+        (raw.isNull() | (F.length(raw) == 0) | text.rlike(r"^[ \t\r\n]*$")).alias("_empty"),
+        utf8.alias("_utf8"),
+        F.when(utf8, F.expr(f"try_parse_json(CAST({value_col} AS STRING))")).alias("_v"),
+        text.rlike(r"^[ \t\r\n]*\{").alias("_brace"),
+    )
+    allowed = F.array(*[F.lit(k) for k in WIRE_FIELDS])
+    keys = F.map_keys(F.expr("try_variant_get(_v, '$', 'map<string,variant>')"))
+    fields = parsed.select(
+        *[c for c in parsed.columns if c != "_v"],
+        F.col("_v").isNotNull().alias("_parsed"),
+        F.coalesce(F.expr("is_variant_null(_v)"), F.lit(False)).alias("_json_null"),
+        F.coalesce(F.size(F.array_except(keys, allowed)) > 0, F.lit(False)).alias("_unknown"),
+        F.expr(f"try_variant_get(_v, '$', '{_FIELDS_STRUCT}')").alias("_f"),
+    )
+    return fields.select(
+        "*", *[F.expr(f"schema_of_variant(_f.`{name}`)").alias(f"_k_{name}") for name in WIRE_FIELDS])
+
+
+def _value_stage(df: DataFrame) -> DataFrame:
+    """Typed candidate values and per-field validity, from the split-out fields."""
+    cols = []
+    for name in ("amount", "lat", "lon"):
+        kind = F.col(f"_k_{name}")
+        from_text = F.expr(f"try_cast(try_variant_get(_f.`{name}`, '$', 'string') AS DOUBLE)")
+        value = (F.when(_absent(kind), F.lit(0.0))
+                 .when(_is_number(kind), F.expr(f"try_variant_get(_f.`{name}`, '$', 'double')"))
+                 .when(kind == "STRING", from_text))
+        cols.append(value.alias(f"_d_{name}"))
+    kind = F.col("_k_timestamp")
+    ts_text = F.expr("try_variant_get(_f.`timestamp`, '$', 'string')")
+    ts = (F.when(_absent(kind), F.lit(0).cast("bigint"))
+          .when(_is_number(kind), F.expr("try_variant_get(_f.`timestamp`, '$', 'bigint')"))
+          .when((kind == "STRING") & ts_text.rlike(_INTEGER_TEXT), F.expr("try_cast(trim(try_variant_get(_f.`timestamp`, '$', 'string')) AS BIGINT)")))
+    cols.append(ts.alias("_d_timestamp"))
+    user_kind, tid_kind = F.col("_k_userId"), F.col("_k_transactionId")
+    cols.append(F.when((user_kind == "STRING") | _is_number(user_kind),
+                       F.expr("try_variant_get(_f.userId, '$', 'string')")).alias("_d_userId"))
+    cols.append(F.when((tid_kind == "STRING") | _is_number(tid_kind),
+                       F.expr("try_variant_get(_f.transactionId, '$', 'string')")).alias("_d_transactionId"))
+    cols.append((_absent(tid_kind) | (tid_kind == "STRING") | _is_number(tid_kind)).alias("_tid_ok"))
+    return df.select("*", *cols)
 
 
 def decode_records(records: DataFrame, value_col: str = "value") -> DataFrame:
@@ -84,70 +102,40 @@ def decode_records(records: DataFrame, value_col: str = "value") -> DataFrame:
     fields ``transaction_id, user_id, amount, ts_ms, lat, lon`` (for accepted
     records; null otherwise).
     """
-    raw = F.col(value_col)
-    text = raw.cast("string")
-    with_v = records.withColumn("_s", text).withColumn(
-        "_v", F.when(F.expr("is_valid_utf8(_s)"), F.expr("try_parse_json(_s)")))
-
-    empty = raw.isNull() | (F.length(raw) == 0) | F.col("_s").rlike(r"^[ \t\r\n]*$")
-    valid_utf8 = F.expr("is_valid_utf8(_s)")
-    parsed = F.col("_v").isNotNull()
-    json_null = parsed & F.expr("is_variant_null(_v)")
-    is_object = parsed & F.col("_s").rlike(r"^[ \t\r\n]*\{")
-    keys = F.map_keys(F.expr("try_variant_get(_v, '$', 'map<string,variant>')"))
-    allowed = F.array(*[F.lit(k) for k in WIRE_FIELDS])
-    unknown = F.exists(keys, lambda k: ~F.array_contains(allowed, k))
-
-    user_kind = _kind("userId")
-    has_user = (user_kind == "STRING") | _is_number(user_kind)
-    tid_kind = _kind("transactionId")
-    tid_ok = tid_kind.isNull() | tid_kind.isin("VOID", "STRING") | _is_number(tid_kind)
-    amount, amount_ok = _double_field("amount")
-    lat, lat_ok = _double_field("lat")
-    lon, lon_ok = _double_field("lon")
-    ts_ms, ts_ok = _timestamp_field()
-
-    reason = (F.when(empty, F.lit("empty"))
-              .when(~valid_utf8 | ~parsed, F.lit("malformed"))
-              .when(json_null, F.lit(None).cast("string"))
-              .when(~is_object, F.lit("malformed"))
-              .when(unknown, F.lit("unknown_field"))
-              .when(~has_user, F.lit("no_user"))
-              .when(~(tid_ok & amount_ok & lat_ok & lon_ok & ts_ok), F.lit("bad_value")))
-    status = (F.when(reason.isNotNull(), F.lit(REJECTED))
-              .when(json_null, F.lit(SKIPPED))
+    staged = _value_stage(_parse_stage(records, value_col))
+    values_ok = (F.col("_tid_ok") & F.col("_d_amount").isNotNull() & F.col("_d_lat").isNotNull()
+                 & F.col("_d_lon").isNotNull() & F.col("_d_timestamp").isNotNull())
+    reason = (F.when(F.col("_empty"), F.lit("empty"))
+              .when(~F.col("_utf8") | ~F.col("_parsed"), F.lit("malformed"))
+              .when(F.col("_json_null"), F.lit(None).cast("string"))
+              .when(~F.col("_brace"), F.lit("malformed"))
+              .when(F.col("_unknown"), F.lit("unknown_field"))
+              .when(F.col("_d_userId").isNull(), F.lit("no_user"))
+              .when(~values_ok, F.lit("bad_value")))
+    judged = staged.select("*", reason.alias("reason"))
+    status = (F.when(F.col("reason").isNotNull(), F.lit(REJECTED))
+              .when(F.col("_json_null"), F.lit(SKIPPED))
               .otherwise(F.lit(ACCEPTED)))
-
-    decoded = with_v.withColumn("reason", reason).withColumn("status", status)
+    judged = judged.select("*", status.alias("status"))
     accepted = F.col("status") == ACCEPTED
-    typed = {
-        "transaction_id": F.when(accepted & (tid_kind != "VOID"), _as("transactionId", "string")),
-        "user_id": F.when(accepted, _as("userId", "string")),
-        "amount": F.when(accepted, amount),
-        "ts_ms": F.when(accepted, ts_ms),
-        "lat": F.when(accepted, lat),
-        "lon": F.when(accepted, lon),
-    }
-    return decoded.withColumns(typed).drop("_s", "_v")
-
-
-def missing_number_flags() -> dict[str, Column]:
-    """Per number field, whether the payload lacked it or sent JSON null (so it took 0).
-
-    Evaluate on a frame that still has the ``_v`` variant column, see
-    :func:`decode_with_defaults`.
-    """
-    flags = {}
-    for wire in ("amount", "timestamp", "lat", "lon"):
-        kind = _kind(wire)
-        flags[wire] = kind.isNull() | (kind == "VOID")
-    return flags
+    typed = [
+        F.when(accepted, F.col("_d_transactionId")).alias("transaction_id"),
+        F.when(accepted, F.col("_d_userId")).alias("user_id"),
+        F.when(accepted, F.col("_d_amount")).alias("amount"),
+        F.when(accepted, F.col("_d_timestamp")).alias("ts_ms"),
+        F.when(accepted, F.col("_d_lat")).alias("lat"),
+        F.when(accepted, F.col("_d_lon")).alias("lon"),
+    ]
+    keep = [c for c in records.columns]
+    missing = [(_absent(F.col(f"_k_{name}"))).alias(f"_missing_{name}") for name in ("amount", "timestamp", "lat", "lon")]
+    out = judged.select(*keep, "reason", "status", *typed, *missing)
+    # Emit each decoded row through a generator: filters on the outcome (say,
+    # status = 'accepted') then run on the finished row instead of being
+    # pushed down into, and re-evaluating, the parsing expressions.
+    return out.select(F.inline(F.array(F.struct(*out.columns))))
 
 
 def defaulted_fields(records: DataFrame, value_col: str = "value") -> DataFrame:
-    """Accepted records with one boolean column per number field that took the default 0."""
-    decoded = decode_records(records, value_col)
-    accepted = decoded.where(F.col("status") == ACCEPTED)
-    with_v = accepted.withColumn("_v", F.expr(f"try_parse_json(CAST({value_col} AS STRING))"))
-    return with_v.withColumns(
-        {f"missing_{k}": v for k, v in missing_number_flags().items()}).drop("_v")
+    """Accepted records with ``missing_<field>`` true where a number field was absent or null (and took 0)."""
+    decoded = decode_records(records, value_col).where(F.col("status") == ACCEPTED)
+    return decoded.select("*", *[F.col(f"_missing_{k}").alias(f"missing_{k}") for k in ("amount", "timestamp", "lat", "lon")])

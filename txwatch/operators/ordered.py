@@ -130,11 +130,11 @@ def max_before(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], va
     range_max = (scanned.where(F.col(_HOT)).groupBy(*key_cols, SPLIT)
                  .agg(F.max(value_col).alias("_range_max")))
     earlier = Window.partitionBy(*key_cols).orderBy(SPLIT).rowsBetween(Window.unboundedPreceding, -1)
-    prior = (range_max.select(*key_cols, SPLIT, F.max("_range_max").over(earlier).alias("_prior"))
-             .where(F.col("_prior").isNotNull()))
+    prior = (range_max.select(*key_cols, SPLIT, F.max("_range_max").over(earlier).alias("_ranges_max"))
+             .where(F.col("_ranges_max").isNotNull()))
     patched = scanned.join(prior, [*key_cols, SPLIT], "left")
-    result = patched.withColumn(out_col, F.greatest(F.col("_inner"), F.col("_prior")))
-    drop = ["_inner", "_prior", SPLIT, _HOT]
+    result = patched.withColumn("_out", F.greatest(F.col("_inner"), F.col("_ranges_max")))
+    drop = ["_inner", "_ranges_max", SPLIT, _HOT]
     if not keys:
         drop.append(_ALL)
-    return result.drop(*drop)
+    return result.drop(*drop).withColumnRenamed("_out", out_col)
