@@ -13,8 +13,11 @@ def alert_id(*parts: Column) -> Column:
 
     The same finding always gets the same id, so re-running a job, retrying a
     failed write or replaying a micro-batch can never store an alert twice.
+    Parts are joined with U+0001 and a null part is written as U+0002 before
+    hashing with SHA-256; pass strings and integers only, whose text is the
+    same in every engine.
     """
-    text = F.concat_ws("\u0001", *[F.coalesce(p.cast("string"), F.lit("\u0000")) for p in parts])
+    text = F.concat_ws("\u0001", *[F.coalesce(p.cast("string"), F.lit("\u0002")) for p in parts])
     h = F.sha2(text, 256)
     return F.concat_ws("-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4),
                        F.substring(h, 17, 4), F.substring(h, 21, 12))

@@ -19,7 +19,7 @@ def frequency_alerts_from_counts(counts: DataFrame, min_count: int = MIN_COUNT_E
     """
     hits = counts.where(F.col("n") > F.lit(min_count))
     return hits.select(
-        alert_id(F.lit(HIGH_FREQUENCY), F.col("user_id"), F.col("window_start")).alias("alert_id"),
+        alert_id(F.lit(HIGH_FREQUENCY), F.col("user_id"), F.unix_millis("window_start")).alias("alert_id"),
         F.col("first_transaction_id").alias("transaction_id"),
         "user_id",
         F.lit(HIGH_FREQUENCY).alias("alert_type"),

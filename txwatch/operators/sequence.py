@@ -29,9 +29,12 @@ def is_large(amount: Column, limit: float) -> Column:
 
 
 def sequence_candidates(tx: DataFrame, rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
-    """Every row with its two predecessors (``prev1``, ``prev2``) in (ts_ms, seq) order."""
+    """Every row with its two predecessors (``prev1``, ``prev2``) in (ts_ms, seq) order.
+
+    A row without event time has no place in that order and is left out.
+    """
     return previous_rows(
-        tx.select("seq", "transaction_id", "user_id", "amount", "ts_ms"),
+        tx.select("seq", "transaction_id", "user_id", "amount", "ts_ms").where(F.col("ts_ms").isNotNull()),
         keys=["user_id"], order_cols=["ts_ms", "seq"], fields=["seq", "amount", "ts_ms"], k=2,
         rows_per_split=rows_per_split)
 

@@ -27,12 +27,13 @@ def legs_from_previous(rows: DataFrame, prev: str = "prev1") -> DataFrame:
 def travel_legs(tx: DataFrame, rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
     """Every transaction paired with the account's previously arrived one (by seq).
 
-    Event time never reorders legs. Copies of a repeated row follow one
-    another and form zero-length legs.
+    Event time never reorders legs; it only breaks ties between rows that
+    share a seq, so the result is deterministic even for such input. Copies
+    of a repeated row follow one another and form zero-length legs.
     """
     with_prev = previous_rows(
         tx.select("seq", "transaction_id", "user_id", "ts_ms", "lat", "lon"),
-        keys=["user_id"], order_cols=["seq"], fields=["seq", "ts_ms", "lat", "lon"], k=1,
+        keys=["user_id"], order_cols=["seq", "ts_ms"], fields=["seq", "ts_ms", "lat", "lon"], k=1,
         rows_per_split=rows_per_split)
     return legs_from_previous(with_prev)
 

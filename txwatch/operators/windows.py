@@ -28,8 +28,9 @@ def window_starts(ts_ms: Column, size_ms: int, slide_ms: int) -> Column:
 
 def assign_windows(df: DataFrame, size_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS,
                    ts_col: str = "ts_ms", out_col: str = "window_start_ms") -> DataFrame:
-    """One row per (row, window holding it)."""
-    return df.withColumn(out_col, F.explode(window_starts(F.col(ts_col), size_ms, slide_ms)))
+    """One row per (row, window holding it); a row without event time is in no window."""
+    timed = df.where(F.col(ts_col).isNotNull())
+    return timed.withColumn(out_col, F.explode(window_starts(F.col(ts_col), size_ms, slide_ms)))
 
 
 def aggregate_windows(pairs: DataFrame, size_ms: int, start_col: str = "window_start_ms") -> DataFrame:
