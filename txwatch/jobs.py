@@ -10,8 +10,10 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from txwatch.config import SPEED_LIMIT_KMH
+from txwatch.config import (ALERT_COLUMNS, CEP_SEQUENCE_FRAUD, HIGH_FREQUENCY, IMPOSSIBLE_TRAVEL, SPEED_LIMIT_KMH,
+                            TOPIC_DDL)
 from txwatch.operators.frequency import frequency_alerts_from_counts
 from txwatch.operators.sequence import sequence_alerts_from_matches, sequence_matches as _sequence_matches
 from txwatch.operators.sequence import sequence_near_misses as _sequence_near_misses
@@ -24,6 +26,9 @@ from txwatch.session import new_work_dir
 from txwatch.sinks.alert_store import ParquetAlertStore
 from txwatch.sinks.history import HistoryTable, topic_rows_for_history
 from txwatch.sources import tables as src
+from txwatch.sources.topic import publish_records, topic_stream, write_topic_folder
+from txwatch.streaming.ingest import IngestStream
+from txwatch.streaming.monitor import MonitoringJob
 
 _UTC = _dt.timezone.utc
 DEFAULT_RANGE_START_MS = int(_dt.datetime(2026, 10, 1, tzinfo=_UTC).timestamp() * 1000)
@@ -244,3 +249,85 @@ def archive_append(spark: SparkSession, base: str, history_path: str | None = No
     table = HistoryTable(spark, path).create_if_absent(initial=src.read_history(spark, base))
     table.append_new(topic_rows_for_history(src.read_topic(spark, base)))
     return table.read()
+
+# ------------------------------------------------------------------ publishing
+
+
+def transaction_publish(spark: SparkSession, base: str, topic_path: str | None = None) -> DataFrame:
+    """Publish the history to a topic folder as JSON records keyed by account; returns what was written."""
+    path = topic_path or new_work_dir(spark, "topic") + "/transactions"
+    records = publish_records(src.read_history(spark, base))
+    write_topic_folder(records, path)
+    return spark.read.schema(TOPIC_DDL).parquet(path).select("seq", "msg_key", "value")
+
+# ------------------------------------------------------------------ streams
+#
+# The stream jobs replay the topic table through the live monitoring job in a
+# fresh work folder and return its final outputs once the input has ended.
+# One replay per session and tables folder serves all of them.
+
+_RUNS: dict[tuple[str, str], MonitoringJob] = {}
+
+
+def monitoring_replay(spark: SparkSession, base: str) -> MonitoringJob:
+    """Run the monitoring job over the topic (once per session and folder), storing into a copy of the alerts."""
+    key = (spark.sparkContext.applicationId, base)
+    if key not in _RUNS:
+        work = new_work_dir(spark, "monitor")
+        store = ParquetAlertStore(spark, f"{work}/alerts").create_if_absent(initial=src.read_alerts(spark, base))
+        job = MonitoringJob(spark, f"{work}/job", store=store)
+        job.run_to_end(topic_stream(spark, src.table_path(base, "tx_messages")))
+        _RUNS[key] = job
+    return _RUNS[key]
+
+
+def stream_transaction_ingest(spark: SparkSession, base: str) -> DataFrame:
+    job = IngestStream(spark, new_work_dir(spark, "ingest"))
+    job.run_to_end(topic_stream(spark, src.table_path(base, "tx_messages")))
+    return job.transactions()
+
+
+def stream_window_counts(spark: SparkSession, base: str) -> DataFrame:
+    return monitoring_replay(spark, base).window_counts()
+
+
+def _stream_alerts(spark: SparkSession, base: str, alert_type: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    alerts = monitoring_replay(spark, base).alerts().where(F.col("alert_type") == alert_type)
+    return alerts.select(*ALERT_COLUMNS, *extra)
+
+
+def stream_high_frequency_alerts(spark: SparkSession, base: str) -> DataFrame:
+    return _stream_alerts(spark, base, HIGH_FREQUENCY, ("window_start",))
+
+
+def stream_impossible_travel_alerts(spark: SparkSession, base: str) -> DataFrame:
+    return _stream_alerts(spark, base, IMPOSSIBLE_TRAVEL, ("km", "hours", "speed"))
+
+
+def stream_spend_sequence_alerts(spark: SparkSession, base: str) -> DataFrame:
+    return _stream_alerts(spark, base, CEP_SEQUENCE_FRAUD)
+
+
+def stream_all_alerts(spark: SparkSession, base: str) -> DataFrame:
+    return monitoring_replay(spark, base).alerts().select(*ALERT_COLUMNS)
+
+
+def stream_late_rows(spark: SparkSession, base: str) -> DataFrame:
+    return monitoring_replay(spark, base).audit()
+
+
+def fraud_detection_stream(spark: SparkSession, base: str) -> DataFrame:
+    """The stored alert table after the live job has read the whole topic."""
+    job = monitoring_replay(spark, base)
+    return job.store.read()
+
+
+def alert_latency(spark: SparkSession, base: str) -> DataFrame:
+    """Per alert type: delay from the named transaction's arrival to the arrival at which its alert was stored."""
+    return rep.alert_latency(monitoring_replay(spark, base).alerts(), src.read_topic(spark, base))
+
+
+def stream_idle_partition(spark: SparkSession, base: str) -> DataFrame:
+    """Arrival gaps over 10 s per topic partition, and how far the job's watermark moved during each."""
+    job = monitoring_replay(spark, base)
+    return rep.idle_partition_gaps(src.read_topic(spark, base), job.audit())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from txwatch.config import (CEP_SEQUENCE_FRAUD, CEP_SEQUENCE_TEMPLATE, HIGH_FREQUENCY, HIGH_FREQUENCY_TEMPLATE,
                             IMPOSSIBLE_TRAVEL, IMPOSSIBLE_TRAVEL_TEMPLATE, ROWS_PER_SPLIT)
-from txwatch.operators.ordered import max_before
+from txwatch.operators.ordered import max_before, previous_rows
 from txwatch.operators.sequence import is_large, is_small, sequence_candidates
 from txwatch.operators.travel import travel_legs
 from txwatch.operators.windows import window_counts
@@ -257,3 +257,48 @@ def lateness_quantiles(tx: DataFrame, qs: Sequence[float] = (0.5, 0.9, 0.99, 0.9
         F.percentile_approx("lateness_ms", F.array(*[F.lit(q) for q in qs]), accuracy).alias("_v"),
         F.avg((F.col("lateness_ms") > F.lit(late_ms)).cast("double")).alias("late_share"))
     return _quantile_rows(got, qs, "lateness_ms", ["late_share"])
+
+# ---------------------------------------------------------------- live job monitoring
+
+
+def alert_latency(alerts: DataFrame, records: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per alert type: how long after the named transaction's arrival its alert was stored.
+
+    Latency is measured on the topic's arrival clock: from the broker time of
+    the named record to the latest broker time of the micro-batch that stored
+    the alert (windows wait for the watermark, sequences for their rows to be
+    released, travel alerts are stored with their own batch).
+    """
+    arrivals = records.select("seq", F.col("broker_ts").alias("_arrived"))
+    joined = alerts.join(arrivals, "seq")
+    latency = (F.unix_millis("emitted_arrival_ts") - F.unix_millis("_arrived")).cast("double")
+    qs = F.percentile_approx(latency, F.array(F.lit(0.5), F.lit(0.9), F.lit(0.99)), accuracy)
+    stats = joined.groupBy("alert_type").agg(
+        F.count(F.lit(1)).alias("alerts"), F.avg(latency).alias("mean_ms"), qs.alias("_q"),
+        F.max(latency).alias("max_ms"))
+    return stats.select("alert_type", "alerts", "mean_ms", F.col("_q")[0].alias("p50_ms"),
+                        F.col("_q")[1].alias("p90_ms"), F.col("_q")[2].alias("p99_ms"), "max_ms")
+
+
+def idle_partition_gaps(records: DataFrame, audit: DataFrame, silence_ms: int = 10_000,
+                        rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
+    """Arrival gaps longer than ``silence_ms`` within a topic partition, with the watermark at both ends.
+
+    The job's watermark is the maximum event time over all partitions, so a
+    silent partition never holds it back: ``watermark_advance_ms`` shows how
+    far windows kept closing and sequences kept releasing during the silence.
+    """
+    with_prev = previous_rows(records.select("kafka_partition", "seq", "broker_ts"), ["kafka_partition"], ["seq"],
+                              ["seq", "broker_ts"], k=1, rows_per_split=rows_per_split)
+    p = F.col("prev1")
+    gap = F.unix_millis("broker_ts") - F.unix_millis(p["broker_ts"])
+    gaps = with_prev.where(p.isNotNull() & (gap > F.lit(silence_ms))).select(
+        "kafka_partition", p["seq"].alias("from_seq"), F.col("seq").alias("to_seq"),
+        p["broker_ts"].alias("silent_from"), F.col("broker_ts").alias("silent_until"), gap.alias("silent_ms"))
+    wm = audit.select("seq", "watermark_ms")
+    start = wm.withColumnRenamed("seq", "from_seq").withColumnRenamed("watermark_ms", "watermark_at_start_ms")
+    end = wm.withColumnRenamed("seq", "to_seq").withColumnRenamed("watermark_ms", "watermark_at_end_ms")
+    out = gaps.join(start, "from_seq", "left").join(end, "to_seq", "left")
+    return out.select("kafka_partition", "from_seq", "to_seq", "silent_from", "silent_until", "silent_ms",
+                      "watermark_at_start_ms", "watermark_at_end_ms",
+                      (F.col("watermark_at_end_ms") - F.col("watermark_at_start_ms")).alias("watermark_advance_ms"))
