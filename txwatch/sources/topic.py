@@ -56,20 +56,33 @@ def kafka_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str =
                       F.col("timestamp").alias("broker_ts"), F.col("key").alias("msg_key"), "value")
 
 
+def _json_number(col: str):
+    """A double as a JSON value that decodes back bit for bit.
+
+    JSON numbers carry every finite double except negative zero, whose sign a
+    decimal reading drops; it travels as the string "-0.0", like NaN and
+    Infinity, which have no JSON number form either.
+    """
+    special = (f"isnan({col}) OR abs({col}) = double('inf') "
+               f"OR ({col} = 0 AND CAST({col} AS STRING) LIKE '-%')")
+    as_text = f"variant_get(parse_json(to_json(named_struct('s', CAST({col} AS STRING)))), '$.s')"
+    return F.expr(f"CASE WHEN {special} THEN {as_text} ELSE CAST({col} AS VARIANT) END")
+
+
 def publish_records(tx: DataFrame) -> DataFrame:
     """Transactions as topic records: key = account in UTF-8, value = one JSON object with the wire names.
 
     Doubles are written in their shortest round-trip text, so decoding the
-    value gives back every number bit for bit; a NaN amount travels as the
-    string "NaN" and a null transaction id as an absent key.
+    value gives back every number bit for bit; NaN, infinities and negative
+    zero travel as strings, and a null transaction id as an absent key.
     """
     payload = F.struct(
         F.col("transaction_id").alias("transactionId"),
         F.col("user_id").alias("userId"),
-        F.col("amount").alias("amount"),
+        _json_number("amount").alias("amount"),
         F.col("ts_ms").alias("timestamp"),
-        F.col("lat").alias("lat"),
-        F.col("lon").alias("lon"),
+        _json_number("lat").alias("lat"),
+        _json_number("lon").alias("lon"),
     )
     return tx.select(
         "seq",
