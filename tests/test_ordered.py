@@ -52,3 +52,19 @@ def test_max_before_matches_brute_force(spark, rows, split, keyed):
     keys = ["user_id"] if keyed else []
     got = {r.seq: r.m for r in max_before(df, keys, ["seq"], "ts_ms", "m", rows_per_split=split).collect()}
     assert got == _brute_max_before(rows, keyed)
+
+
+def test_history_results_do_not_depend_on_splitting(spark, sf001):
+    """Real history with whole-row copies and a busy account, split into tiny ranges."""
+    import os
+
+    from txwatch.operators.sequence import sequence_matches
+    from txwatch.operators.travel import travel_legs
+    from txwatch.plans.ingest import user_disorder_counts
+
+    tx = spark.read.parquet(os.path.join(sf001, "tx_archive.parquet"))
+    for build in (lambda n: travel_legs(tx, n), lambda n: sequence_matches(tx, rows_per_split=n),
+                  lambda n: user_disorder_counts(tx, n)):
+        whole, split = build(10_000_000), build(40)
+        assert whole.count() == split.count()
+        assert whole.exceptAll(split).count() == 0

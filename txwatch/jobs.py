@@ -39,8 +39,25 @@ def _history(spark: SparkSession, base: str) -> DataFrame:
     return src.read_transactions(spark, base)
 
 
+_INGESTS: dict[tuple[str, str], str] = {}
+
+
+def _ingest_folder(spark: SparkSession, base: str) -> str:
+    """Decode the topic once per session and tables folder, writing the typed table and the quarantine.
+
+    Every job that needs decoded topic rows reads the written typed table, so
+    the JSON is parsed once however many scans a plan makes.
+    """
+    key = (spark.sparkContext.applicationId, base)
+    if key not in _INGESTS:
+        work = new_work_dir(spark, "ingest")
+        ing.write_ingest(src.read_topic(spark, base), f"{work}/transactions", f"{work}/quarantine")
+        _INGESTS[key] = work
+    return _INGESTS[key]
+
+
 def _ingested(spark: SparkSession, base: str) -> DataFrame:
-    return ing.transaction_ingest(src.read_topic(spark, base))
+    return spark.read.schema(ing.TRANSACTIONS_DDL).parquet(f"{_ingest_folder(spark, base)}/transactions")
 
 # ------------------------------------------------------------------ ingest
 
@@ -50,7 +67,7 @@ def transaction_ingest(spark: SparkSession, base: str) -> DataFrame:
 
 
 def message_rejects(spark: SparkSession, base: str) -> DataFrame:
-    return ing.message_rejects(src.read_topic(spark, base))
+    return spark.read.schema(ing.QUARANTINE_DDL).parquet(f"{_ingest_folder(spark, base)}/quarantine")
 
 
 def reject_reason_counts(spark: SparkSession, base: str) -> DataFrame:

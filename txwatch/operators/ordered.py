@@ -22,6 +22,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from txwatch.config import ROWS_PER_SPLIT
 
@@ -69,6 +70,37 @@ def with_splits(df: DataFrame, keys: Sequence[str], order_col: str,
             .drop("_lo", "_hi", "_parts"))
 
 
+def _range_tails(hot: DataFrame, key_cols: list[str], order_struct, k: int) -> DataFrame:
+    """The last ``k`` rows (by ``order_struct``) of every (key, range), as an ascending array ``_tail``.
+
+    Found by aggregation rather than by sorting: the greatest value, then
+    the greatest value below it, and so on, counting copies of equal rows, so
+    whole-row repeats keep their multiplicity. Each step joins a table with
+    one row per range (at most rows / rows_per_split rows) and aggregates.
+    """
+    group = [*key_cols, SPLIT]
+    rows = hot.select(*group, order_struct.alias("_o"))
+    found = rows.groupBy(*group).agg(F.max("_o").alias("_v1")).withColumn("_c1", F.lit(None).cast("bigint"))
+    for j in range(1, k):
+        prev = f"_v{j}"
+        step = (rows.join(F.broadcast(found.select(*group, prev)), group)
+                .groupBy(*group)
+                .agg(F.count_if(F.col("_o") == F.col(prev)).alias(f"_c{j}"),
+                     F.max(F.when(F.col("_o") < F.col(prev), F.col("_o"))).alias(f"_v{j + 1}")))
+        found = found.drop(f"_c{j}").join(step, group)
+    # Expand each distinct value by its multiplicity (capped at k), newest last, and keep the last k.
+    parts = []
+    for j in range(k, 0, -1):
+        # Copies of the k-th value are never needed more than once: the values above it fill k - 1 slots.
+        count = F.col(f"_c{j}") if j < k else F.lit(1)
+        reps = F.least(F.coalesce(count, F.lit(1)), F.lit(k)).cast("int")
+        parts.append(F.when(F.col(f"_v{j}").isNotNull(), F.array_repeat(F.col(f"_v{j}"), reps))
+                     .otherwise(F.array().cast(ArrayType(rows.schema["_o"].dataType))))
+    ordered = parts[0] if k == 1 else F.concat(*parts)
+    last_k = F.slice(ordered, F.greatest(F.size(ordered) - F.lit(k - 1), F.lit(1)), k)
+    return found.select(*group, last_k.alias("_tail"))
+
+
 def previous_rows(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
                   fields: Sequence[str], k: int = 1, prefix: str = "prev",
                   rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
@@ -83,16 +115,13 @@ def previous_rows(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
     row = F.struct(*[F.col(c) for c in fields])
     order = [F.col(c) for c in order_cols]
     w = Window.partitionBy(*key_cols, SPLIT).orderBy(*order)
-    whole = Window.partitionBy(*key_cols, SPLIT)
     scanned = split.withColumn("_row", row)
     scanned = scanned.withColumns({f"_in{i}": F.lag("_row", i).over(w) for i in range(1, k + 1)})
-    scanned = scanned.withColumn("_rn", F.row_number().over(w)).withColumn("_cnt", F.count(F.lit(1)).over(whole))
+    scanned = scanned.withColumn("_rn", F.row_number().over(w))
 
-    # Last k rows of every range of the hot keys, then the k rows preceding each range.
-    order_struct = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order_cols)], F.col("_row").alias("_r"))
-    tails = (scanned.where(F.col(_HOT) & (F.col("_rn") > F.col("_cnt") - k))
-             .groupBy(*key_cols, SPLIT)
-             .agg(F.array_sort(F.collect_list(order_struct)).alias("_tail")))
+    # Last k rows of every range of the busy keys, then the k rows preceding each range.
+    order_struct = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order_cols)], row.alias("_r"))
+    tails = _range_tails(split.where(F.col(_HOT)), key_cols, order_struct, k)
     by_range = Window.partitionBy(*key_cols).orderBy(SPLIT).rowsBetween(-k, -1)
     before = F.flatten(F.collect_list("_tail").over(by_range))
     before_rows = F.transform(before, lambda e: e["_r"])
@@ -109,7 +138,7 @@ def previous_rows(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
         outside = F.when(F.col("_before").isNotNull() & (pos >= 1), F.element_at("_before", pos))
         cols[f"{prefix}{i}"] = F.coalesce(F.col(f"_in{i}"), outside)
     result = patched.withColumns(cols)
-    drop = ["_row", "_rn", "_cnt", "_before", SPLIT, _HOT] + [f"_in{i}" for i in range(1, k + 1)]
+    drop = ["_row", "_rn", "_before", SPLIT, _HOT] + [f"_in{i}" for i in range(1, k + 1)]
     if not keys:
         drop.append(_ALL)
     return result.drop(*drop)
@@ -127,7 +156,7 @@ def max_before(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], va
     w = (Window.partitionBy(*key_cols, SPLIT).orderBy(*[F.col(c) for c in order_cols])
          .rowsBetween(Window.unboundedPreceding, -1))
     scanned = split.withColumn("_inner", F.max(value_col).over(w))
-    range_max = (scanned.where(F.col(_HOT)).groupBy(*key_cols, SPLIT)
+    range_max = (split.where(F.col(_HOT)).groupBy(*key_cols, SPLIT)
                  .agg(F.max(value_col).alias("_range_max")))
     earlier = Window.partitionBy(*key_cols).orderBy(SPLIT).rowsBetween(Window.unboundedPreceding, -1)
     prior = (range_max.select(*key_cols, SPLIT, F.max("_range_max").over(earlier).alias("_ranges_max"))

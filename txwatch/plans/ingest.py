@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +11,9 @@ from txwatch.functions.timecols import utc_minute
 from txwatch.operators.ordered import max_before
 
 TRANSACTION_FIELDS = ("seq", "transaction_id", "user_id", "amount", "ts_ms", "lat", "lon")
+TRANSACTIONS_DDL = ("seq BIGINT, transaction_id STRING, user_id STRING, amount DOUBLE, ts_ms BIGINT, "
+                    "lat DOUBLE, lon DOUBLE, event_time TIMESTAMP")
+QUARANTINE_DDL = "seq BIGINT, kafka_partition INT, reason STRING, value BINARY"
 
 
 def accepted_transactions(decoded: DataFrame) -> DataFrame:
@@ -36,9 +40,9 @@ def write_ingest(records: DataFrame, transactions_path: str, quarantine_path: st
                  mode: str = "overwrite") -> None:
     """Write typed transactions and the quarantine of rejected records (with reason).
 
-    The records are decoded once and cached for the two writes.
+    The records are decoded once and kept (memory, spilling to disk) for the two writes.
     """
-    decoded = decode_records(records).where(F.col("status") != SKIPPED).persist()
+    decoded = decode_records(records).where(F.col("status") != SKIPPED).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         accepted_transactions(decoded).write.mode(mode).parquet(transactions_path)
         rejected_records(decoded).write.mode(mode).parquet(quarantine_path)
