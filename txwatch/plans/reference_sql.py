@@ -276,6 +276,169 @@ SELECT alert_id, problem FROM (
 AMOUNT_VALUES = "SELECT amount FROM tx_archive WHERE NOT isnan(amount)"
 LEG_SPEED_VALUES = f"SELECT speed FROM ({TRAVEL_LEGS}) WHERE hours > 0 AND NOT isnan(speed)"
 
+# ---------------------------------------------------------------- topic decoding
+
+_NUMERIC_JSON = "('BIGINT', 'UBIGINT', 'DOUBLE')"
+
+
+def _kind(field: str) -> str:
+    return f"json_type(j, '$.{field}')"
+
+
+def _absent(field: str) -> str:
+    return f"({_kind(field)} IS NULL OR {_kind(field)} = 'NULL')"
+
+
+def _double_field(field: str) -> str:
+    text = f"json_extract_string(j, '$.{field}')"
+    return (f"CASE WHEN {_absent(field)} THEN 0.0 "
+            f"WHEN {_kind(field)} IN {_NUMERIC_JSON} THEN CAST(json_extract(j, '$.{field}') AS DOUBLE) "
+            f"WHEN {_kind(field)} = 'VARCHAR' THEN TRY_CAST({text} AS DOUBLE) END")
+
+
+_TS_TEXT = "json_extract_string(j, '$.timestamp')"
+_TS_VALUE = (f"CASE WHEN {_absent('timestamp')} THEN CAST(0 AS BIGINT) "
+             f"WHEN {_kind('timestamp')} IN ('BIGINT', 'UBIGINT') THEN TRY_CAST({_TS_TEXT} AS BIGINT) "
+             f"WHEN {_kind('timestamp')} = 'DOUBLE' THEN TRY_CAST(trunc(CAST(json_extract(j, '$.timestamp') AS DOUBLE)) AS BIGINT) "
+             f"WHEN {_kind('timestamp')} = 'VARCHAR' AND regexp_full_match({_TS_TEXT}, '\\s*[+-]?[0-9]+\\s*') "
+             f"THEN TRY_CAST(trim({_TS_TEXT}) AS BIGINT) END")
+_USER_OK = f"{_kind('userId')} IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE')"
+_TID_OK = f"({_kind('transactionId')} IS NULL OR {_kind('transactionId')} IN ('NULL', 'VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE'))"
+
+TOPIC_DECODED = f"""
+SELECT seq, kafka_partition, broker_ts, msg_key, value, reason,
+       CASE WHEN reason IS NOT NULL THEN 'rejected' WHEN top = 'NULL' THEN 'skipped' ELSE 'accepted' END AS status,
+       CASE WHEN reason IS NULL AND top = 'OBJECT' THEN transaction_id END AS transaction_id,
+       CASE WHEN reason IS NULL AND top = 'OBJECT' THEN user_id END AS user_id,
+       CASE WHEN reason IS NULL AND top = 'OBJECT' THEN amount END AS amount,
+       CASE WHEN reason IS NULL AND top = 'OBJECT' THEN ts_ms END AS ts_ms,
+       CASE WHEN reason IS NULL AND top = 'OBJECT' THEN lat END AS lat,
+       CASE WHEN reason IS NULL AND top = 'OBJECT' THEN lon END AS lon,
+       missing_amount, missing_timestamp, missing_lat, missing_lon
+FROM (
+  SELECT *,
+    CASE WHEN empty THEN 'empty'
+         WHEN NOT parsed THEN 'malformed'
+         WHEN top = 'NULL' THEN NULL
+         WHEN top <> 'OBJECT' THEN 'malformed'
+         WHEN len(list_filter(json_keys(j), lambda k: NOT list_contains(
+              ['transactionId', 'userId', 'amount', 'timestamp', 'lat', 'lon'], k))) > 0 THEN 'unknown_field'
+         WHEN NOT coalesce(user_ok, false) THEN 'no_user'
+         WHEN NOT (tid_ok AND amount IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL AND ts_ms IS NOT NULL)
+           THEN 'bad_value'
+    END AS reason
+  FROM (
+    SELECT *,
+      json_type(j) AS top,
+      CASE WHEN parsed THEN {_USER_OK} END AS user_ok,
+      CASE WHEN parsed THEN {_TID_OK} END AS tid_ok,
+      json_extract_string(j, '$.userId') AS user_id,
+      json_extract_string(j, '$.transactionId') AS transaction_id,
+      CASE WHEN parsed THEN {_double_field('amount')} END AS amount,
+      CASE WHEN parsed THEN {_double_field('lat')} END AS lat,
+      CASE WHEN parsed THEN {_double_field('lon')} END AS lon,
+      CASE WHEN parsed THEN {_TS_VALUE} END AS ts_ms,
+      CASE WHEN parsed THEN {_absent('amount')} END AS missing_amount,
+      CASE WHEN parsed THEN {_absent('timestamp')} END AS missing_timestamp,
+      CASE WHEN parsed THEN {_absent('lat')} END AS missing_lat,
+      CASE WHEN parsed THEN {_absent('lon')} END AS missing_lon
+    FROM (
+      SELECT *, CASE WHEN parsed THEN s END AS j FROM (
+      SELECT *, coalesce(NOT empty AND s IS NOT NULL AND json_valid(s), false) AS parsed
+      FROM (
+        SELECT *, value IS NULL OR octet_length(value) = 0
+                  OR coalesce(regexp_full_match(s, '[ \\t\\r\\n]*'), false) AS empty
+        FROM (SELECT seq, kafka_partition, broker_ts, msg_key, value, try(decode(value)) AS s FROM tx_messages))))))
+"""
+
+INGESTED = (f"SELECT seq, transaction_id, user_id, amount, ts_ms, lat, lon FROM ({TOPIC_DECODED}) "
+            "WHERE status = 'accepted'")
+TRANSACTION_INGEST = f"SELECT *, epoch_ms(ts_ms) AS event_time FROM ({INGESTED})"
+MESSAGE_REJECTS = f"SELECT seq, kafka_partition, reason, value FROM ({TOPIC_DECODED}) WHERE status = 'rejected'"
+REJECT_REASON_COUNTS = f"""
+SELECT CASE WHEN status = 'skipped' THEN 'skipped' ELSE reason END AS reason, count(*) AS n
+FROM ({TOPIC_DECODED}) WHERE status <> 'accepted' GROUP BY 1"""
+DEFAULTED_FIELD_COUNTS = f"""
+SELECT field, n FROM (
+  SELECT count(*) FILTER (WHERE missing_amount) AS amount, count(*) FILTER (WHERE missing_timestamp) AS "timestamp",
+         count(*) FILTER (WHERE missing_lat) AS lat, count(*) FILTER (WHERE missing_lon) AS lon
+  FROM ({TOPIC_DECODED}) WHERE status = 'accepted'
+) UNPIVOT (n FOR field IN (amount, "timestamp", lat, lon))"""
+MESSAGE_PARTITION_PROFILE = f"""
+SELECT kafka_partition, count(*) AS records, count(msg_key) AS keyed,
+       count(*) FILTER (WHERE status = 'accepted') AS accepted, count(*) FILTER (WHERE status = 'rejected') AS rejected,
+       count(*) FILTER (WHERE status = 'skipped') AS skipped, min(seq) AS min_seq, max(seq) AS max_seq,
+       min(broker_ts) AS first_arrival, max(broker_ts) AS last_arrival
+FROM ({TOPIC_DECODED}) GROUP BY kafka_partition"""
+KEY_USER_MISMATCH = f"""
+SELECT seq, kafka_partition, msg_key, user_id FROM ({TOPIC_DECODED})
+WHERE status = 'accepted' AND msg_key IS NOT NULL AND msg_key <> encode(user_id)"""
+DUPLICATE_TRANSACTION_IDS = f"""
+SELECT transaction_id, count(*) AS n, min(seq) AS first_seq, max(seq) AS last_seq,
+       count(DISTINCT user_id) AS accounts,
+       count(DISTINCT (user_id, amount, ts_ms, lat, lon)) = 1 AS identical
+FROM ({INGESTED}) WHERE transaction_id IS NOT NULL GROUP BY transaction_id HAVING count(*) >= 2"""
+INPUT_RATE_PER_MINUTE = f"""
+SELECT date_trunc('minute', broker_ts) AS minute, count(*) AS records,
+       count(*) FILTER (WHERE status = 'accepted') AS accepted,
+       count(DISTINCT CASE WHEN status = 'accepted' THEN user_id END) AS accounts
+FROM ({TOPIC_DECODED}) GROUP BY 1"""
+USER_DISORDER_COUNTS = f"""
+SELECT user_id, count(*) AS rows, count(*) FILTER (WHERE ts_ms < prior) AS out_of_order,
+       coalesce(max(prior - ts_ms) FILTER (WHERE ts_ms < prior), 0) AS max_behind_ms
+FROM (SELECT *, max(ts_ms) OVER (PARTITION BY user_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                AS prior FROM ({INGESTED}))
+GROUP BY user_id"""
+ARCHIVE_APPEND = f"""
+SELECT seq, transaction_id, user_id, amount, ts_ms, lat, lon, load_date FROM tx_archive
+UNION ALL
+SELECT seq, transaction_id, user_id, amount, ts_ms, lat, lon, CAST(broker_ts AS DATE) AS load_date
+FROM ({TOPIC_DECODED}) WHERE status = 'accepted' AND seq NOT IN (SELECT seq FROM tx_archive)"""
+_COMBINED = f"SELECT * FROM ({HISTORY}) UNION ALL SELECT * FROM ({INGESTED})"
+INCREMENTAL_DETECTION = f"""
+SELECT a.* FROM ({_all_alerts(_COMBINED)}) a WHERE a.seq IN (SELECT seq FROM ({INGESTED}))"""
+
+# ---------------------------------------------------------------- stream semantics
+
+_WATERMARKED = f"""
+SELECT *, max(ts_ms) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 5001 AS wm
+FROM ({INGESTED})"""
+STREAM_LATE_ROWS = f"""
+SELECT seq, user_id, ts_ms, wm AS watermark_ms, coalesce(ts_ms <= wm, false) AS late,
+       CAST((wm IS NULL OR b + 9999 > wm) AS INTEGER) + CAST((wm IS NULL OR b - 5000 + 9999 > wm) AS INTEGER)
+         AS windows_counted,
+       NOT coalesce(ts_ms <= wm, false) AS used_by_sequence, true AS used_by_travel
+FROM (SELECT *, ts_ms - (((ts_ms % 5000) + 5000) % 5000) AS b FROM ({_WATERMARKED}))"""
+_STREAM_PAIRS = f"""
+SELECT user_id, seq, transaction_id, ws FROM (
+  SELECT user_id, seq, transaction_id, ts_ms, wm, unnest([b, b - 5000]) AS ws
+  FROM (SELECT *, ts_ms - (((ts_ms % 5000) + 5000) % 5000) AS b FROM ({_WATERMARKED}))
+) WHERE wm IS NULL OR ws + 9999 > wm"""
+_STREAM_COUNTS_MS = f"""
+SELECT user_id, ws, count(*) AS n, min(seq) AS first_seq, arg_min_null(transaction_id, seq) AS first_transaction_id
+FROM ({_STREAM_PAIRS}) GROUP BY user_id, ws"""
+STREAM_WINDOW_COUNTS = f"""
+SELECT user_id, epoch_ms(ws) AS window_start, epoch_ms(ws + 10000) AS window_end, n, first_seq, first_transaction_id
+FROM ({_STREAM_COUNTS_MS})"""
+STREAM_HIGH_FREQUENCY_ALERTS = f"""
+SELECT {_uid("'HIGH_FREQUENCY'", "user_id", "ws")} AS alert_id, first_transaction_id AS transaction_id, user_id,
+       'HIGH_FREQUENCY' AS alert_type,
+       'High Frequency Alert: ' || CAST(n AS VARCHAR) || ' transactions detected in 10 seconds.' AS message,
+       first_seq AS seq, epoch_ms(ws) AS window_start
+FROM ({_STREAM_COUNTS_MS}) WHERE n > {_MIN_COUNT}"""
+STREAM_IMPOSSIBLE_TRAVEL_ALERTS = _travel_alerts(INGESTED)
+_ON_TIME = f"SELECT seq, transaction_id, user_id, amount, ts_ms, lat, lon FROM ({_WATERMARKED}) WHERE wm IS NULL OR ts_ms > wm"
+STREAM_SPEND_SEQUENCE_ALERTS = _sequence_alerts(_ON_TIME)
+_STREAM_COLS = "alert_id, transaction_id, user_id, alert_type, message, seq"
+STREAM_ALL_ALERTS = (f"SELECT {_STREAM_COLS} FROM ({STREAM_HIGH_FREQUENCY_ALERTS}) UNION ALL "
+                     f"SELECT {_STREAM_COLS} FROM ({STREAM_IMPOSSIBLE_TRAVEL_ALERTS}) UNION ALL "
+                     f"SELECT {_STREAM_COLS} FROM ({STREAM_SPEND_SEQUENCE_ALERTS})")
+FRAUD_DETECTION_STREAM = f"""
+SELECT alert_id, user_id, alert_type, message FROM alerts
+UNION ALL
+SELECT alert_id, user_id, alert_type, message FROM ({STREAM_ALL_ALERTS})
+WHERE alert_id NOT IN (SELECT alert_id FROM alerts)"""
+
 # Statements by the name of the job they check.
 BY_JOB = {
     "window_counts": WINDOW_COUNTS,
@@ -310,4 +473,23 @@ BY_JOB = {
     "alerts_with_transactions": ALERTS_WITH_TRANSACTIONS,
     "alert_message_values": ALERT_MESSAGE_VALUES,
     "alert_store_quality": ALERT_STORE_QUALITY,
+    "transaction_ingest": TRANSACTION_INGEST,
+    "message_rejects": MESSAGE_REJECTS,
+    "reject_reason_counts": REJECT_REASON_COUNTS,
+    "defaulted_field_counts": DEFAULTED_FIELD_COUNTS,
+    "message_partition_profile": MESSAGE_PARTITION_PROFILE,
+    "key_user_mismatch": KEY_USER_MISMATCH,
+    "duplicate_transaction_ids": DUPLICATE_TRANSACTION_IDS,
+    "input_rate_per_minute": INPUT_RATE_PER_MINUTE,
+    "user_disorder_counts": USER_DISORDER_COUNTS,
+    "archive_append": ARCHIVE_APPEND,
+    "incremental_detection": INCREMENTAL_DETECTION,
+    "stream_transaction_ingest": TRANSACTION_INGEST,
+    "stream_late_rows": STREAM_LATE_ROWS,
+    "stream_window_counts": STREAM_WINDOW_COUNTS,
+    "stream_high_frequency_alerts": STREAM_HIGH_FREQUENCY_ALERTS,
+    "stream_impossible_travel_alerts": STREAM_IMPOSSIBLE_TRAVEL_ALERTS,
+    "stream_spend_sequence_alerts": STREAM_SPEND_SEQUENCE_ALERTS,
+    "stream_all_alerts": STREAM_ALL_ALERTS,
+    "fraud_detection_stream": FRAUD_DETECTION_STREAM,
 }
