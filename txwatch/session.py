@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 def build_session(master: str | None = None, app_name: str = "txwatch",
                   shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
     """A session configured the way the jobs expect: UTC, AQE on, no web UI."""
+    _expose_package_to_local_workers()
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -33,6 +34,16 @@ def build_session(master: str | None = None, app_name: str = "txwatch",
     return builder.getOrCreate()
 
 
+def _expose_package_to_local_workers() -> None:
+    """Put this package's folder on PYTHONPATH before a local JVM starts, so its Python workers import it."""
+    if SparkSession.getActiveSession() is not None:
+        return
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    current = os.environ.get("PYTHONPATH", "")
+    if root not in current.split(os.pathsep):
+        os.environ["PYTHONPATH"] = os.pathsep.join([root, current]) if current else root
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -64,26 +75,39 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
 _SHIPPED: set[str] = set()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers (stateful processors, pandas functions).
-
-    Zips the package once per SparkContext and adds it with ``addPyFile``,
-    which distributes it from the driver to every executor.
-    """
-    sc = spark.sparkContext
-    key = sc.applicationId
-    if key in _SHIPPED:
-        return
+def _package_zip() -> bytes:
+    import io
     import zipfile
 
     package_dir = os.path.dirname(os.path.abspath(__file__))
     root = os.path.dirname(package_dir)
-    target = os.path.join(tempfile.mkdtemp(prefix="txwatch-code-"), "txwatch.zip")
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(package_dir):
-            for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
+            for name in sorted(files):
+                if name.endswith(".py"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, root))
+    return buffer.getvalue()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers on every executor.
+
+    The package is zipped once per application into the shared checkpoint
+    folder (through the Hadoop file system, so any shared store works) and
+    added with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    target = f"{new_work_dir(spark, 'code')}/txwatch.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    stream = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path, True)
+    try:
+        stream.write(bytearray(_package_zip()))
+    finally:
+        stream.close()
     sc.addPyFile(target)
-    _SHIPPED.add(key)
+    _SHIPPED.add(sc.applicationId)
