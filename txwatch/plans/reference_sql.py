@@ -240,12 +240,12 @@ _CEP_RE = (rf"^Sequence Fraud Detected: 2 low transactions \({_NUM2}, {_NUM2}\)
 
 def _num(pattern: str, group: int) -> str:
     x = f"regexp_extract(message, '{pattern}', {group})"
-    return f"CASE WHEN {x} = 'NaN' THEN CAST('NaN' AS DOUBLE) ELSE CAST({x} AS DOUBLE) END"
+    return f"CASE WHEN {x} = 'NaN' THEN CAST('NaN' AS DOUBLE) ELSE TRY_CAST({x} AS DOUBLE) END"
 
 
 ALERT_MESSAGE_VALUES = f"""
 SELECT alert_id, alert_type, coalesce(hf OR it OR cep, false) AS fits,
-       CASE WHEN hf THEN CAST(regexp_extract(message, '{_HF_RE}', 1) AS BIGINT) END AS tx_count,
+       CASE WHEN hf THEN TRY_CAST(regexp_extract(message, '{_HF_RE}', 1) AS BIGINT) END AS tx_count,
        CASE WHEN it THEN {_num(_IT_RE, 1)} END AS km,
        CASE WHEN it THEN {_num(_IT_RE, 2)} END AS hours,
        CASE WHEN it THEN {_num(_IT_RE, 3)} END AS speed,

@@ -50,8 +50,9 @@ CEP_SEQUENCE_PATTERN = _template_regex(CEP_SEQUENCE_TEMPLATE)
 
 
 def _number(message: Column, pattern: str, group: int) -> Column:
+    """The decimal value of a captured number as the nearest double; 'NaN' as NaN."""
     text = F.regexp_extract(message, pattern, group)
-    return F.when(text == "NaN", F.lit(float("nan"))).otherwise(text.cast("decimal(38,2)").cast("double"))
+    return F.when(text == "NaN", F.lit(float("nan"))).otherwise(text.try_cast("double"))
 
 
 def alert_message_values(alerts: DataFrame) -> DataFrame:
@@ -63,7 +64,7 @@ def alert_message_values(alerts: DataFrame) -> DataFrame:
     fits = F.coalesce(hf | it | cep, F.lit(False))
     return alerts.select(
         "alert_id", "alert_type", fits.alias("fits"),
-        F.when(hf, F.regexp_extract(msg, HIGH_FREQUENCY_PATTERN, 1).cast("decimal(38,0)").cast("bigint"))
+        F.when(hf, F.regexp_extract(msg, HIGH_FREQUENCY_PATTERN, 1).try_cast("bigint"))
         .alias("tx_count"),
         F.when(it, _number(msg, IMPOSSIBLE_TRAVEL_PATTERN, 1)).alias("km"),
         F.when(it, _number(msg, IMPOSSIBLE_TRAVEL_PATTERN, 2)).alias("hours"),
