@@ -99,3 +99,26 @@ def test_stream_ingest_equals_batch_ingest(spark, data_root, scratch):
     assert want.select(*got.columns).exceptAll(got).count() == 0
     assert job.quarantine().count() == records.count() - want.count() - \
         records.where(F.expr("trim(CAST(value AS STRING)) = 'null'")).count()
+
+
+def test_silent_partition_does_not_hold_back_windows_or_sequences(spark, scratch):
+    topic = os.path.join(scratch, "topic")
+    batches = [
+        [(0, "A", 1000, 10), (0, "A", 2000, 20), (0, "A", 3000, 1500), (1, "B", 1500, 5)],
+        [(1, "B", 40000, 5)],   # partition 0 is silent from here on
+    ]
+    seq = 0
+    for rows in batches:
+        out = []
+        for part, user, ts, amount in rows:
+            seq += 1
+            value = f'{{"transactionId":"t{seq}","userId":"{user}","amount":{amount},"timestamp":{ts}}}'
+            out.append((seq, part, None, user.encode(), value.encode()))
+        spark.createDataFrame(out, TOPIC_DDL).coalesce(1).write.mode("append").parquet(topic)
+        time.sleep(0.2)
+    job = MonitoringJob(spark, os.path.join(scratch, "job"))
+    job.run_to_end(topic_stream(spark, topic, max_files_per_trigger=1), drain=False)
+    second = job.tables.read_batch("emitted_windows", 1, "user_id STRING, window_start TIMESTAMP, n BIGINT")
+    assert {r.user_id for r in second.collect()} >= {"A"}
+    alerts = job.tables.read_batch("alerts", 1, "alert_type STRING, user_id STRING")
+    assert [(r.alert_type, r.user_id) for r in alerts.collect()] == [("CEP_SEQUENCE_FRAUD", "A")]

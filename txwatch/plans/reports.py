@@ -115,8 +115,10 @@ def alert_store_conflicts(pending: DataFrame, stored: DataFrame) -> DataFrame:
 def alerts_with_transactions(pending: DataFrame, history: DataFrame) -> DataFrame:
     """Each pending alert with every distinct arrival (seq) of the transaction it names."""
     alerts = pending.dropDuplicates(["alert_id"]).select("alert_id", "alert_type", "user_id", "transaction_id")
-    tx = (history.where(F.col("transaction_id").isNotNull())
-          .select(F.col("transaction_id").alias("_tid"), "seq", "ts_ms", "amount", "lat", "lon")
+    named = alerts.where(F.col("transaction_id").isNotNull()).select(F.col("transaction_id").alias("_tid")).distinct()
+    # Only history rows named by a pending alert are de-duplicated; the history itself is just scanned.
+    tx = (history.select(F.col("transaction_id").alias("_tid"), "seq", "ts_ms", "amount", "lat", "lon")
+          .join(named, "_tid", "left_semi")
           .dropDuplicates(["_tid", "seq"]))
     joined = alerts.join(tx, alerts["transaction_id"] == tx["_tid"], "left")
     return joined.select("alert_id", "alert_type", "user_id", "transaction_id", "seq", "ts_ms",
