@@ -101,6 +101,13 @@ def ship_package(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
+    if sc.master.startswith("local"):
+        # Local Python workers (including the driver-side runner of stateful processors) take their
+        # PYTHONPATH from the function environment; point it at this package's folder.
+        root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+        current = sc.environment.get("PYTHONPATH", "")
+        if root not in current.split(os.pathsep):
+            sc.environment["PYTHONPATH"] = os.pathsep.join([root, current]) if current else root
     target = f"{new_work_dir(spark, 'code')}/txwatch.zip"
     jvm = sc._jvm
     path = jvm.org.apache.hadoop.fs.Path(target)

@@ -11,12 +11,22 @@ a JDBC table.
 
 from __future__ import annotations
 
+from typing import Protocol
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txwatch.config import STORED_ALERT_COLUMNS, STORED_ALERT_DDL
 
 
+class AlertStore(Protocol):
+    """What the jobs need from an alert store: read it, and insert the alerts whose id it lacks."""
+
+    def read(self) -> DataFrame: ...
+
+    def insert_absent(self, alerts: DataFrame) -> None: ...
+
+
 def to_stored_shape(alerts: DataFrame) -> DataFrame:
     """alert_id, user_id, alert_type, message: the in-flight transaction_id and seq are not stored."""
     return alerts.select(*STORED_ALERT_COLUMNS)
