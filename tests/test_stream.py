@@ -79,6 +79,9 @@ def test_restart_and_replay_give_the_batch_result(spark, data_root, scratch):
     windows = second.window_counts()
     ref = replay.stream_window_counts(ingested).select(*windows.columns)
     assert windows.exceptAll(ref).count() == 0 and ref.exceptAll(windows).count() == 0
+    audit = second.audit()
+    late = replay.late_rows(ingested).select(*audit.columns)
+    assert audit.exceptAll(late).count() == 0 and late.exceptAll(audit).count() == 0
 
     before = sorted(tuple(r) for r in store.read().collect())
     assert len(before) == spark.read.parquet(os.path.join(base, "alerts.parquet")).count() + got.count()

@@ -14,7 +14,6 @@ from __future__ import annotations
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from txwatch.config import STORED_ALERT_COLUMNS, STORED_ALERT_DDL
 
