@@ -11,6 +11,7 @@ a JDBC table.
 
 from __future__ import annotations
 
+import uuid
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,8 +77,9 @@ class JdbcAlertStore:
     """Alert table in a database reached over JDBC.
 
     The table is created with the four text columns and ``alert_id`` as
-    primary key. Existing ids are read back through the JDBC source (only the
-    key column), new ids are appended in batches.
+    primary key. An insert writes the alerts (one row per id) to a staging
+    table with Spark's parallel JDBC writer, then lets the database add the
+    absent ids in one statement, so stored ids never travel back to Spark.
     """
 
     def __init__(self, spark: SparkSession, url: str, table: str = "alerts",
@@ -88,32 +90,49 @@ class JdbcAlertStore:
         self.properties = dict(properties or {})
         self.batch_size = batch_size
 
-    def create_if_absent(self) -> "JdbcAlertStore":
+    def _connection(self):
         jvm = self.spark.sparkContext._jvm
         props = jvm.java.util.Properties()
         for key, value in self.properties.items():
             props.setProperty(key, value)
-        conn = jvm.java.sql.DriverManager.getConnection(self.url, props)
+        return jvm.java.sql.DriverManager.getConnection(self.url, props)
+
+    def _execute(self, statement: str) -> None:
+        conn = self._connection()
+        try:
+            stmt = conn.createStatement()
+            stmt.executeUpdate(statement)
+            stmt.close()
+        finally:
+            conn.close()
+
+    def create_if_absent(self) -> "JdbcAlertStore":
+        conn = self._connection()
         try:
             meta = conn.getMetaData()
-            found = meta.getTables(None, None, self.table.upper(), None).next() or \
-                meta.getTables(None, None, self.table, None).next()
-            if not found:
-                stmt = conn.createStatement()
-                stmt.executeUpdate(
-                    f'CREATE TABLE {self.table} (alert_id VARCHAR(64) PRIMARY KEY, user_id VARCHAR(4000), '
-                    f'alert_type VARCHAR(64), message VARCHAR(4000))')
-                stmt.close()
+            found = (meta.getTables(None, None, self.table.upper(), None).next()
+                     or meta.getTables(None, None, self.table, None).next())
         finally:
             conn.close()
+        if not found:
+            self._execute(f"CREATE TABLE {self.table} (alert_id VARCHAR(64) PRIMARY KEY, user_id VARCHAR(4000), "
+                          f"alert_type VARCHAR(64), message VARCHAR(4000))")
         return self
 
     def read(self) -> DataFrame:
         return self.spark.read.jdbc(self.url, self.table, properties=self.properties)
 
     def insert_absent(self, alerts: DataFrame) -> None:
-        stored_ids = self.spark.read.jdbc(
-            self.url, f"(SELECT alert_id FROM {self.table}) stored_ids", properties=self.properties)
-        rows = absent_alerts(to_stored_shape(alerts), stored_ids)
+        staging = f"{self.table}_staging_{uuid.uuid4().hex[:12]}"
+        rows = to_stored_shape(alerts).dropDuplicates(["alert_id"])
         (rows.write.option("batchsize", str(self.batch_size))
-         .jdbc(self.url, self.table, mode="append", properties=self.properties))
+         .option("createTableColumnTypes", "alert_id VARCHAR(64), user_id VARCHAR(4000), "
+                 "alert_type VARCHAR(64), message VARCHAR(4000)")
+         .jdbc(self.url, staging, mode="overwrite", properties=self.properties))
+        try:
+            self._execute(
+                f"INSERT INTO {self.table} (alert_id, user_id, alert_type, message) "
+                f"SELECT s.alert_id, s.user_id, s.alert_type, s.message FROM {staging} s "
+                f"WHERE NOT EXISTS (SELECT 1 FROM {self.table} t WHERE t.alert_id = s.alert_id)")
+        finally:
+            self._execute(f"DROP TABLE {staging}")
