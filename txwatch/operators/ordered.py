@@ -103,17 +103,22 @@ def _range_tails(hot: DataFrame, key_cols: list[str], order_struct, k: int) -> D
 
 def previous_rows(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
                   fields: Sequence[str], k: int = 1, prefix: str = "prev",
-                  rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
+                  rows_per_split: int | None = ROWS_PER_SPLIT) -> DataFrame:
     """Add ``prev1`` ... ``prevk``: structs of ``fields`` of the 1st..k-th preceding row.
 
     Rows are ordered by ``order_cols`` within each key; the first column of
     ``order_cols`` decides the split ranges, so ties in it never straddle a
-    range boundary. A missing predecessor gives null.
+    range boundary. A missing predecessor gives null. ``rows_per_split=None``
+    skips splitting, for inputs known to be too small to hold a busy key.
     """
     source, key_cols = _key_columns(df, keys)
-    split = with_splits(source, key_cols, order_cols[0], rows_per_split)
     row = F.struct(*[F.col(c) for c in fields])
     order = [F.col(c) for c in order_cols]
+    if rows_per_split is None:
+        w = Window.partitionBy(*key_cols).orderBy(*order)
+        plain = source.withColumns({f"{prefix}{i}": F.lag(row, i).over(w) for i in range(1, k + 1)})
+        return plain.drop(_ALL) if not keys else plain
+    split = with_splits(source, key_cols, order_cols[0], rows_per_split)
     w = Window.partitionBy(*key_cols, SPLIT).orderBy(*order)
     scanned = split.withColumn("_row", row)
     scanned = scanned.withColumns({f"_in{i}": F.lag("_row", i).over(w) for i in range(1, k + 1)})
@@ -145,13 +150,19 @@ def previous_rows(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
 
 
 def max_before(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], value_col: str,
-               out_col: str, rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
+               out_col: str, rows_per_split: int | None = ROWS_PER_SPLIT) -> DataFrame:
     """Add ``out_col``: the greatest ``value_col`` among the key's rows strictly before this one.
 
     Null for a key's first row. With no keys the scan runs over the whole
     table, split into ranges of the ordering column like any busy key.
+    ``rows_per_split=None`` skips splitting, for inputs known to be small.
     """
     source, key_cols = _key_columns(df, keys)
+    if rows_per_split is None:
+        w = (Window.partitionBy(*key_cols).orderBy(*[F.col(c) for c in order_cols])
+             .rowsBetween(Window.unboundedPreceding, -1))
+        plain = source.withColumn(out_col, F.max(value_col).over(w))
+        return plain.drop(_ALL) if not keys else plain
     split = with_splits(source, key_cols, order_cols[0], rows_per_split)
     w = (Window.partitionBy(*key_cols, SPLIT).orderBy(*[F.col(c) for c in order_cols])
          .rowsBetween(Window.unboundedPreceding, -1))
