@@ -125,3 +125,19 @@ def test_silent_partition_does_not_hold_back_windows_or_sequences(spark, scratch
     assert {r.user_id for r in second.collect()} >= {"A"}
     alerts = job.tables.read_batch("alerts", 1, "alert_type STRING, user_id STRING")
     assert [(r.alert_type, r.user_id) for r in alerts.collect()] == [("CEP_SEQUENCE_FRAUD", "A")]
+
+
+def test_travel_state_seeded_from_history(spark, data_root, scratch):
+    """Seeded with each account's last history row, the stream continues the history's legs."""
+    from txwatch import jobs
+    from txwatch.plans.reports import travel_state_snapshot
+
+    base = os.path.join(data_root, "sf0.001")
+    history = spark.read.parquet(os.path.join(base, "tx_archive.parquet"))
+    job = MonitoringJob(spark, os.path.join(scratch, "job"))
+    job.run_to_end(topic_stream(spark, os.path.join(base, "tx_messages.parquet")),
+                   initial_travel_state=travel_state_snapshot(history))
+    got = job.alerts().where("alert_type = 'IMPOSSIBLE_TRAVEL'").select(*ALERT)
+    want = jobs.incremental_detection(spark, base).where("alert_type = 'IMPOSSIBLE_TRAVEL'").select(*ALERT)
+    assert got.count() > 0
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
