@@ -36,13 +36,25 @@ def message_rejects(records: DataFrame) -> DataFrame:
     return rejected_records(decode_records(records))
 
 
+def spread_small_input(records: DataFrame) -> DataFrame:
+    """Spread an input with fewer splits than cores over all cores before CPU-heavy decoding.
+
+    Large inputs already have many more splits than cores and are left as
+    they are: no shuffle is added at scale.
+    """
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() < cores:
+        return records.repartition(cores)
+    return records
+
+
 def write_ingest(records: DataFrame, transactions_path: str, quarantine_path: str,
                  mode: str = "overwrite") -> None:
     """Write typed transactions and the quarantine of rejected records (with reason).
 
     The records are decoded once and kept (memory, spilling to disk) for the two writes.
     """
-    decoded = decode_records(records).where(F.col("status") != SKIPPED).persist(StorageLevel.MEMORY_AND_DISK)
+    decoded = decode_records(spread_small_input(records)).where(F.col("status") != SKIPPED).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         accepted_transactions(decoded).write.mode(mode).parquet(transactions_path)
         rejected_records(decoded).write.mode(mode).parquet(quarantine_path)
