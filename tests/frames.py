@@ -10,7 +10,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("tx_archive", "tx_messages", "alerts", "pending_alerts", "events")
+TABLES = ("tx_archive", "tx_messages", "alerts", "pending_alerts")
 
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:

@@ -1,9 +1,7 @@
-"""Alert-table reports on hand-made rows, and fixed counts of the events mapping."""
+"""Alert-table reports on hand-made rows."""
 
 import math
-import os
 
-from txwatch import jobs
 from txwatch.config import STORED_ALERT_DDL
 from txwatch.plans.reports import alert_message_values, alert_store_quality
 
@@ -46,8 +44,3 @@ def test_store_quality_first_problem(spark):
     got = {r.alert_id: r.problem for r in alert_store_quality(_alerts(spark)).collect()}
     assert got == {"a3": "nan_value", "a5": "bad_message", "a6": "bad_message", "a7": "no_user",
                    "a8": "no_message", "a9": "unknown_type", "a10": "no_user", "a12": "bad_message"}
-
-
-def test_events_mapping_counts(spark, data_root):
-    for folder, total in (("sf0.001", 81), ("sf0.01", 751)):
-        assert jobs.events_mapped_alerts(spark, os.path.join(data_root, folder)).count() == total

@@ -140,10 +140,6 @@ def all_alerts(spark: SparkSession, base: str) -> DataFrame:
     return hist.all_alerts(_history(spark, base))
 
 
-def events_mapped_alerts(spark: SparkSession, base: str) -> DataFrame:
-    return hist.all_alerts(src.events_as_transactions(src.read_events(spark, base)))
-
-
 def backfill_time_range(spark: SparkSession, base: str, start_ms: int = DEFAULT_RANGE_START_MS,
                         end_ms: int = DEFAULT_RANGE_END_MS) -> DataFrame:
     return hist.backfill_time_range(_history(spark, base), start_ms, end_ms)

@@ -2,7 +2,7 @@
 
 Each constant is one self-contained statement over the tables registered as
 views under their own names (``tx_archive``, ``tx_messages``, ``alerts``,
-``pending_alerts``, ``events``). The statements are written straight from the
+``pending_alerts``). The statements are written straight from the
 rule definitions, row by row with window functions, so they serve as an
 independent check of the Spark jobs on small tables; they are not how the
 jobs run.
@@ -21,18 +21,6 @@ _SMALL, _LARGE, _BOUND_MS = 50.0, 1000.0, 60000
 
 HISTORY = "SELECT seq, transaction_id, user_id, amount, ts_ms, lat, lon FROM tx_archive"
 
-EVENTS_AS_TRANSACTIONS = """
-SELECT event_id AS seq,
-       'tx-' || CAST(event_id AS VARCHAR) AS transaction_id,
-       'User-' || CAST(user_id AS VARCHAR) AS user_id,
-       round(value * 100) * (CASE WHEN event_type = 'purchase' THEN 20 ELSE 1 END) / 100 AS amount,
-       1704067200000 + (epoch_us(CAST(ts AS TIMESTAMP)) - 1704067200000000) // 5000000 AS ts_ms,
-       CAST((user_id * 37 % 120 - 60) * 10000 + event_id % 7 AS DOUBLE) / 10000 AS lat,
-       CAST(user_id * 73 % 300 - 150 + (CASE WHEN event_id % 53 = 0 THEN 20 ELSE 0 END) AS DOUBLE) AS lon
-FROM events
-"""
-
-
 def _uid(*parts: str) -> str:
     h = "sha256(concat_ws(chr(1), " + ", ".join(f"coalesce(CAST({p} AS VARCHAR), chr(2))" for p in parts) + "))"
     return (f"(substr({h}, 1, 8) || '-' || substr({h}, 9, 4) || '-' || substr({h}, 13, 4) || '-' || "
@@ -134,7 +122,8 @@ SELECT {_uid("'CEP_SEQUENCE_FRAUD'", "user_id", "seq1", "seq2", "seq3")} AS aler
 FROM ({_matches(src)})"""
 
 
-def _all_alerts(src: str) -> str:
+def all_alerts_sql(src: str) -> str:
+    """All alerts of the three rules over the transactions a statement returns."""
     cols = "alert_id, transaction_id, user_id, alert_type, message, seq"
     return (f"SELECT {cols} FROM ({_frequency_alerts(src)}) UNION ALL "
             f"SELECT {cols} FROM ({_travel_alerts(src)}) UNION ALL "
@@ -149,8 +138,7 @@ IMPOSSIBLE_TRAVEL_ALERTS = _travel_alerts(HISTORY)
 SEQUENCE_MATCHES = _matches(HISTORY)
 SEQUENCE_NEAR_MISSES = f"SELECT * FROM ({_runs(HISTORY)}) WHERE span_ms >= {_BOUND_MS}"
 SPEND_SEQUENCE_ALERTS = _sequence_alerts(HISTORY)
-ALL_ALERTS = _all_alerts(HISTORY)
-EVENTS_MAPPED_ALERTS = _all_alerts(EVENTS_AS_TRANSACTIONS)
+ALL_ALERTS = all_alerts_sql(HISTORY)
 
 ZERO_DURATION_LEGS = f"SELECT * FROM ({TRAVEL_LEGS}) WHERE hours <= 0"
 FASTEST_LEGS = (f"SELECT * FROM ({TRAVEL_LEGS}) WHERE hours > 0 AND NOT isnan(speed) "
@@ -396,7 +384,7 @@ SELECT seq, transaction_id, user_id, amount, ts_ms, lat, lon, CAST(broker_ts AS
 FROM ({TOPIC_DECODED}) WHERE status = 'accepted' AND seq NOT IN (SELECT seq FROM tx_archive)"""
 _COMBINED = f"SELECT * FROM ({HISTORY}) UNION ALL SELECT * FROM ({INGESTED})"
 INCREMENTAL_DETECTION = f"""
-SELECT a.* FROM ({_all_alerts(_COMBINED)}) a WHERE a.seq IN (SELECT seq FROM ({INGESTED}))"""
+SELECT a.* FROM ({all_alerts_sql(_COMBINED)}) a WHERE a.seq IN (SELECT seq FROM ({INGESTED}))"""
 
 # ---------------------------------------------------------------- stream semantics
 
@@ -450,7 +438,6 @@ BY_JOB = {
     "sequence_near_misses": SEQUENCE_NEAR_MISSES,
     "spend_sequence_alerts": SPEND_SEQUENCE_ALERTS,
     "all_alerts": ALL_ALERTS,
-    "events_mapped_alerts": EVENTS_MAPPED_ALERTS,
     "zero_duration_legs": ZERO_DURATION_LEGS,
     "fastest_legs": FASTEST_LEGS,
     "travel_state_snapshot": TRAVEL_STATE_SNAPSHOT,

@@ -40,32 +40,3 @@ def read_alerts(spark: SparkSession, base: str) -> DataFrame:
 
 def read_pending_alerts(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "pending_alerts")
-
-
-def read_events(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "events")
-
-
-def events_as_transactions(events: DataFrame) -> DataFrame:
-    """Map the shared ``events`` table onto transactions.
-
-    Time is compressed 5,000-fold from 2024-01-01, purchases are scaled by 20,
-    every account gets a home position and every 53rd event is moved 20
-    degrees east, so all three rules have something to find. ``seq`` is the
-    event id.
-    """
-    micros_sql = ("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '2024-01-01 00:00:00', "
-                  "CAST(ts AS TIMESTAMP_NTZ))")
-    scale = F.when(F.col("event_type") == "purchase", F.lit(20)).otherwise(F.lit(1))
-    user, event = F.col("user_id"), F.col("event_id")
-    lat_e4 = ((user * 37) % 120 - 60) * 10000 + event % 7
-    lon = (user * 73) % 300 - 150 + F.when(event % 53 == 0, F.lit(20)).otherwise(F.lit(0))
-    return events.select(
-        event.alias("seq"),
-        F.concat(F.lit("tx-"), event.cast("string")).alias("transaction_id"),
-        F.concat(F.lit("User-"), user.cast("string")).alias("user_id"),
-        (F.round(F.col("value") * 100) * scale / 100).cast("double").alias("amount"),
-        (F.lit(1704067200000).cast("bigint") + F.expr(f"{micros_sql} div 5000000")).alias("ts_ms"),
-        (lat_e4.cast("double") / 10000).alias("lat"),
-        lon.cast("double").alias("lon"),
-    )
