@@ -169,6 +169,10 @@ def fastest_legs(spark: SparkSession, base: str) -> DataFrame:
     return rep.fastest_legs(_history(spark, base))
 
 
+def out_and_back_positions(spark: SparkSession, base: str) -> DataFrame:
+    return rep.out_and_back_positions(_history(spark, base))
+
+
 def travel_state_snapshot(spark: SparkSession, base: str) -> DataFrame:
     return rep.travel_state_snapshot(_history(spark, base))
 

@@ -141,6 +141,34 @@ SPEND_SEQUENCE_ALERTS = _sequence_alerts(HISTORY)
 ALL_ALERTS = all_alerts_sql(HISTORY)
 
 ZERO_DURATION_LEGS = f"SELECT * FROM ({TRAVEL_LEGS}) WHERE hours <= 0"
+
+
+def _km(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+    a = (f"(pow(sin((radians({lat2}) - radians({lat1})) / 2), 2) + cos(radians({lat1})) * cos(radians({lat2})) "
+         f"* pow(sin((radians({lon2}) - radians({lon1})) / 2), 2))")
+    capped = f"(CASE WHEN isnan({a}) THEN {a} WHEN {a} > 1 THEN 1.0 ELSE {a} END)"
+    return f"(2 * 6371.0 * atan2(sqrt({capped}), sqrt(1 - {capped})))"
+
+
+OUT_AND_BACK_POSITIONS = f"""
+SELECT user_id, seq, transaction_id, prev_seq, next_seq, km_out, km_back, km_direct, speed_out, speed_back FROM (
+  SELECT *, CASE WHEN h_out = 0 THEN NULL ELSE km_out / h_out END AS speed_out,
+            CASE WHEN h_back = 0 THEN NULL ELSE km_back / h_back END AS speed_back
+  FROM (
+    SELECT user_id, b_seq AS seq, b_tid AS transaction_id, a_seq AS prev_seq, c_seq AS next_seq,
+           {_km("a_lat", "a_lon", "b_lat", "b_lon")} AS km_out, {_km("b_lat", "b_lon", "c_lat", "c_lon")} AS km_back,
+           {_km("a_lat", "a_lon", "c_lat", "c_lon")} AS km_direct,
+           (b_ts - a_ts) / 3600000.0 AS h_out, (c_ts - b_ts) / 3600000.0 AS h_back
+    FROM (
+      SELECT user_id, seq AS c_seq, ts_ms AS c_ts, lat AS c_lat, lon AS c_lon,
+             lag(seq, 1) OVER w AS b_seq, lag(transaction_id, 1) OVER w AS b_tid, lag(ts_ms, 1) OVER w AS b_ts,
+             lag(lat, 1) OVER w AS b_lat, lag(lon, 1) OVER w AS b_lon,
+             lag(seq, 2) OVER w AS a_seq, lag(ts_ms, 2) OVER w AS a_ts, lag(lat, 2) OVER w AS a_lat,
+             lag(lon, 2) OVER w AS a_lon
+      FROM tx_archive WINDOW w AS (PARTITION BY user_id ORDER BY seq, ts_ms)
+    ) WHERE a_seq IS NOT NULL))
+WHERE h_out > 0 AND h_back > 0 AND NOT isnan(speed_out) AND speed_out > 800 AND NOT isnan(speed_back)
+  AND speed_back > 800 AND km_direct <= 0.1 * least(km_out, km_back)"""
 FASTEST_LEGS = (f"SELECT * FROM ({TRAVEL_LEGS}) WHERE hours > 0 AND NOT isnan(speed) "
                 "ORDER BY speed DESC, seq, prev_seq LIMIT 20")
 TRAVEL_STATE_SNAPSHOT = """
@@ -439,6 +467,7 @@ BY_JOB = {
     "spend_sequence_alerts": SPEND_SEQUENCE_ALERTS,
     "all_alerts": ALL_ALERTS,
     "zero_duration_legs": ZERO_DURATION_LEGS,
+    "out_and_back_positions": OUT_AND_BACK_POSITIONS,
     "fastest_legs": FASTEST_LEGS,
     "travel_state_snapshot": TRAVEL_STATE_SNAPSHOT,
     "busiest_users": BUSIEST_USERS,

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txwatch.config import (CEP_SEQUENCE_FRAUD, CEP_SEQUENCE_TEMPLATE, HIGH_FREQUENCY, HIGH_FREQUENCY_TEMPLATE,
-                            IMPOSSIBLE_TRAVEL, IMPOSSIBLE_TRAVEL_TEMPLATE, ROWS_PER_SPLIT)
+                            IMPOSSIBLE_TRAVEL, IMPOSSIBLE_TRAVEL_TEMPLATE, ROWS_PER_SPLIT, SPEED_LIMIT_KMH)
+from txwatch.functions.geo import elapsed_hours, haversine_km, speed_kmh
 from txwatch.operators.ordered import max_before, previous_rows
 from txwatch.operators.sequence import is_large, is_small, sequence_candidates
 from txwatch.operators.travel import travel_legs
@@ -305,3 +306,40 @@ def idle_partition_gaps(records: DataFrame, audit: DataFrame, silence_ms: int =
     return out.select("kafka_partition", "from_seq", "to_seq", "silent_from", "silent_until", "silent_ms",
                       "watermark_at_start_ms", "watermark_at_end_ms",
                       (F.col("watermark_at_end_ms") - F.col("watermark_at_start_ms")).alias("watermark_advance_ms"))
+
+# ---------------------------------------------------------------- data quality
+
+
+def out_and_back_positions(tx: DataFrame, speed_limit: float = SPEED_LIMIT_KMH, direct_ratio: float = 0.1,
+                           rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
+    """Transactions whose position looks wrong: both travel legs around them alert, out and back.
+
+    For three successive arrivals a, b, c of an account, b is reported when
+    the legs a->b and b->c both break the speed limit (positive elapsed time)
+    while a and c lie close together: the direct distance a->c is at most
+    ``direct_ratio`` times the shorter of the two legs. Such pairs of alerts
+    usually come from one bad position rather than from travel.
+    One ordered scan with two predecessors per row; no joins.
+    """
+    rows = previous_rows(tx.select("seq", "transaction_id", "user_id", "ts_ms", "lat", "lon"), ["user_id"],
+                         ["seq", "ts_ms"], ["seq", "transaction_id", "ts_ms", "lat", "lon"], k=2,
+                         rows_per_split=rows_per_split)
+    a, b = F.col("prev2"), F.col("prev1")
+    km_out = haversine_km(a["lat"], a["lon"], b["lat"], b["lon"])
+    km_back = haversine_km(b["lat"], b["lon"], F.col("lat"), F.col("lon"))
+    km_direct = haversine_km(a["lat"], a["lon"], F.col("lat"), F.col("lon"))
+    h_out = elapsed_hours(b["ts_ms"], a["ts_ms"])
+    h_back = elapsed_hours(F.col("ts_ms"), b["ts_ms"])
+    measured = rows.where(a.isNotNull()).select(
+        "user_id", b["seq"].alias("seq"), b["transaction_id"].alias("transaction_id"),
+        a["seq"].alias("prev_seq"), F.col("seq").alias("next_seq"),
+        km_out.alias("km_out"), km_back.alias("km_back"), km_direct.alias("km_direct"),
+        speed_kmh(km_out, h_out).alias("speed_out"), speed_kmh(km_back, h_back).alias("speed_back"),
+        (h_out > 0).alias("_out_timed"), (h_back > 0).alias("_back_timed"))
+
+    def alerts(speed: str, timed: str):
+        return F.col(timed) & ~F.isnan(speed) & (F.col(speed) > F.lit(speed_limit))
+
+    stray = measured.where(alerts("speed_out", "_out_timed") & alerts("speed_back", "_back_timed")
+                           & (F.col("km_direct") <= F.lit(direct_ratio) * F.least("km_out", "km_back")))
+    return stray.drop("_out_timed", "_back_timed")
