@@ -106,6 +106,9 @@ CASES = [
      {"transaction_id": None, "user_id": "u", "amount": float("nan"), "ts_ms": 17, "lat": 0.0, "lon": 0.0}),
     (b'{"userId":" U\xc2\xa0","transactionId":null,"lat":null}', "accepted", None,
      {"transaction_id": None, "user_id": " U ", "amount": 0.0, "ts_ms": 0, "lat": 0.0, "lon": 0.0}),
+    (b'{"userId":"u","userId":"v"}', "accepted", None,
+     {"transaction_id": None, "user_id": "v", "amount": 0.0, "ts_ms": 0, "lat": 0.0, "lon": 0.0}),
+    (b'{"userId":"u"} trailing', "rejected", "malformed", None),
     (b'{"userId":"u","x":1}', "rejected", "unknown_field", None),
     (b'{"userID":"u"}', "rejected", "unknown_field", None),
     (b'{"userId":"u","amount":"abc"}', "rejected", "bad_value", None),

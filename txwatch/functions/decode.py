@@ -46,6 +46,8 @@ def _absent(kind: Column) -> Column:
 
 def _parse_stage(records: DataFrame, value_col: str) -> DataFrame:
     """Parse each payload once and split out the six wire fields and their JSON types."""
+    # JSON allows a repeated key (the last one counts); Spark's parser rejects such objects unless told.
+    records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     raw = F.col(value_col)
     text = raw.cast("string")
     utf8 = F.expr(f"is_valid_utf8(CAST({value_col} AS STRING))")
@@ -54,7 +56,9 @@ def _parse_stage(records: DataFrame, value_col: str) -> DataFrame:
         (raw.isNull() | (F.length(raw) == 0) | text.rlike(r"^[ \t\r\n]*$")).alias("_empty"),
         utf8.alias("_utf8"),
         F.when(utf8, F.expr(f"try_parse_json(CAST({value_col} AS STRING))")).alias("_v"),
-        text.rlike(r"^[ \t\r\n]*\{").alias("_brace"),
+        # An object spans the whole payload: '{' first and '}' last, white space aside. The parser
+        # itself stops after the first value and would accept trailing text.
+        text.rlike(r"^[ \t\r\n]*\{[\s\S]*\}[ \t\r\n]*$").alias("_brace"),
     )
     allowed = F.array(*[F.lit(k) for k in WIRE_FIELDS])
     keys = F.map_keys(F.expr("try_variant_get(_v, '$', 'map<string,variant>')"))
