@@ -63,179 +63,222 @@ def _ingested(spark: SparkSession, base: str) -> DataFrame:
 
 
 def transaction_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Decoded transactions of the topic, one per decodable record; also writes the quarantine."""
     return _ingested(spark, base)
 
 
 def message_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """Topic records that cannot become transactions, with the first reason that applies."""
     return spark.read.schema(ing.QUARANTINE_DDL).parquet(f"{_ingest_folder(spark, base)}/quarantine")
 
 
 def reject_reason_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Rejected records per reason, plus skipped JSON-null payloads: producer health."""
     return ing.reject_reason_counts(src.read_topic(spark, base))
 
 
 def message_partition_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Per topic partition: records accepted, rejected, skipped and keyed, and the arrival span."""
     return ing.message_partition_profile(src.read_topic(spark, base))
 
 
 def key_user_mismatch(spark: SparkSession, base: str) -> DataFrame:
+    """Keyed records whose key names another account than the payload (breaks per-account order)."""
     return ing.key_user_mismatch(src.read_topic(spark, base))
 
 
 def defaulted_field_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Per number field, accepted records that lacked it or sent null and so took 0."""
     return ing.defaulted_field_counts(src.read_topic(spark, base))
 
 
 def duplicate_transaction_ids(spark: SparkSession, base: str) -> DataFrame:
+    """Transaction ids delivered more than once, and whether the copies agree."""
     return ing.duplicate_transaction_ids(_ingested(spark, base))
 
 
 def input_rate_per_minute(spark: SparkSession, base: str) -> DataFrame:
+    """Records per arrival minute, all and decodable, with distinct accounts: sizing the live job."""
     return ing.input_rate_per_minute(src.read_topic(spark, base))
 
 
 def user_disorder_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Per account, rows arriving behind an earlier row in event time, and the worst shortfall."""
     return ing.user_disorder_counts(_ingested(spark, base))
 
 
 def lateness_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Quantiles of how far rows arrive behind the latest event time seen: the watermark delay."""
     return rep.lateness_quantiles(_ingested(spark, base))
 
 # ------------------------------------------------------------------ rules over the history
 
 
 def window_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Rows per account in every 10 s window sliding by 5 s, with the first-arrived row."""
     return _window_counts(_history(spark, base))
 
 
 def tumbling_window_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Rows per account in fixed, non-overlapping 10 s windows."""
     return _tumbling(_history(spark, base))
 
 
 def high_frequency_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Alerts for every sliding window in which an account has more than five transactions."""
     return frequency_alerts_from_counts(_window_counts(_history(spark, base)))
 
 
 def travel_legs(spark: SparkSession, base: str) -> DataFrame:
+    """Every transaction paired with the account's previous arrival: distance, elapsed hours, speed."""
     return _travel_legs(_history(spark, base))
 
 
 def impossible_travel_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Alerts for successive arrivals that imply more than 800 km/h."""
     return travel_alerts_from_legs(_travel_legs(_history(spark, base)), SPEED_LIMIT_KMH)
 
 
 def sequence_matches(spark: SparkSession, base: str) -> DataFrame:
+    """Two small amounts immediately followed by a large one within 60 s, in event-time order."""
     return _sequence_matches(_history(spark, base))
 
 
 def sequence_near_misses(spark: SparkSession, base: str) -> DataFrame:
+    """Small-small-large runs that miss the sequence rule only by taking 60 s or longer."""
     return _sequence_near_misses(_history(spark, base))
 
 
 def spend_sequence_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Alerts for each small-small-large sequence, naming the large transaction."""
     return sequence_alerts_from_matches(_sequence_matches(_history(spark, base)))
 
 
 def all_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """All alerts of the three rules over the history, in one shape."""
     return hist.all_alerts(_history(spark, base))
 
 
 def backfill_time_range(spark: SparkSession, base: str, start_ms: int = DEFAULT_RANGE_START_MS,
                         end_ms: int = DEFAULT_RANGE_END_MS) -> DataFrame:
+    """Alerts of a full run whose named row lies in an event-time range, from a narrow read."""
     return hist.backfill_time_range(_history(spark, base), start_ms, end_ms)
 
 
 def incremental_detection(spark: SparkSession, base: str) -> DataFrame:
+    """Alerts named by new topic rows that continue the history."""
     return hist.incremental_detection(_history(spark, base), _ingested(spark, base))
 
 
 def alert_daily_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Alerts per UTC day of the named transaction's event time and per rule."""
     return hist.alert_daily_counts(_history(spark, base))
 
 
 def alert_type_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per rule: alerts, and the accounts and transactions they touch."""
     return hist.alert_type_summary(hist.all_alerts(_history(spark, base)))
 
 
 def multi_rule_users(spark: SparkSession, base: str) -> DataFrame:
+    """Accounts flagged by at least two rules: the strongest review candidates."""
     return hist.multi_rule_users(hist.all_alerts(_history(spark, base)))
 
 
 def zero_duration_legs(spark: SparkSession, base: str) -> DataFrame:
+    """Travel legs with zero or negative elapsed time, which never alert."""
     return rep.zero_duration_legs(_history(spark, base))
 
 
 def fastest_legs(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 fastest travel legs: the travel rule's worst cases."""
     return rep.fastest_legs(_history(spark, base))
 
 
 def out_and_back_positions(spark: SparkSession, base: str) -> DataFrame:
+    """Transactions whose position looks wrong: both travel legs around them alert, out and back."""
     return rep.out_and_back_positions(_history(spark, base))
 
 
 def travel_state_snapshot(spark: SparkSession, base: str) -> DataFrame:
+    """Each account's last arrival: the travel state for a job that continues the history."""
     return rep.travel_state_snapshot(_history(spark, base))
 
 
 def busiest_users(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 accounts with the most transactions and their share of all rows."""
     return rep.busiest_users(_history(spark, base))
 
 
 def busiest_windows(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 account windows with the most transactions."""
     return rep.busiest_windows(_history(spark, base))
 
 
 def window_count_histogram(spark: SparkSession, base: str) -> DataFrame:
+    """How many account windows hold each transaction count: where the frequency threshold cuts."""
     return rep.window_count_histogram(_history(spark, base))
 
 
 def high_frequency_threshold_sweep(spark: SparkSession, base: str) -> DataFrame:
+    """Frequency alerts and accounts for each candidate count threshold."""
     return rep.high_frequency_threshold_sweep(_history(spark, base))
 
 
 def travel_speed_threshold_sweep(spark: SparkSession, base: str) -> DataFrame:
+    """Travel alerts and accounts for each candidate speed limit."""
     return rep.travel_speed_threshold_sweep(_history(spark, base))
 
 
 def sequence_threshold_sweep(spark: SparkSession, base: str) -> DataFrame:
+    """Sequence matches for a grid of small and large limits and time bounds."""
     return rep.sequence_threshold_sweep(_history(spark, base))
 
 
 def amount_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Quantiles of amounts: choosing the sequence rule's small and large limits."""
     return rep.amount_quantiles(_history(spark, base))
 
 
 def leg_speed_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Quantiles of leg speeds: choosing the speed limit."""
     return rep.leg_speed_quantiles(_history(spark, base))
 
 # ------------------------------------------------------------------ stored alerts
 
 
 def alert_inspection(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 stored alerts with the greatest ids: the analyst's look at the alert table."""
     return rep.alert_inspection(src.read_alerts(spark, base))
 
 
 def alert_counts_by_user(spark: SparkSession, base: str) -> DataFrame:
+    """Stored alerts per account and rule."""
     return rep.alert_counts_by_user(src.read_alerts(spark, base))
 
 
 def alert_message_values(spark: SparkSession, base: str) -> DataFrame:
+    """Numbers recovered from stored messages, and whether each message fits its template."""
     return rep.alert_message_values(src.read_alerts(spark, base))
 
 
 def alert_store_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Stored alerts that break the table's expectations, with the first problem."""
     return rep.alert_store_quality(src.read_alerts(spark, base))
 
 
 def alerts_to_insert(spark: SparkSession, base: str) -> DataFrame:
+    """Waiting alerts whose id is not stored yet: what a merge would insert."""
     return rep.alerts_to_insert(src.read_pending_alerts(spark, base), src.read_alerts(spark, base))
 
 
 def alert_store_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    """Waiting alerts whose id is stored with other content, which a merge keeps as stored."""
     return rep.alert_store_conflicts(src.read_pending_alerts(spark, base), src.read_alerts(spark, base))
 
 
 def alerts_with_transactions(spark: SparkSession, base: str) -> DataFrame:
+    """Waiting alerts with every arrival of the transaction they name: case review."""
     return rep.alerts_with_transactions(src.read_pending_alerts(spark, base), src.read_history(spark, base))
 
 # ------------------------------------------------------------------ writers
@@ -299,12 +342,14 @@ def monitoring_replay(spark: SparkSession, base: str) -> MonitoringJob:
 
 
 def stream_transaction_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """The topic decoded by the streaming ingest, with rejects set aside."""
     job = IngestStream(spark, new_work_dir(spark, "ingest"))
     job.run_to_end(topic_stream(spark, src.table_path(base, "tx_messages")))
     return job.transactions()
 
 
 def stream_window_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Sliding-window counts of the live job: windows close at the watermark."""
     return monitoring_replay(spark, base).window_counts()
 
 
@@ -314,22 +359,27 @@ def _stream_alerts(spark: SparkSession, base: str, alert_type: str, extra: tuple
 
 
 def stream_high_frequency_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Frequency alerts of the live job, one per closed window over the threshold."""
     return _stream_alerts(spark, base, HIGH_FREQUENCY, ("window_start",))
 
 
 def stream_impossible_travel_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Travel alerts of the live job: each arrival against the account's previous one."""
     return _stream_alerts(spark, base, IMPOSSIBLE_TRAVEL, ("km", "hours", "speed"))
 
 
 def stream_spend_sequence_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Sequence alerts of the live job: rows wait for the watermark, late rows drop out."""
     return _stream_alerts(spark, base, CEP_SEQUENCE_FRAUD)
 
 
 def stream_all_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """All in-flight alerts of the live job, before storage."""
     return monitoring_replay(spark, base).alerts().select(*ALERT_COLUMNS)
 
 
 def stream_late_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Per streamed row: its watermark and which rules used it, to audit late-data handling."""
     return monitoring_replay(spark, base).audit()
 
 
