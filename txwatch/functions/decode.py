@@ -87,7 +87,8 @@ def _value_stage(df: DataFrame) -> DataFrame:
     ts_text = F.expr("try_variant_get(_f.`timestamp`, '$', 'string')")
     ts = (F.when(_absent(kind), F.lit(0).cast("bigint"))
           .when(_is_number(kind), F.expr("try_variant_get(_f.`timestamp`, '$', 'bigint')"))
-          .when((kind == "STRING") & ts_text.rlike(_INTEGER_TEXT), F.expr("try_cast(trim(try_variant_get(_f.`timestamp`, '$', 'string')) AS BIGINT)")))
+          .when((kind == "STRING") & ts_text.rlike(_INTEGER_TEXT),
+                F.expr("try_cast(trim(try_variant_get(_f.`timestamp`, '$', 'string')) AS BIGINT)")))
     cols.append(ts.alias("_d_timestamp"))
     user_kind, tid_kind = F.col("_k_userId"), F.col("_k_transactionId")
     cols.append(F.when((user_kind == "STRING") | _is_number(user_kind),
@@ -131,7 +132,8 @@ def decode_records(records: DataFrame, value_col: str = "value") -> DataFrame:
         F.when(accepted, F.col("_d_lon")).alias("lon"),
     ]
     keep = [c for c in records.columns]
-    missing = [(_absent(F.col(f"_k_{name}"))).alias(f"_missing_{name}") for name in ("amount", "timestamp", "lat", "lon")]
+    missing = [_absent(F.col(f"_k_{name}")).alias(f"_missing_{name}")
+               for name in ("amount", "timestamp", "lat", "lon")]
     out = judged.select(*keep, "reason", "status", *typed, *missing)
     # Emit each decoded row through a generator: filters on the outcome (say,
     # status = 'accepted') then run on the finished row instead of being
@@ -142,4 +144,5 @@ def decode_records(records: DataFrame, value_col: str = "value") -> DataFrame:
 def defaulted_fields(records: DataFrame, value_col: str = "value") -> DataFrame:
     """Accepted records with ``missing_<field>`` true where a number field was absent or null (and took 0)."""
     decoded = decode_records(records, value_col).where(F.col("status") == ACCEPTED)
-    return decoded.select("*", *[F.col(f"_missing_{k}").alias(f"missing_{k}") for k in ("amount", "timestamp", "lat", "lon")])
+    return decoded.select("*", *[F.col(f"_missing_{k}").alias(f"missing_{k}")
+                                 for k in ("amount", "timestamp", "lat", "lon")])

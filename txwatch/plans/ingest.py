@@ -54,7 +54,8 @@ def write_ingest(records: DataFrame, transactions_path: str, quarantine_path: st
 
     The records are decoded once and kept (memory, spilling to disk) for the two writes.
     """
-    decoded = decode_records(spread_small_input(records)).where(F.col("status") != SKIPPED).persist(StorageLevel.MEMORY_AND_DISK)
+    decoded = (decode_records(spread_small_input(records)).where(F.col("status") != SKIPPED)
+               .persist(StorageLevel.MEMORY_AND_DISK))
     try:
         accepted_transactions(decoded).write.mode(mode).parquet(transactions_path)
         rejected_records(decoded).write.mode(mode).parquet(quarantine_path)

@@ -171,7 +171,8 @@ def _stack(pairs: Sequence[tuple[str, Sequence[str]]], names: Sequence[str]) ->
     return f"stack({len(pairs)}, {', '.join(parts)}) AS ({', '.join(names)})"
 
 
-def high_frequency_threshold_sweep(tx: DataFrame, thresholds: Sequence[int] = (3, 4, 5, 6, 7, 8, 10, 15, 20)) -> DataFrame:
+def high_frequency_threshold_sweep(tx: DataFrame,
+                                   thresholds: Sequence[int] = (3, 4, 5, 6, 7, 8, 10, 15, 20)) -> DataFrame:
     """Windows with n > k and accounts having one, for each candidate k; one pass, two aggregations."""
     per_user = window_counts(tx).groupBy("user_id").agg(
         F.max("n").alias("_max"), *[F.count_if(F.col("n") > k).alias(f"_a{k}") for k in thresholds])
