@@ -21,6 +21,7 @@ from txwatch.operators.travel import travel_alerts_from_legs, travel_legs as _tr
 from txwatch.operators.windows import tumbling_window_counts as _tumbling, window_counts as _window_counts
 from txwatch.plans import history as hist
 from txwatch.plans import ingest as ing
+from txwatch.plans import replay
 from txwatch.plans import reports as rep
 from txwatch.session import new_work_dir
 from txwatch.sinks.alert_store import ParquetAlertStore
@@ -390,8 +391,8 @@ def fraud_detection_stream(spark: SparkSession, base: str) -> DataFrame:
 
 
 def alert_latency(spark: SparkSession, base: str) -> DataFrame:
-    """Per alert type: delay from the named transaction's arrival to the arrival at which its alert was stored."""
-    return rep.alert_latency(monitoring_replay(spark, base).alerts(), src.read_topic(spark, base))
+    """Per alert type: delay from the named record's arrival to the arrival that lets the live job emit it."""
+    return rep.alert_latency(replay.emission_latency(_ingested(spark, base), src.read_topic(spark, base)))
 
 
 def stream_idle_partition(spark: SparkSession, base: str) -> DataFrame:

@@ -266,19 +266,18 @@ def lateness_quantiles(tx: DataFrame, qs: Sequence[float] = (0.5, 0.9, 0.99, 0.9
 # ---------------------------------------------------------------- live job monitoring
 
 
-def alert_latency(alerts: DataFrame, records: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Per alert type: how long after the named transaction's arrival its alert was stored.
-
-    Latency is measured on the topic's arrival clock: from the broker time of
-    the named record to the latest broker time of the micro-batch that stored
-    the alert (windows wait for the watermark, sequences for their rows to be
-    released, travel alerts are stored with their own batch).
+def alert_latency(emissions: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per alert type: delay from the named record's arrival to the arrival that lets the job emit it.
+
+    ``emissions`` holds alert_type, named_arrival and emitted_arrival per alert
+    (see ``txwatch.plans.replay.emission_latency``). Delays are on the topic's
+    arrival clock, so they show what the rules themselves impose (windows wait
+    for the watermark to pass their end, sequences for it to pass the large
+    transaction); micro-batching adds its own interval on top.
     """
-    arrivals = records.select("seq", F.col("broker_ts").alias("_arrived"))
-    joined = alerts.join(arrivals, "seq")
-    latency = (F.unix_millis("emitted_arrival_ts") - F.unix_millis("_arrived")).cast("double")
+    latency = (F.unix_millis("emitted_arrival") - F.unix_millis("named_arrival")).cast("double")
     qs = F.percentile_approx(latency, F.array(F.lit(0.5), F.lit(0.9), F.lit(0.99)), accuracy)
-    stats = joined.groupBy("alert_type").agg(
+    stats = emissions.groupBy("alert_type").agg(
         F.count(F.lit(1)).alias("alerts"), F.avg(latency).alias("mean_ms"), qs.alias("_q"),
         F.max(latency).alias("max_ms"))
     return stats.select("alert_type", "alerts", "mean_ms", F.col("_q")[0].alias("p50_ms"),
