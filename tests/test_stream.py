@@ -59,11 +59,11 @@ def test_restart_and_replay_give_the_batch_result(spark, data_root, scratch):
     store = ParquetAlertStore(spark, os.path.join(scratch, "store")).create_if_absent(
         spark.read.parquet(os.path.join(base, "alerts.parquet")))
     add(0)
-    first = MonitoringJob(spark, os.path.join(scratch, "job"), store=store)
+    first = MonitoringJob(spark, os.path.join(scratch, "job"), store=store, keep_transactions=True)
     first.run_to_end(topic_stream(spark, topic, max_files_per_trigger=1), drain=False)
     add(1)
     add(2)
-    second = MonitoringJob(spark, os.path.join(scratch, "job"), store=store)
+    second = MonitoringJob(spark, os.path.join(scratch, "job"), store=store, keep_transactions=True)
     query = second.start(topic_stream(spark, topic, max_files_per_trigger=1))
     query.awaitTermination()
     assert [p["batchId"] for p in query.recentProgress if p["numInputRows"]] == [1, 2]
@@ -82,6 +82,9 @@ def test_restart_and_replay_give_the_batch_result(spark, data_root, scratch):
     audit = second.audit()
     late = replay.late_rows(ingested).select(*audit.columns)
     assert audit.exceptAll(late).count() == 0 and late.exceptAll(audit).count() == 0
+    kept = second.transactions()
+    assert kept.exceptAll(ingested.select(*kept.columns)).count() == 0
+    assert ingested.select(*kept.columns).exceptAll(kept).count() == 0
 
     before = sorted(tuple(r) for r in store.read().collect())
     assert len(before) == spark.read.parquet(os.path.join(base, "alerts.parquet")).count() + got.count()
