@@ -46,3 +46,14 @@ def test_quantiles_helper_small(spark):
     df = spark.createDataFrame([(float(i),) for i in range(1, 101)], "x DOUBLE")
     got = {r.q: r.x for r in quantiles(df, "x", [0.5, 0.9], "x").collect()}
     assert got == {0.5: 50.0, 0.9: 90.0}
+
+
+def test_leg_speed_quantiles(spark, sf001):
+    from frames import duck
+    from txwatch.plans.reference_sql import LEG_SPEED_VALUES
+
+    values = [r[0] for r in duck(sf001).execute(LEG_SPEED_VALUES).fetchall()]
+    got = {r.q: r.speed for r in jobs.leg_speed_quantiles(spark, sf001).collect()}
+    assert set(got) == {0.5, 0.9, 0.99, 0.999}
+    for q, v in got.items():
+        assert _within(v, values, q), (q, v)
