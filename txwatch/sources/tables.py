@@ -7,7 +7,6 @@ DataFrame; column selection and filters applied later reach the Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def table_path(base: str, name: str) -> str:
