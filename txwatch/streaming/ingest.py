@@ -14,12 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txwatch.functions.decode import ACCEPTED, REJECTED, decode_records
+from txwatch.plans.ingest import QUARANTINE_DDL, TRANSACTIONS_DDL
 from txwatch.streaming.tables import BatchTables
 
-TRANSACTIONS_DDL = ("seq BIGINT, transaction_id STRING, user_id STRING, amount DOUBLE, ts_ms BIGINT, "
-                    "lat DOUBLE, lon DOUBLE, event_time TIMESTAMP")
-QUARANTINE_DDL = "seq BIGINT, kafka_partition INT, reason STRING, value BINARY"
-
 
 class IngestStream:
     def __init__(self, spark: SparkSession, work_dir: str):
