@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from txwatch.llm import decontamination, packing, pii, simhash, toxicity
+from txwatch.llm import (decontamination, fingerprints, packing, pii, sharding, simhash, substrings,
+                         toxicity)
 
 
 def _held_out() -> Column:
@@ -56,3 +57,26 @@ def benchmark_overlap(spark: SparkSession, base: str) -> DataFrame:
                         F.size("hits").cast("bigint").alias("n_hit"), F.size("items").cast("bigint").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         (F.size("hits") > 0).alias("contaminated"))
+
+
+def order_free_fingerprints(spark: SparkSession, base: str) -> DataFrame:
+    """Each document's paragraph fingerprint, and its likeness to an edited text and to the next document."""
+    return fingerprints.with_half_replaced(spark.read.parquet(f"{base}/documents.parquet"))
+
+
+def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """How many words of each document repeat 35 words in a row from elsewhere, and a digest of the others."""
+    kept = substrings.without_repeated_passages(spark.read.parquet(f"{base}/documents.parquet"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def curve_shards(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's shard of 40 along a curve over language, source and size, with its place there."""
+    text = F.coalesce("text", F.lit(""))
+    docs = spark.read.parquet(f"{base}/documents.parquet").select(
+        "doc_id", "lang", "source", (F.octet_length(text) + 16).cast("bigint").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"))
+    dims = {"lang": sharding.sortable(F.col("lang")), "source": sharding.sortable(F.col("source")), "size": F.col("size")}
+    placed = sharding.hilbert_shards(docs, dims, F.xxhash64("doc_id", "text_crc32"), shards=40)
+    return placed.select("doc.doc_id", "doc.size", "doc.text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))

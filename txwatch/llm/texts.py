@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, functions as F, types as T
 
 from txwatch.session import checkpoint_root
 
-SLICE_BYTES = 4 << 20
-MAX_CACHED_WORDS = 400_000
+SLICE_BYTES = 2 << 20
+MAX_CACHED_WORDS = 100_000
 
 
 def slices(batch: pa.RecordBatch, sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -26,12 +26,13 @@ def slices(batch: pa.RecordBatch, sizes: np.ndarray, limit: int = SLICE_BYTES) -
         yield batch.slice(start, stop - start)
 
 
-def map_texts(docs: DataFrame, compute: Callable[[list[bytes | None]], dict[str, list]], fields: str,
-              text: str = "text") -> DataFrame:
+def map_texts(docs: DataFrame, compute: Callable[..., dict[str, list]], fields: str,
+              text: str = "text", also: str | None = None) -> DataFrame:
     """Each row of ``docs`` as the struct ``doc``, beside the struct ``out`` that ``compute`` makes of its text.
 
     ``compute`` gets the UTF-8 bytes of some whole texts (None for null) and
-    returns one list per field of the DDL ``fields``. Nothing is shuffled, and
+    returns one list per field of the DDL ``fields``. With ``also``, the values
+    of that array column come as a second argument. Nothing is shuffled, and
     columns of ``docs`` cannot clash with the new ones.
     """
     made = T.StructType.fromDDL(fields)
@@ -46,7 +47,8 @@ def map_texts(docs: DataFrame, compute: Callable[[list[bytes | None]], dict[str,
             sizes = pc.fill_null(pc.binary_length(batch.column(0).field(text)), 0).to_numpy(zero_copy_only=False)
             for part in slices(batch, sizes):
                 column = pc.struct_field(part.column(0), text).cast(pa.binary())
-                result = compute(column.to_pylist())
+                more = [[x.values.to_numpy() for x in part.column(0).field(also)]] if also else []
+                result = compute(column.to_pylist(), *more)
                 arrays = [pa.array(result[f.name], type=f.type) for f in kind]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.StructArray.from_arrays(arrays, fields=list(kind))], ["doc", "out"])

@@ -20,9 +20,9 @@ from txwatch.llm.texts import map_texts
 
 WINDOW, STRIDE, HIDDEN = 32, 16, 8
 #: Labelled documents of each class that training uses at most, chosen by a hash of their ids.
-MAX_TOXIC, MAX_CLEAN = 600, 1800
+MAX_TOXIC, MAX_CLEAN = 400, 1200
 #: Words whose inputs a task remembers.
-MAX_WORDS = 200_000
+MAX_WORDS = 60_000
 
 _SIGNS = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum()) + "\u00a1\u00ab\u00bb\u00bf\u2013\u2014\u2026"
 
@@ -48,7 +48,7 @@ class Evidence:
     toxic: int = 0
     words: dict[str, list[int]] = field(default_factory=dict)
     starts: dict[str, list[int]] = field(default_factory=dict)
-    weights: dict[tuple[int, int], float] = field(default_factory=dict)
+    odds: dict[tuple[int, int], float] = field(default_factory=dict)
 
     def add(self, words: set[str], label: int) -> None:
         self.toxic, self.clean = self.toxic + label, self.clean + 1 - label
@@ -62,13 +62,13 @@ class Evidence:
     def weight(self, seen: list[int], own: int | None = None) -> float:
         """Log-odds in standard errors; ``own`` is the label of a text whose share is left out."""
         key = (seen[0] - (own == 0), seen[1] - (own == 1))
-        if key not in self.weights:
+        if key not in self.odds:
             a, b = key[1] + 0.5, key[0] + 0.5
-            self.weights[key] = (log(a / (self.toxic + 1)) - log(b / (self.clean + 1))) / sqrt(1 / a + 1 / b) / 4
-        return self.weights[key]
+            self.odds[key] = (log(a / (self.toxic + 1)) - log(b / (self.clean + 1))) / sqrt(1 / a + 1 / b) / 4
+        return self.odds[key]
 
-    def inputs(self, word: str, own: int | None = None) -> tuple[float, ...]:
-        """The network's input for a word: evidence of the word and of its characters, and its looks."""
+    def inputs(self, word: str, own: int) -> tuple[float, ...]:
+        """The network's input for a word of a training text with the label ``own``."""
         base = plain(word)
         seen, marks = self.words.get(base), []
         for start in beginnings(base):
@@ -78,6 +78,31 @@ class Evidence:
         return (self.weight(seen, own) if seen else 0.0, max(marks, default=0.0), sum(marks) / max(len(marks), 1),
                 float(word.isupper()), min(len(base), 20) / 20)
 
+    def weights(self) -> "Weights":
+        starts = {}
+        for start in self.starts:
+            marks = [self.weight(self.starts[b]) for b in beginnings(start)]
+            starts[start] = (max(marks), sum(marks) / len(marks))
+        return Weights({word: self.weight(seen) for word, seen in self.words.items()}, starts)
+
+
+@dataclass
+class Weights:
+    """What remains of the evidence for scoring: each word's weight, and what each beginning adds up to."""
+
+    words: dict[str, float]
+    starts: dict[str, tuple[float, float]]
+
+    def inputs(self, word: str) -> tuple[float, ...]:
+        """The network's input for a word: evidence of the word and of its characters, and its looks."""
+        base = plain(word)
+        most = mean = 0.0
+        for n in range(min(len(base), 8), 2, -1):
+            if base[:n] in self.starts:
+                most, mean = self.starts[base[:n]]
+                break
+        return self.words.get(base, 0.0), most, mean, float(word.isupper()), min(len(base), 20) / 20
+
 
 INPUTS = 5
 
@@ -120,8 +145,8 @@ class Network:
     def logits(self, projected: list[np.ndarray], index: np.ndarray) -> np.ndarray:
         """Logits of windows given as rows of word numbers (-1: no word) into projected inputs."""
         out = [np.empty(0, np.float32)]
-        for i in range(0, len(index), 4096):
-            part = index[i:i + 4096].T
+        for i in range(0, len(index), 2048):
+            part = index[i:i + 2048].T
             states = np.concatenate([self.run(projected[s][part], s) for s in (0, 1)], axis=2)
             out.append(self.pool(states, part >= 0)[0])
         return np.concatenate(out)
@@ -189,9 +214,9 @@ def summary(logits: np.ndarray) -> list[float]:
 class WordRows(dict):
     """Words' row numbers in a table of their inputs."""
 
-    def __init__(self, evidence: Evidence):
+    def __init__(self, weights: Weights):
         super().__init__()
-        self.inputs, self.values = evidence.inputs, array("f")
+        self.inputs, self.values = weights.inputs, array("f")
 
     def __missing__(self, word: str) -> int:
         self[word] = row = len(self)
@@ -213,7 +238,7 @@ class WordRows(dict):
 class ToxicityModel:
     """A trained scorer of whole texts."""
 
-    evidence: Evidence
+    weights: Weights
     network: Network
     layer: np.ndarray
 
@@ -242,7 +267,7 @@ def train(labelled: list[tuple[str | None, int]], seed: int = 0) -> ToxicityMode
     evidence.prune()
     network = Network(seed)
     if len(set(labels.tolist())) < 2:
-        return ToxicityModel(evidence, network, np.array([0, 0, 0, 0, 4.0 if labels.sum() else -4.0]))
+        return ToxicityModel(evidence.weights(), network, np.array([0, 0, 0, 0, 4.0 if labels.sum() else -4.0]))
 
     inputs, index, picked = [], [], []
     for own, label in zip(words, labels.tolist()):
@@ -266,7 +291,7 @@ def train(labelled: list[tuple[str | None, int]], seed: int = 0) -> ToxicityMode
         chance = _sigmoid(features @ layer)
         slope = features.T @ (labels - chance) - 0.1 * layer
         layer += np.linalg.solve((features * (chance * (1 - chance))[:, None]).T @ features + 0.1 * np.eye(5), slope)
-    return ToxicityModel(evidence, network, layer)
+    return ToxicityModel(evidence.weights(), network, layer)
 
 
 def train_on(docs: DataFrame, labels: DataFrame, max_toxic: int = MAX_TOXIC, max_clean: int = MAX_CLEAN) -> ToxicityModel:
@@ -288,7 +313,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def score(texts):
         if not held:
-            held.append(WordRows(shared.value.evidence))
+            held.append(WordRows(shared.value.weights))
         return {"score": shared.value.scores(texts, held[0])}
 
     return map_texts(docs, score, "score double")
