@@ -72,9 +72,8 @@ def covered(starts: np.ndarray, count: int) -> np.ndarray:
 
 
 def _text_key(text: Column) -> Column:
-    """Two numbers that tell texts apart: a 64-bit hash, and another hash with the length."""
-    return F.struct(F.xxhash64(text).alias("a"),
-                    (F.shiftleft(F.hash(text).cast("bigint"), 32) + F.octet_length(text)).alias("b"))
+    """Two numbers that tell texts apart: a 64-bit and another 32-bit hash."""
+    return F.struct(F.xxhash64(text).alias("a"), F.hash(text).alias("b"))
 
 
 def _repeated(found: DataFrame) -> DataFrame:
@@ -96,27 +95,24 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     texts = rows.withColumn("key", _text_key(F.col("text"))).select("key.a", "key.b", "text").groupBy("a", "b").agg(
         F.first("text").alias("text"), F.count("*").alias("copies"))
 
-    def with_known(known):
-        return texts.join(known, ["a", "b"], "left").select(
-            F.struct("a", "b").alias("key"), "copies", "text", F.coalesce("known", F.array().cast("array<bigint>")).alias("known"))
-
     def blocks(parts):
         numbers, powers = WordNumbers(), Powers()
         return {"hashes": [window_blocks(numbers.of((t or b"").split()), powers)[1] for t in parts]}
 
     indexed = map_texts(texts.select(F.struct("a", "b").alias("key"), "copies", "text"), blocks, "hashes array<bigint>")
-    factors = with_known(_repeated(indexed.select("doc.key", "doc.copies", "out.hashes")))
+    factors = texts.join(_repeated(indexed.select("doc.key", "doc.copies", "out.hashes")), ["a", "b"]).select(
+        F.struct("a", "b").alias("key"), "copies", "text", "known")
 
     def windows(parts, known):
         numbers, powers, out = WordNumbers(), Powers(), []
         for text, some in zip(parts, known):
-            words = numbers.of((text or b"").split()) if len(some) else np.empty(0, np.uint64)
+            words = numbers.of(text.split())
             inside = np.isin(window_blocks(words, powers)[0], some)
             out.append(run_hashes(words, WINDOW, powers)[inside])
         return {"hashes": out}
 
     checked = map_texts(factors, windows, "hashes array<bigint>", also="known")
-    repeats = with_known(_repeated(checked.select("doc.key", "doc.copies", "out.hashes")))
+    placed = checked.select("doc.key", "doc.copies", "out.hashes")
 
     def keep(parts, known):
         numbers, powers, out = WordNumbers(), Powers(), {"n_words": [], "n_removed": [], "kept": []}
@@ -133,7 +129,8 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
             out["kept"].append(b" ".join(kept).decode())
         return out
 
-    done = map_texts(repeats, keep, "n_words bigint, n_removed bigint, kept string", also="known").select(
-        "doc.key.a", "doc.key.b", "out.*")
-    keys = rows.select("doc_id", _text_key(F.col("text")).alias("key")).select("doc_id", "key.a", "key.b")
-    return keys.join(done, ["a", "b"]).select("doc_id", "n_words", "n_removed", "kept")
+    owners = rows.select("doc_id", _text_key(F.col("text")).alias("key")).select("doc_id", "key.a", "key.b")
+    whole = owners.join(texts.drop("copies"), ["a", "b"]).join(_repeated(placed), ["a", "b"], "left").select(
+        "doc_id", "text", F.coalesce("known", F.array().cast("array<bigint>")).alias("known"))
+    return map_texts(whole, keep, "n_words bigint, n_removed bigint, kept string", also="known").select(
+        "doc.doc_id", "out.*")
