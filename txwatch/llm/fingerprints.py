@@ -64,7 +64,7 @@ FIELDS = ("doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint stri
           "near_edited double, near_next double")
 
 
-def with_half_replaced(docs: DataFrame, rows_per_range: int = 20_000) -> DataFrame:
+def with_half_replaced(docs: DataFrame, rows_per_range: int = 4_000) -> DataFrame:
     """Fingerprints of each document, of the next one by descending doc_id, and of the text between them.
 
     That text keeps the first half of a document and ends with as much of the

@@ -130,7 +130,7 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
         return out
 
     owners = rows.select("doc_id", _text_key(F.col("text")).alias("key")).select("doc_id", "key.a", "key.b")
-    whole = owners.join(texts.drop("copies"), ["a", "b"]).join(_repeated(placed), ["a", "b"], "left").select(
-        "doc_id", "text", F.coalesce("known", F.array().cast("array<bigint>")).alias("known"))
+    whole = owners.join(texts, ["a", "b"]).join(_repeated(placed), ["a", "b"], "left").select(
+        "doc_id", "copies", "text", F.coalesce("known", F.array().cast("array<bigint>")).alias("known"))
     return map_texts(whole, keep, "n_words bigint, n_removed bigint, kept string", also="known").select(
         "doc.doc_id", "out.*")
