@@ -31,6 +31,8 @@ SKIPPED = "skipped"
 REJECT_REASONS = ("empty", "malformed", "unknown_field", "no_user", "bad_value")
 
 _NUMERIC_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
+#: A decimal number, or the names of the values that are none; no type suffix and no hexadecimal digits.
+_DECIMAL_TEXT = r"(?i)^\s*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|nan|inf(inity)?)\s*$"
 _INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 _FIELDS_STRUCT = "struct<" + ", ".join(f"`{name}`: variant" for name in WIRE_FIELDS) + ">"
 
@@ -57,15 +59,20 @@ def _parse_stage(records: DataFrame, value_col: str) -> DataFrame:
         utf8.alias("_utf8"),
         F.when(utf8, F.expr(f"try_parse_json(CAST({value_col} AS STRING))")).alias("_v"),
         # An object spans the whole payload: '{' first and '}' last, white space aside. The parser
-        # itself stops after the first value and would accept trailing text.
-        text.rlike(r"^[ \t\r\n]*\{[\s\S]*\}[ \t\r\n]*$").alias("_brace"),
+        # itself stops after the first value. Text after an inner '}' must also parse as the only
+        # element of an array and as the only value of an object, which no trailing text does.
+        (text.rlike(r"^[ \t\r\n]*\{[\s\S]*\}[ \t\r\n]*$") & (~text.rlike(r"\}[^}]*\}") | (
+            F.expr(f"try_parse_json(concat('[', CAST({value_col} AS STRING), ']'))").isNotNull()
+            & F.expr(f"try_parse_json(concat('{{\"k\":', CAST({value_col} AS STRING), '}}'))").isNotNull()))
+         ).alias("_brace"),
+        text.rlike(r"^[ \t\r\n]*null[ \t\r\n]*$").alias("_json_null"),
+        F.from_json(text, "userId string").getField("userId").alias("_user_text"),
     )
     allowed = F.array(*[F.lit(k) for k in WIRE_FIELDS])
     keys = F.map_keys(F.expr("try_variant_get(_v, '$', 'map<string,variant>')"))
     fields = parsed.select(
         *[c for c in parsed.columns if c != "_v"],
         F.col("_v").isNotNull().alias("_parsed"),
-        F.coalesce(F.expr("is_variant_null(_v)"), F.lit(False)).alias("_json_null"),
         F.coalesce(F.size(F.array_except(keys, allowed)) > 0, F.lit(False)).alias("_unknown"),
         F.expr(f"try_variant_get(_v, '$', '{_FIELDS_STRUCT}')").alias("_f"),
     )
@@ -79,9 +86,10 @@ def _value_stage(df: DataFrame) -> DataFrame:
     for name in ("amount", "lat", "lon"):
         kind = F.col(f"_k_{name}")
         from_text = F.expr(f"try_cast(try_variant_get(_f.`{name}`, '$', 'string') AS DOUBLE)")
+        given = F.expr(f"try_variant_get(_f.`{name}`, '$', 'string')")
         value = (F.when(_absent(kind), F.lit(0.0))
                  .when(_is_number(kind), F.expr(f"try_variant_get(_f.`{name}`, '$', 'double')"))
-                 .when(kind == "STRING", from_text))
+                 .when((kind == "STRING") & given.rlike(_DECIMAL_TEXT), from_text))
         cols.append(value.alias(f"_d_{name}"))
     kind = F.col("_k_timestamp")
     ts_text = F.expr("try_variant_get(_f.`timestamp`, '$', 'string')")
@@ -91,8 +99,9 @@ def _value_stage(df: DataFrame) -> DataFrame:
                 F.expr("try_cast(trim(try_variant_get(_f.`timestamp`, '$', 'string')) AS BIGINT)")))
     cols.append(ts.alias("_d_timestamp"))
     user_kind, tid_kind = F.col("_k_userId"), F.col("_k_transactionId")
-    cols.append(F.when((user_kind == "STRING") | _is_number(user_kind),
-                       F.expr("try_variant_get(_f.userId, '$', 'string')")).alias("_d_userId"))
+    # A numeric id keeps the digits it was sent with: other spellings are other accounts.
+    cols.append(F.when(user_kind == "STRING", F.expr("try_variant_get(_f.userId, '$', 'string')"))
+                .when(_is_number(user_kind), F.col("_user_text")).alias("_d_userId"))
     cols.append(F.when((tid_kind == "STRING") | _is_number(tid_kind),
                        F.expr("try_variant_get(_f.transactionId, '$', 'string')")).alias("_d_transactionId"))
     cols.append((_absent(tid_kind) | (tid_kind == "STRING") | _is_number(tid_kind)).alias("_tid_ok"))

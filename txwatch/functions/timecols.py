@@ -8,6 +8,15 @@ from pyspark.sql import functions as F
 _DAY_MS = 86_400_000
 
 
+#: Greatest epoch-millisecond value, either side of 0, that a timestamp can hold.
+_LAST_MS = (2 ** 63 - 1) // 1000
+
+
+def instant(ms: Column) -> Column:
+    """The timestamp of an epoch-millisecond value; null where it lies outside the range of timestamps."""
+    return F.when(ms.between(-_LAST_MS, _LAST_MS), F.timestamp_millis(ms))
+
+
 def utc_date_of_ms(ms: Column) -> Column:
     """UTC calendar date of an epoch-millisecond value."""
     days = F.floor(ms / F.lit(_DAY_MS)).cast("int")

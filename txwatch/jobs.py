@@ -23,7 +23,7 @@ from txwatch.plans import history as hist
 from txwatch.plans import ingest as ing
 from txwatch.plans import replay
 from txwatch.plans import reports as rep
-from txwatch.session import new_work_dir
+from txwatch.session import input_version, new_work_dir
 from txwatch.sinks.alert_store import ParquetAlertStore
 from txwatch.sinks.history import HistoryTable, topic_rows_for_history
 from txwatch.sources import tables as src
@@ -40,16 +40,16 @@ def _history(spark: SparkSession, base: str) -> DataFrame:
     return src.read_transactions(spark, base)
 
 
-_INGESTS: dict[tuple[str, str], str] = {}
+_INGESTS: dict[tuple[str, ...], str] = {}
 
 
 def _ingest_folder(spark: SparkSession, base: str) -> str:
-    """Decode the topic once per session and tables folder, writing the typed table and the quarantine.
+    """Decode the topic once per session and state of its files, writing the typed table and the quarantine.
 
     Every job that needs decoded topic rows reads the written typed table, so
     the JSON is parsed once however many scans a plan makes.
     """
-    key = (spark.sparkContext.applicationId, base)
+    key = (spark.sparkContext.applicationId, base, input_version(spark, src.table_path(base, "tx_messages")))
     if key not in _INGESTS:
         work = new_work_dir(spark, "ingest")
         ing.write_ingest(src.read_topic(spark, base), f"{work}/transactions", f"{work}/quarantine")
@@ -325,14 +325,15 @@ def transaction_publish(spark: SparkSession, base: str, topic_path: str | None =
 #
 # The stream jobs replay the topic table through the live monitoring job in a
 # fresh work folder and return its final outputs once the input has ended.
-# One replay per session and tables folder serves all of them.
+# One replay per session and state of the tables' files serves all of them.
 
-_RUNS: dict[tuple[str, str], MonitoringJob] = {}
+_RUNS: dict[tuple[str, ...], MonitoringJob] = {}
 
 
 def monitoring_replay(spark: SparkSession, base: str) -> MonitoringJob:
-    """Run the monitoring job over the topic (once per session and folder), storing into a copy of the alerts."""
-    key = (spark.sparkContext.applicationId, base)
+    """Run the monitoring job over the topic (once per state of its files), storing into a copy of the alerts."""
+    versions = [input_version(spark, src.table_path(base, t)) for t in ("tx_messages", "alerts")]
+    key = (spark.sparkContext.applicationId, base, *versions)
     if key not in _RUNS:
         work = new_work_dir(spark, "monitor")
         store = ParquetAlertStore(spark, f"{work}/alerts").create_if_absent(initial=src.read_alerts(spark, base))

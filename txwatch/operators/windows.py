@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txwatch.config import SLIDE_MS, WINDOW_MS
+from txwatch.functions.timecols import instant
 
 WINDOW_COUNT_COLUMNS = ("user_id", "window_start", "window_end", "n", "first_seq", "first_transaction_id")
 
@@ -43,8 +44,8 @@ def aggregate_windows(pairs: DataFrame, size_ms: int, start_col: str = "window_s
     agg = pairs.groupBy("user_id", start_col).agg(F.count(F.lit(1)).alias("n"), first.alias("_first"))
     return agg.select(
         "user_id",
-        F.timestamp_millis(F.col(start_col)).alias("window_start"),
-        F.timestamp_millis(F.col(start_col) + F.lit(size_ms)).alias("window_end"),
+        instant(F.col(start_col)).alias("window_start"),
+        instant(F.col(start_col) + F.lit(size_ms)).alias("window_end"),
         "n",
         F.col("_first.seq").alias("first_seq"),
         F.col("_first.transaction_id").alias("first_transaction_id"),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txwatch.functions.decode import ACCEPTED, REJECTED, SKIPPED, decode_records, defaulted_fields
-from txwatch.functions.timecols import utc_minute
+from txwatch.functions.timecols import instant, utc_minute
 from txwatch.operators.ordered import max_before
 
 TRANSACTION_FIELDS = ("seq", "transaction_id", "user_id", "amount", "ts_ms", "lat", "lon")
@@ -19,7 +19,7 @@ QUARANTINE_DDL = "seq BIGINT, kafka_partition INT, reason STRING, value BINARY"
 def accepted_transactions(decoded: DataFrame) -> DataFrame:
     """Typed transactions of decoded records, with event_time as a UTC instant."""
     return (decoded.where(F.col("status") == ACCEPTED)
-            .select(*TRANSACTION_FIELDS, F.timestamp_millis("ts_ms").alias("event_time")))
+            .select(*TRANSACTION_FIELDS, instant(F.col("ts_ms")).alias("event_time")))
 
 
 def rejected_records(decoded: DataFrame) -> DataFrame:

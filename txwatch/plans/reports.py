@@ -42,7 +42,7 @@ def _template_regex(template: str) -> str:
             ch = template[i]
             out.append("\\" + ch if ch in r".^$*+?()[]{}|\/" else ch)
             i += 1
-    return "^" + "".join(out) + "$"
+    return "^" + "".join(out) + r"\z"
 
 
 HIGH_FREQUENCY_PATTERN = _template_regex(HIGH_FREQUENCY_TEMPLATE)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -73,6 +74,16 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+def input_version(spark: SparkSession, path: str) -> str:
+    """A text that changes when files under ``path`` are added, replaced or removed."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    listed = sorted(status.toString() for status in fs.listStatus(folder))
+    size = fs.getContentSummary(folder)
+    return hashlib.sha256(f"{listed} {size.getFileCount()} {size.getLength()}".encode()).hexdigest()
+
+
 _SHIPPED: set[str] = set()
 
 

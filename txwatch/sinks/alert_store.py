@@ -14,7 +14,7 @@ from __future__ import annotations
 import uuid
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from txwatch.config import STORED_ALERT_COLUMNS, STORED_ALERT_DDL
 
@@ -32,12 +32,19 @@ def to_stored_shape(alerts: DataFrame) -> DataFrame:
     return alerts.select(*STORED_ALERT_COLUMNS)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _state(spark: SparkSession, path: str) -> str:
+    """``complete`` after a committed write, ``partial`` if a first write was cut short, or ``absent``."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")) or (
-        fs.exists(hpath) and len(fs.listStatus(hpath)) > 0)
+    if fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")):
+        return "complete"
+    return "partial" if fs.exists(hpath) and len(fs.listStatus(hpath)) > 0 else "absent"
+
+
+def own_attempt(writer: DataFrameWriter) -> DataFrameWriter:
+    """A writer that commits its own task output only, not what a write that was cut short left behind."""
+    return writer.option("mapreduce.job.application.attempt.id", str(uuid.uuid4().int % (1 << 31)))
 
 
 class ParquetAlertStore:
@@ -48,10 +55,16 @@ class ParquetAlertStore:
         self.path = path.rstrip("/")
 
     def create_if_absent(self, initial: DataFrame | None = None) -> "ParquetAlertStore":
-        """Create the table (empty, or holding ``initial``) unless it already exists."""
-        if not _exists(self.spark, self.path):
-            rows = initial if initial is not None else self.spark.createDataFrame([], STORED_ALERT_DDL)
+        """Create the table (empty, or holding ``initial``) unless a write has committed it.
+
+        If an earlier first write was cut short, the rows that it did not store are added.
+        """
+        state = _state(self.spark, self.path)
+        rows = initial if initial is not None else self.spark.createDataFrame([], STORED_ALERT_DDL)
+        if state == "absent":
             to_stored_shape(rows).write.mode("errorifexists").parquet(self.path)
+        elif state == "partial":
+            self.insert_absent(rows)
         return self
 
     def read(self) -> DataFrame:
@@ -60,7 +73,7 @@ class ParquetAlertStore:
     def insert_absent(self, alerts: DataFrame) -> None:
         """Append alerts whose id is not stored yet; one row per new id."""
         rows = absent_alerts(to_stored_shape(alerts), self.read())
-        rows.write.mode("append").parquet(self.path)
+        own_attempt(rows.write.mode("append")).parquet(self.path)
 
 
 def absent_alerts(alerts: DataFrame, stored: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from txwatch.functions.decode import ACCEPTED, decode_records
 from txwatch.functions.timecols import utc_date_of_ts
-from txwatch.sinks.alert_store import _exists
+from txwatch.sinks.alert_store import _state, own_attempt
 
 HISTORY_COLUMNS = ("seq", "transaction_id", "user_id", "amount", "ts_ms", "lat", "lon", "load_date")
 HISTORY_DDL = ("seq BIGINT, transaction_id STRING, user_id STRING, amount DOUBLE, ts_ms BIGINT, "
@@ -31,8 +31,12 @@ class HistoryTable:
         self.path = path.rstrip("/")
 
     def create_if_absent(self, initial: DataFrame | None = None) -> "HistoryTable":
-        if not _exists(self.spark, self.path):
-            rows = initial if initial is not None else self.spark.createDataFrame([], HISTORY_DDL)
+        """Create the table unless a write has committed it; what a first write that was cut short lacks is added."""
+        state = _state(self.spark, self.path)
+        rows = initial if initial is not None else self.spark.createDataFrame([], HISTORY_DDL)
+        if state == "partial":
+            self.append_new(rows)
+        elif state == "absent":
             rows.select(*HISTORY_COLUMNS).write.partitionBy("load_date").mode("errorifexists").parquet(self.path)
         return self
 
@@ -42,4 +46,5 @@ class HistoryTable:
     def append_new(self, rows: DataFrame) -> None:
         """Append rows whose seq the history lacks, partitioned by load_date."""
         fresh = rows.select(*HISTORY_COLUMNS).join(self.read().select("seq"), "seq", "left_anti")
-        fresh.select(*HISTORY_COLUMNS).write.partitionBy("load_date").mode("append").parquet(self.path)
+        by_date = fresh.select(*HISTORY_COLUMNS).repartition("load_date", F.pmod("seq", F.lit(16)))
+        own_attempt(by_date.write.partitionBy("load_date").mode("append")).parquet(self.path)

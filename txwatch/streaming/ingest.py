@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txwatch.functions.decode import ACCEPTED, REJECTED, decode_records
+from txwatch.functions.timecols import instant
 from txwatch.plans.ingest import QUARANTINE_DDL, TRANSACTIONS_DDL
 from txwatch.streaming.tables import BatchTables
 
@@ -30,7 +31,7 @@ class IngestStream:
         try:
             rows = batch.where(F.col("status") == ACCEPTED).select(
                 "seq", "transaction_id", "user_id", "amount", "ts_ms", "lat", "lon",
-                F.timestamp_millis("ts_ms").alias("event_time"))
+                instant(F.col("ts_ms")).alias("event_time"))
             rejects = batch.where(F.col("status") == REJECTED).select("seq", "kafka_partition", "reason", "value")
             self.tables.write("transactions", rows, batch_id)
             self.tables.write("quarantine", rejects, batch_id)
