@@ -65,4 +65,4 @@ def conversations_from_quotes(messages: DataFrame) -> DataFrame:
     return (messages.select("message_id", "role", own.alias("text"))
             .join(links.join(reach, "message_id"), "message_id", "left")
             .select("message_id", "role", "parent_id", F.coalesce("root_id", "message_id").alias("root_id"),
-                    F.coalesce("depth", F.lit(0)).alias("depth"), F.trim("text").alias("text")))
+                    F.coalesce("depth", F.lit(0)).alias("depth"), F.btrim("text", F.lit(" \t\r\n")).alias("text")))

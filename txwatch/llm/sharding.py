@@ -82,7 +82,9 @@ def hilbert_shards(docs: DataFrame, dims: dict[str, Column], order: Column, shar
     grid = docs.sparkSession.range(0, 1 << (bits * len(names)), 1, 1).select(F.col("id").cast("int").alias("place"), curve_index(
         F.array(*[F.shiftright("id", bits * i).bitwiseAND((1 << bits) - 1).cast("int")
                   for i in range(len(names) - 1, -1, -1)]), len(names), bits).alias("cell"))
-    placed = rows.withColumn("place", place).join(F.broadcast(grid), "place").select(
+    # Through a generator, so that the planner does not carry the expression over to the grid's side of the join.
+    located = rows.select(F.inline(F.array(F.struct("doc", "order", place.alias("place")))))
+    placed = located.join(F.broadcast(grid), "place").select(
         "doc", "order", "cell", (F.shiftright("order", 64 - parts) if parts else F.lit(0).cast("bigint")).alias("part"))
 
     sizes = placed.groupBy("cell", "part").agg(F.count("*").alias("n"))
