@@ -99,7 +99,7 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
         numbers, powers = WordNumbers(), Powers()
         return {"hashes": [window_blocks(numbers.of((t or b"").split()), powers)[1] for t in parts]}
 
-    indexed = map_texts(texts.select(F.struct("a", "b").alias("key"), "copies", "text"), blocks, "hashes array<bigint>")
+    indexed = map_texts(texts.select(F.struct("a", "b").alias("key"), "text", "copies"), blocks, "hashes array<bigint>")
     factors = texts.join(_repeated(indexed.select("doc.key", "doc.copies", "out.hashes")), ["a", "b"]).select(
         F.struct("a", "b").alias("key"), "copies", "text", "known")
 
