@@ -95,7 +95,8 @@ def tokenised(docs: DataFrame, tokenizer: str, end_id: int = 2) -> DataFrame:
         tokens = known.get(tokenizer) or known.setdefault(tokenizer, WordTokens(tokenizer))
         return {"ids": [tokens.of((t or b"").decode()) + end for t in texts]}
 
-    return map_texts(docs.select("doc_id", "text"), encode, "ids binary").select("doc.doc_id", "out.ids")
+    return map_texts(docs.select("doc_id", "text"), encode, "ids binary", carry=["doc_id"]).select(
+        "doc.doc_id", "out.ids")
 
 
 class Packer:

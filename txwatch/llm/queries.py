@@ -17,7 +17,7 @@ def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
     """Each document's chance of being toxic, learnt from labelled documents that are not held out."""
     docs = spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{base}/labels.parquet").where(~_held_out())
-    scored = toxicity.with_toxicity(docs, toxicity.train_on(docs, labels))
+    scored = toxicity.with_toxicity(docs, toxicity.train_on(docs, labels), ["doc_id"])
     return scored.select("doc.doc_id", "out.score").select(
         "doc_id", F.coalesce(_held_out(), F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))

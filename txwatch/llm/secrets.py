@@ -135,7 +135,7 @@ def all_candidates(docs: DataFrame) -> DataFrame:
         return {"found": [[(s, e, *(x.decode("utf-8", "ignore") for x in rest)) for s, e, *rest in candidates(t or b"")]
                           for t in texts]}
 
-    return map_texts(docs.select("doc_id", "text"), find, f"found {FINDING}").select(
+    return map_texts(docs.select("doc_id", "text"), find, f"found {FINDING}", carry=["doc_id"]).select(
         "doc.doc_id", F.explode("out.found").alias("f")).select("doc_id", "f.*")
 
 
@@ -153,4 +153,5 @@ def scan(docs: DataFrame, model: SecretModel, least: float = 0.5) -> DataFrame:
         return {"n_candidates": [len(own) for own in found], "secrets": kept}
 
     kind = "array<struct<start: int, end: int, found: string, score: double>>"
-    return map_texts(docs.select("doc_id", "text"), judge, f"n_candidates int, secrets {kind}").select("doc.doc_id", "out.*")
+    return map_texts(docs.select("doc_id", "text"), judge, f"n_candidates int, secrets {kind}",
+                     carry=["doc_id"]).select("doc.doc_id", "out.*")

@@ -39,14 +39,14 @@ def shingle_fingerprint(text: bytes | None, width: int) -> int:
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<i8")[0])
 
 
-def with_fingerprints(docs: DataFrame, width: int = 3) -> DataFrame:
-    """Rows of ``docs`` as the struct ``doc`` with ``out.fingerprint``.
+def with_fingerprints(docs: DataFrame, width: int = 3, carry: list[str] | None = None) -> DataFrame:
+    """Rows of ``docs`` (or their columns ``carry``) as the struct ``doc`` with ``out.fingerprint``.
 
     Only A-Z are lower-cased and only ASCII white space parts words. A text of
     fewer words than ``width`` is one shingle; null and blank texts get 0.
     """
     return map_texts(docs, lambda texts: {"fingerprint": [shingle_fingerprint(t, width) for t in texts]},
-                     "fingerprint bigint")
+                     "fingerprint bigint", carry=carry)
 
 
 def _joint_bits(fingerprints: DataFrame) -> np.ndarray:
@@ -179,7 +179,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 3, max_bits: int = 2) ->
     reach. Null and blank texts share the fingerprint 0. Repeated rows stay
     repeated; null ids are kept but never name a group that has another id.
     """
-    marked = checkpointed(with_fingerprints(docs.select("doc_id", "text"), width)
+    marked = checkpointed(with_fingerprints(docs.select("doc_id", "text"), width, ["doc_id"])
                           .select("doc.doc_id", "out.fingerprint"))
     distinct = checkpointed(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
     roots = connected_components(near_links(distinct.select("fingerprint"), max_bits))

@@ -12,7 +12,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import Column, DataFrame, functions as F
 
-from txwatch.llm.texts import WordNumbers, map_texts
+from txwatch.llm.texts import WordNumbers, checkpointed, map_texts
 
 WINDOW, BLOCK = 35, 12
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -99,8 +99,10 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
         numbers, powers = WordNumbers(), Powers()
         return {"hashes": [window_blocks(numbers.of((t or b"").split()), powers)[1] for t in parts]}
 
-    indexed = map_texts(texts.select(F.struct("a", "b").alias("key"), "text", "copies"), blocks, "hashes array<bigint>")
-    factors = texts.join(_repeated(indexed.select("doc.key", "doc.copies", "out.hashes")), ["a", "b"]).select(
+    indexed = checkpointed(
+        map_texts(rows.select(_text_key(F.col("text")).alias("key"), "text"), blocks, "hashes array<bigint>", carry=["key"])
+        .groupBy("doc.key").agg(F.count("*").alias("copies"), F.first("out.hashes").alias("hashes")))
+    factors = texts.join(_repeated(indexed), ["a", "b"]).select(
         F.struct("a", "b").alias("key"), "copies", "text", "known")
 
     def windows(parts, known):
@@ -111,7 +113,7 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
             out.append(run_hashes(words, WINDOW, powers)[inside])
         return {"hashes": out}
 
-    checked = map_texts(factors, windows, "hashes array<bigint>", also="known")
+    checked = map_texts(factors, windows, "hashes array<bigint>", also="known", carry=["key", "copies"])
     placed = checked.select("doc.key", "doc.copies", "out.hashes")
 
     def keep(parts, known):
@@ -132,5 +134,6 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     owners = rows.select("doc_id", _text_key(F.col("text")).alias("key")).select("doc_id", "key.a", "key.b")
     whole = owners.join(texts, ["a", "b"]).join(_repeated(placed), ["a", "b"], "left").select(
         "doc_id", "copies", "text", F.coalesce("known", F.array().cast("array<bigint>")).alias("known"))
-    return map_texts(whole, keep, "n_words bigint, n_removed bigint, kept string", also="known").select(
+    return map_texts(whole, keep, "n_words bigint, n_removed bigint, kept string", also="known",
+                     carry=["doc_id"]).select(
         "doc.doc_id", "out.*")

@@ -27,17 +27,26 @@ def slices(batch: pa.RecordBatch, sizes: np.ndarray, limit: int = SLICE_BYTES) -
 
 
 def map_texts(docs: DataFrame, compute: Callable[..., dict[str, list]], fields: str,
-              text: str = "text", also: str | None = None) -> DataFrame:
+              text: str = "text", also: str | None = None, carry: list[str] | None = None) -> DataFrame:
     """Each row of ``docs`` as the struct ``doc``, beside the struct ``out`` that ``compute`` makes of its text.
 
     ``compute`` gets the UTF-8 bytes of some whole texts (None for null) and
     returns one list per field of the DDL ``fields``. With ``also``, the values
     of that array column come as a second argument. Nothing is shuffled, and
-    columns of ``docs`` cannot clash with the new ones.
+    columns of ``docs`` cannot clash with the new ones. ``carry`` names the
+    columns that ``doc`` keeps, all by default; without the text, much less
+    data goes back to the JVM.
     """
     made = T.StructType.fromDDL(fields)
     packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
-    schema = T.StructType([*packed.schema.fields, T.StructField("out", made)])
+    carried = T.StructType([f for f in packed.schema["doc"].dataType if carry is None or f.name in carry])
+    schema = T.StructType([T.StructField("doc", carried, False), T.StructField("out", made)])
+
+    def kept(doc):
+        if carry is None:
+            return doc
+        fields = [f for f in doc.type if f.name in carry]
+        return pa.StructArray.from_arrays([doc.field(f.name) for f in fields], fields=fields)
 
     def run(batches):
         from pyspark.sql.pandas.types import to_arrow_schema
@@ -51,7 +60,7 @@ def map_texts(docs: DataFrame, compute: Callable[..., dict[str, list]], fields:
                 result = compute(column.to_pylist(), *more)
                 arrays = [pa.array(result[f.name], type=f.type) for f in kind]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.StructArray.from_arrays(arrays, fields=list(kind))], ["doc", "out"])
+                    [kept(part.column(0)), pa.StructArray.from_arrays(arrays, fields=list(kind))], ["doc", "out"])
 
     return packed.mapInArrow(run, schema)
 

@@ -307,8 +307,11 @@ def train_on(docs: DataFrame, labels: DataFrame, max_toxic: int = MAX_TOXIC, max
     return train([(r.text, r.toxic) for r in rows.collect()])
 
 
-def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Rows of ``docs`` as the struct ``doc`` with ``out.score``, from 0 to 1; null texts count as empty."""
+def with_toxicity(docs: DataFrame, model: ToxicityModel, carry: list[str] | None = None) -> DataFrame:
+    """Rows of ``docs`` (or their columns ``carry``) as the struct ``doc`` with ``out.score``, from 0 to 1.
+
+    Null texts count as empty.
+    """
     shared, held = docs.sparkSession.sparkContext.broadcast(model), []
 
     def score(texts):
@@ -316,7 +319,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             held.append(WordRows(shared.value.weights))
         return {"score": shared.value.scores(texts, held[0])}
 
-    return map_texts(docs, score, "score double")
+    return map_texts(docs, score, "score double", carry=carry)
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
