@@ -56,8 +56,11 @@ def _number(message: Column, pattern: str, group: int) -> Column:
     return F.when(text == "NaN", F.lit(float("nan"))).otherwise(text.try_cast("double"))
 
 
-def alert_message_values(alerts: DataFrame) -> DataFrame:
-    """Recover the numbers of stored messages; ``fits`` says whether the text follows its type's template."""
+def alert_message_values(alerts: DataFrame, *also: str) -> DataFrame:
+    """Recover the numbers of stored messages; ``fits`` says whether the text follows its type's template.
+
+    Columns named in ``also`` are kept beside them.
+    """
     msg, kind = F.col("message"), F.col("alert_type")
     hf = (kind == HIGH_FREQUENCY) & F.coalesce(msg.rlike(HIGH_FREQUENCY_PATTERN), F.lit(False))
     it = (kind == IMPOSSIBLE_TRAVEL) & F.coalesce(msg.rlike(IMPOSSIBLE_TRAVEL_PATTERN), F.lit(False))
@@ -72,14 +75,13 @@ def alert_message_values(alerts: DataFrame) -> DataFrame:
         F.when(it, _number(msg, IMPOSSIBLE_TRAVEL_PATTERN, 3)).alias("speed"),
         F.when(cep, _number(msg, CEP_SEQUENCE_PATTERN, 1)).alias("amount1"),
         F.when(cep, _number(msg, CEP_SEQUENCE_PATTERN, 2)).alias("amount2"),
-        F.when(cep, _number(msg, CEP_SEQUENCE_PATTERN, 3)).alias("amount3"),
+        F.when(cep, _number(msg, CEP_SEQUENCE_PATTERN, 3)).alias("amount3"), *also,
     )
 
 
 def alert_store_quality(alerts: DataFrame) -> DataFrame:
     """Stored alerts with a problem, each with the first that applies."""
-    values = alert_message_values(alerts).drop("alert_type")
-    rows = alerts.join(values, "alert_id")
+    rows = alert_message_values(alerts, "user_id", "message")
     has_nan = F.exists(F.array("km", "hours", "speed", "amount1", "amount2", "amount3"),
                        lambda x: x.isNotNull() & F.isnan(x))
     problem = (F.when(F.col("user_id").isNull() | (F.col("user_id") == ""), F.lit("no_user"))

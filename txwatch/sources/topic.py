@@ -37,8 +37,8 @@ def topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
 
 
 def kafka_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str = "transactions",
-                       starting_offsets: str = "earliest", **options: str) -> DataFrame:
-    """Stream a Kafka topic in the topic shape.
+                       starting_offsets: str = "latest", **options: str) -> DataFrame:
+    """Stream a Kafka topic in the topic shape, from the records that arrive after the start on.
 
     ``seq`` orders records by broker time, then partition, then offset, which
     keeps each partition's order and interleaves partitions by arrival.
