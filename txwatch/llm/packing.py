@@ -13,13 +13,14 @@ import os
 import re
 import zlib
 from collections import deque
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from txwatch.llm.texts import MAX_CACHED_WORDS, map_texts
+from txwatch.llm.texts import map_texts
 
 TIERS = (512, 1024, 2048, 4096)
 #: Tokens of one training step: each step group holds sequences of one size that sum to this.
@@ -31,55 +32,68 @@ PIECES = ("doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tok
           "offset bigint, context int, step_group bigint")
 
 
-#: Latin letters with ASCII signs after them: a tokenizer that parts letters from signs takes them as two pieces.
-_PLAIN = re.compile("([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([!-&(-/:-@\\[-`{-~]*)")
-_PROBES = ("Word", "été,", "straße.###", "a-", "Ñ;", "thing")
+_LATIN = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff"
+#: What parts of a word are encoded by themselves: Latin letters, digits and ASCII signs where the next character
+#: cannot belong to them, and else the rest of the word. Apostrophes and "<" may begin pieces of several kinds.
+_PARTS = re.compile(f"[{_LATIN}]++(?=[\\s\x00-\x7f]|\\Z)|[0-9]|[!-&(-/:;=-@\\[-`{{-~]++(?=[\\s0-9{_LATIN}]|\\Z)|\\S+")
+_LETTERS = re.compile(f"[{_LATIN}]+")
+_PROBES = ("Word", "\u00e9t\u00e9,", "stra\u00dfe.###", "a-b", "\u00d1;", "it's 12.5%", ".'s x<y", "na\u00efve\u00d7no2")
 #: Signs that Python takes for white space and tokenizers do not.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
+#: Words, and parts of words, whose ids a task remembers, at about 200 bytes each.
+MAX_CACHED = 400_000
 
 
-class WordTokens(dict):
-    """Token ids of words, by a tokenizer that drops white space and so never joins words.
+class Remembered(dict):
+    """Results of ``compute`` by text; starts anew when full."""
 
-    Plain words go straight to the tokenizer's model, without its slower
-    normaliser and splitter, if that gives the same ids for sample words.
+    def __init__(self, compute: Callable[[str], bytes]):
+        super().__init__()
+        self.compute = compute
+
+    def __missing__(self, text: str) -> bytes:
+        found = self.compute(text)
+        if len(self) >= MAX_CACHED:
+            self.clear()
+        self[text] = found
+        return found
+
+
+class WordTokens:
+    """Token ids of texts, by a tokenizer that drops white space and so never joins words.
+
+    Letters go straight to the tokenizer's model, without its slower
+    normaliser and splitter. If that does not give the same ids for sample
+    texts, the tokenizer encodes whole words.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
-        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         letters = [chr(c) for c in range(0xDF, 0x100) if c != 0xF7]
         pieces = [self.tokenizer.pre_tokenizer.pre_tokenize_str(c) for c in letters]
         self.bytes = str.maketrans({c: "".join(p for p, _ in got) for c, got in zip(letters, pieces)})
-        self.pieces: dict[str, bytes] = {"": b""}
-        self.plain = all(self.by_model(*_PLAIN.fullmatch(w).groups()) == self.whole(w) for w in _PROBES)
+        self.parts, self.words = Remembered(self.part), Remembered(self.word)
+        if any(self.of(t) != self.whole(t) for t in _PROBES):
+            self.words = Remembered(self.whole)
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def by_model(self, *pieces: str) -> bytes:
-        out = []
-        for piece in pieces:
-            piece = piece.lower()
-            if piece not in self.pieces:
-                if len(self.pieces) >= MAX_CACHED_WORDS:
-                    self.pieces = {"": b""}
-                tokens = self.tokenizer.model.tokenize(piece.translate(self.bytes))
-                self.pieces[piece] = b"".join(t.id.to_bytes(4, "little") for t in tokens)
-            out.append(self.pieces[piece])
-        return b"".join(out)
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= MAX_CACHED_WORDS:
-            self.clear()
-        parts = _PLAIN.fullmatch(word) if self.plain else None
-        ids = self[word] = self.by_model(*parts.groups()) if parts else self.whole(word)
-        return ids
+    def part(self, text: str) -> bytes:
+        if not _LETTERS.fullmatch(text):
+            return self.whole(text)
+        lower = text.lower()
+        tokens = self.model.tokenize(lower if lower.isascii() else lower.translate(self.bytes))
+        return b"".join([t.id.to_bytes(4, "little") for t in tokens])
+
+    def word(self, text: str) -> bytes:
+        return b"".join([self.parts[p] for p in _PARTS.findall(text)])
 
     def of(self, text: str) -> bytes:
-        return self.whole(text) if _SEPARATORS.search(text) else b"".join(map(self.__getitem__, text.split()))
+        return self.whole(text) if _SEPARATORS.search(text) else b"".join(map(self.words.__getitem__, text.split()))
 
 
 def tokenised(docs: DataFrame, tokenizer: str, end_id: int = 2) -> DataFrame:
