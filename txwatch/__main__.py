@@ -1,10 +1,14 @@
-"""Command line: run one job over a tables folder and write its result.
+"""Command line: run one job over a tables folder and write its result, or monitor a topic.
 
     python -m txwatch list
     python -m txwatch run all_alerts --tables /data/tables --out /data/out/all_alerts [--format parquet]
+    python -m txwatch live --topic /data/topic --work /data/monitor --store /data/alerts
+    python -m txwatch live --kafka broker:9092 --work /data/monitor --store /data/alerts --every "10 seconds"
 
 Every job in ``txwatch.jobs`` that takes (spark, tables folder) can be run by
-name. The session comes from ``txwatch.session.build_session``; pass Spark
+name; with ``--store``, jobs that store alerts keep them in that folder. ``live``
+runs until it is stopped, and started again with the same folders it goes on
+where it was. The session comes from ``txwatch.session.build_session``; pass Spark
 settings with ``--conf key=value``.
 """
 
@@ -14,8 +18,13 @@ import argparse
 import inspect
 import sys
 
+from pyspark.sql import SparkSession
+
 from txwatch import jobs
 from txwatch.session import build_session
+from txwatch.sinks.alert_store import ParquetAlertStore
+from txwatch.sources.topic import kafka_topic_stream, topic_stream
+from txwatch.streaming.monitor import MonitoringJob
 
 
 def available_jobs() -> dict:
@@ -29,6 +38,13 @@ def available_jobs() -> dict:
     return out
 
 
+def monitor(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run the monitoring job over a topic, storing its alerts, until it is stopped (with ``--once``: to the end)."""
+    records = kafka_topic_stream(spark, args.kafka, args.kafka_topic) if args.kafka else topic_stream(spark, args.topic)
+    job = MonitoringJob(spark, args.work, store=ParquetAlertStore(spark, args.store).create_if_absent())
+    job.start(records, available_now=args.once, processing_time=args.every).awaitTermination()
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="txwatch")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -39,8 +55,19 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--out", required=True, help="where to write the result")
     run.add_argument("--format", default="parquet")
     run.add_argument("--mode", default="errorifexists")
-    run.add_argument("--master", default=None)
-    run.add_argument("--conf", action="append", default=[], help="Spark setting key=value")
+    run.add_argument("--store", help="folder of the stored alerts, for jobs that store alerts")
+    live = sub.add_parser("live", help="monitor a topic and store its alerts")
+    source = live.add_mutually_exclusive_group(required=True)
+    source.add_argument("--topic", help="topic folder")
+    source.add_argument("--kafka", help="Kafka bootstrap servers")
+    live.add_argument("--kafka-topic", default="transactions")
+    live.add_argument("--work", required=True, help="folder of the job's state and outputs")
+    live.add_argument("--store", required=True, help="folder of the stored alerts")
+    live.add_argument("--every", help="time between micro-batches, such as '10 seconds'")
+    live.add_argument("--once", action="store_true", help="stop after the records that are there")
+    for command in (run, live):
+        command.add_argument("--master", default=None)
+        command.add_argument("--conf", action="append", default=[], help="Spark setting key=value")
     args = parser.parse_args(argv)
 
     found = available_jobs()
@@ -49,11 +76,18 @@ def main(argv: list[str] | None = None) -> int:
             doc = (inspect.getdoc(found[name]) or "").split("\n")[0]
             print(f"{name:34s} {doc}")
         return 0
-    if args.job not in found:
-        parser.error(f"unknown job {args.job!r}; see 'python -m txwatch list'")
+    if args.command == "run":
+        if args.job not in found:
+            parser.error(f"unknown job {args.job!r}; see 'python -m txwatch list'")
+        if args.store and "store_path" not in inspect.signature(found[args.job]).parameters:
+            parser.error(f"{args.job} does not store alerts")
     conf = dict(item.split("=", 1) for item in args.conf)
     spark = build_session(args.master, **{k.replace(".", "__"): v for k, v in conf.items()})
-    result = found[args.job](spark, args.tables)
+    if args.command == "live":
+        monitor(spark, args)
+        return 0
+    stored = {"store_path": args.store} if args.store else {}
+    result = found[args.job](spark, args.tables, **stored)
     result.write.format(args.format).mode(args.mode).save(args.out)
     return 0
 

@@ -128,8 +128,8 @@ class JdbcAlertStore:
         finally:
             conn.close()
         if not found:
-            self._execute(f"CREATE TABLE {self.table} (alert_id VARCHAR(64) PRIMARY KEY, user_id VARCHAR(4000), "
-                          f"alert_type VARCHAR(64), message VARCHAR(4000))")
+            self._execute(f"CREATE TABLE {self.table} (alert_id TEXT PRIMARY KEY, user_id TEXT, "
+                          "alert_type TEXT, message TEXT)")
         return self
 
     def read(self) -> DataFrame:
@@ -139,8 +139,6 @@ class JdbcAlertStore:
         staging = f"{self.table}_staging_{uuid.uuid4().hex[:12]}"
         rows = to_stored_shape(alerts).dropDuplicates(["alert_id"])
         (rows.write.option("batchsize", str(self.batch_size))
-         .option("createTableColumnTypes", "alert_id VARCHAR(64), user_id VARCHAR(4000), "
-                 "alert_type VARCHAR(64), message VARCHAR(4000)")
          .jdbc(self.url, staging, mode="overwrite", properties=self.properties))
         try:
             self._execute(
