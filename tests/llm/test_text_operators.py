@@ -123,6 +123,19 @@ def test_trees_learn_which_candidates_count():
     assert np.mean(right) > 0.95
 
 
+def test_remembered_parts_give_the_tokenizers_ids(monkeypatch):
+    """Texts made up of letters, marks and signs that meet in every way."""
+    monkeypatch.setattr(packing, "MAX_CACHED", 50)
+    words = packing.WordTokens(packing.tokenizer_path())
+    assert words.words.compute == words.word
+    rnd = random.Random(3)
+    parts = [*"abStR'\"<|>.,-!09 \n\xa0\x85\x01\x1f\x7f\u00df\u00e9\u00c9\u00d7\u00f7\u00aa\u00b2\u00b5\u0301\u0338\u0436\u03a3\u0130\u4e2d\u200b", "'s", "'LL",
+             "<|endoftext|>"]
+    for _ in range(20000):
+        text = "".join(rnd.choices(parts, k=rnd.randint(0, 9)))
+        assert words.of(text) == words.whole(text), text
+
+
 def test_packed_tokens_come_back_whole(docs, empty):
     path = packing.tokenizer_path()
     rows = packing.pack_documents(docs, path, step_tokens=1 << 13).toPandas()
