@@ -183,6 +183,26 @@ def test_quotes_lead_to_the_messages_they_answer(spark):
         4: (None, 4, 0, "Another matter"), 5: (None, 5, 0, "Hm"), 6: (None, 6, 0, ""), 7: (3, 1, 3, "Thanks")}
 
 
+@pytest.mark.parametrize("per_range", [3, 100_000])
+def test_quotes_of_common_texts_stay_in_their_conversation(spark, monkeypatch, per_range):
+    """Copies one after the other, and two conversations in turns that differ in their first message only."""
+    monkeypatch.setattr(quotations, "ROWS_PER_RANGE", per_range)
+    # Invented messages.
+    copy = ["Shall we meet?\nThanks", "> Shall we meet?\n> Thanks\nYes\nThanks", "> > Shall we meet?\n> > Thanks\n> Yes\n> Thanks\nGood"]
+    rows = [(10 * c + i, text) for c in range(1, 9) for i, text in enumerate(copy)]
+    expected = {10 * c + i: 10 * c + i - 1 if i else None for c in range(1, 9) for i in range(3)}
+    rows += [(100, "Tea?"), (101, "Coffee?"), (102, "> Tea?\nYes\nThanks"), (103, "> Coffee?\nYes\nThanks"),
+             (104, "> > Tea?\n> Yes\n> Thanks\nFine"), (105, "> > Coffee?\n> Yes\nFine"), (106, "> > Tea?\n> Yes\nFine")]
+    expected |= {100: None, 101: None, 102: 100, 103: 101, 104: 102, 105: 103, 106: 102}
+    # Parts of a message whose longest line others have written since.
+    rows += [(200, "At noon\nor later\nThis message is confidential"), (201, "Other\nThis message is confidential"),
+             (202, "> At noon\n> This message is confidential\nFine")]
+    expected |= {200: None, 201: None, 202: 200}
+    messages = spark.createDataFrame([(i, "a", t) for i, t in rows], "message_id bigint, role string, text string")
+    got = quotations.conversations_from_quotes(messages.repartition(3))
+    assert {r.message_id: r.parent_id for r in got.collect()} == expected
+
+
 def test_forest_tells_secrets_from_long_words(spark):
     # Invented credentials.
     rnd = random.Random(4)
