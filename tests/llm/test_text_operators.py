@@ -111,6 +111,21 @@ def test_strict_personal_data_matches_plain_patterns(spark, empty):
     assert pii.redacted(empty).count() == 0
 
 
+def test_looser_forms_are_learnt_from_the_words_before_them(spark):
+    # Invented addresses and numbers; half of the personal ones are named.
+    rnd = random.Random(6)
+    digits = lambda n: "".join(rnd.choices("123456789", k=n))
+    texts = []
+    for i in range(200):
+        phone, mail = ("phone", "mail") if i % 2 else ("or", "or")
+        texts += [f"{phone} +49 {digits(3)} {digits(7)} now", f"{mail} jo{digits(2)}@example.org now",
+                  f"{phone} 0{digits(3)} {digits(7)} now", f"{mail} jo{digits(2)} (at) example.org now", f"order {digits(8)} now"]
+    clean = pii.redacted(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).orderBy("doc_id").collect()
+    forms = [{r.text.split(" ", 1)[1] for r in clean[k::5]} for k in range(5)]
+    assert forms[:4] == [{"[phone] now"}, {"[email] now"}, {"[likely] now"}, {"[likely] now"}]
+    assert [r.text for r in clean[4::5]] == texts[4::5]
+
+
 def test_trees_learn_which_candidates_count():
     rnd = random.Random(1)
     counts = []

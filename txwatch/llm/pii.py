@@ -1,9 +1,11 @@
 """Personal data in documents: strict patterns, and boosted trees over wider candidates.
 
 Spans that pass a strict pattern and its check always count. Wider patterns
-propose more candidates, which may overlap them. Boosted trees judge these by
-their format and the signs around them. They learn, over all documents, which
-candidates the strict rules confirm; counts per feature combination are all
+propose more candidates. Boosted trees judge those that no strict span overlaps
+by their format and the signs next to them. They learn, over all documents,
+from words before a candidate that name it, such as "phone" or "mail". Many
+personal data have no such word; how many do is known from the strict spans,
+and the counts are raised by that share. Counts per feature combination are all
 that the fitting needs, so it takes few rows however large the corpus is.
 Everything else runs as SQL expressions.
 """
@@ -29,12 +31,18 @@ NEEDS = {"email": ("@",), "ip": (".",), "phone": ("+",)}
 #: Candidates for the trees: runs of digits and separators, and names joined to hosts by "@", "(at)" or "[at]".
 WIDE_NUMBER = r"(?<![0-9A-Za-z])[+(]?[0-9](?:[\x20()./-]{0,3}+[0-9]){6,18}+(?![0-9A-Za-z])"
 WIDE_ADDRESS = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+\x20?(?:@|\(at\)|\[at\])\x20?[A-Za-z0-9-]{1,63}+\.[A-Za-z]{2,12}(?![A-Za-z0-9])"
+#: Words that name a phone number or an address, among the signs before it.
+NAMING_REACH = 24
+NUMBER_NAMES = r"(?i)phone|(?<!\p{L})t[e\u00e9]l(?!l)|(?<!\p{L})(?:call|dial|fax|mobil|cell|handy|sms|whatsapp|appele|ruf|llam)"
+ADDRESS_NAMES = r"(?i)mail|correo|(?<!\p{L})(?:contact|kontakt|write to|reach)"
+#: Where a smaller share of strict spans is named, it says too little to raise counts by.
+LEAST_NAMED = 0.1
 
 SPAN = "array<struct<start: int, end: int, found: string, before: string, after: string>>"
 
 
-def located(gaps: Column, found: Column) -> Column:
-    """Matches with their places in code points; ``gaps`` are the texts around them."""
+def located(gaps: Column, found: Column, reach: int = 1) -> Column:
+    """Matches with their places in code points; ``gaps`` are the texts around them, of which ``reach`` signs before stay."""
     steps = F.arrays_zip(gaps.alias("gap"), F.slice(gaps, 2, 1 << 30).alias("next"), found.alias("found"))
     start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
 
@@ -42,7 +50,7 @@ def located(gaps: Column, found: Column) -> Column:
         begin = state["at"] + F.char_length(step["gap"])
         end = begin + F.char_length(step["found"])
         span = F.struct(begin.alias("start"), end.alias("end"), step["found"].alias("found"),
-                        F.right(step["gap"], F.lit(1)).alias("before"), F.left(step["next"], F.lit(1)).alias("after"))
+                        F.right(step["gap"], F.lit(reach)).alias("before"), F.left(step["next"], F.lit(1)).alias("after"))
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
     return F.aggregate(F.filter(steps, lambda s: s["found"].isNotNull()), start, place, lambda s: s["spans"])
@@ -71,12 +79,12 @@ CHECKS = {
 }
 
 
-def _find(docs: DataFrame, name: str, pattern: str, needs: tuple[str, ...] = ()) -> DataFrame:
+def _find(docs: DataFrame, name: str, pattern: str, needs: tuple[str, ...] = (), reach: int = 1) -> DataFrame:
     """Adds the column ``name`` with the located matches of a pattern in ``text``."""
     possible = reduce(or_, [F.contains("text", F.lit(sign)) for sign in needs]) if needs else F.lit(True)
     found = docs.withColumn("found", F.when(possible, F.regexp_extract_all("text", F.lit(pattern), F.lit(0))))
     parted = found.withColumn("gaps", F.when(F.size("found") > 0, F.split("text", pattern, -1)))
-    spans = F.when(F.size("found") > 0, located(F.col("gaps"), F.col("found"))).otherwise(F.array().cast(SPAN))
+    spans = F.when(F.size("found") > 0, located(F.col("gaps"), F.col("found"), reach)).otherwise(F.array().cast(SPAN))
     return parted.withColumn(name, spans).drop("found", "gaps")
 
 
@@ -88,9 +96,13 @@ def with_strict_spans(docs: DataFrame) -> DataFrame:
     return docs
 
 
+def _overlap(kinds: list[str], c: Column) -> Column:
+    return F.exists(F.concat(*kinds), lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"]))
+
+
 def with_candidates(docs: DataFrame) -> DataFrame:
-    """Adds ``candidates``: the spans of both wide patterns, which may overlap each other."""
-    docs = _find(_find(docs, "numbers", WIDE_NUMBER), "addresses", WIDE_ADDRESS, ("@", "(at)", "[at]"))
+    """Adds ``candidates``: the spans of both wide patterns, which may overlap each other, with the text before them."""
+    docs = _find(_find(docs, "numbers", WIDE_NUMBER, (), NAMING_REACH), "addresses", WIDE_ADDRESS, ("@", "(at)", "[at]"), NAMING_REACH)
     return docs.withColumn("candidates", F.concat("numbers", "addresses")).drop("numbers", "addresses")
 
 
@@ -107,25 +119,37 @@ FEATURES = {
     "plus": lambda s: F.startswith(s["found"], F.lit("+")).cast("int"),
     "at": lambda s: F.contains(s["found"], F.lit("@")).cast("int"),
     "dots": lambda s: F.least(F.size(F.split(s["found"], r"\.")) - 1, F.lit(4)),
-    "before": lambda s: _around(s["before"]),
+    "before": lambda s: _around(F.right(s["before"], F.lit(1))),
     "after": lambda s: _around(s["after"]),
 }
 
 
-def confirmed_counts(docs: DataFrame) -> list[tuple[tuple[int, ...], float, float]]:
-    """Per feature combination: candidates in all documents, and how many a strict rule confirms."""
-    spans = F.transform(F.concat(*PATTERNS), lambda s: F.struct(s["start"], s["end"]))
+def named_counts(docs: DataFrame) -> list[tuple[tuple[int, ...], float, float]]:
+    """Per feature combination: candidates outside strict spans in all documents, and how many of them are personal data.
+
+    The second number is that of named candidates, divided by the share of
+    strict phone numbers or e-mail addresses that are named. It may exceed the first.
+    """
+    def described(c):
+        address = c["found"].rlike("[A-Za-z]")
+        named = F.when(address, c["before"].rlike(ADDRESS_NAMES)).otherwise(c["before"].rlike(NUMBER_NAMES))
+        return F.struct(*[F.coalesce(f(c), F.lit(0)).alias(n) for n, f in FEATURES.items()], address.alias("address"),
+                        _overlap(["email", "phone"], c).alias("strict"), named.cast("int").alias("named"))
+
+    wanted = F.filter("candidates", lambda c: _overlap(["email", "phone"], c) | ~_overlap(["ip", "card"], c))
     rows = (with_candidates(with_strict_spans(docs.select("text"))).where("size(candidates) > 0")
-            .select(spans.alias("strict"), F.explode("candidates").alias("c"))
-            .select(*[F.coalesce(f(F.col("c")), F.lit(0)).alias(n) for n, f in FEATURES.items()],
-                    F.exists("strict", lambda s: (s["start"] <= F.col("c.start")) & (s["end"] >= F.col("c.end")))
-                    .cast("int").alias("sure"))
-            .groupBy(*FEATURES).agg(F.count("*").alias("n"), F.sum("sure").alias("sure")).collect())
-    return [(tuple(r[:len(FEATURES)]), float(r["n"]), float(r["sure"])) for r in rows]
+            .select(F.explode(F.transform(wanted, described)).alias("c")).select("c.*")
+            .groupBy(*FEATURES, "address", "strict").agg(F.count("*").alias("n"), F.sum("named").alias("named")).collect())
+    share = {}
+    for address in (False, True):
+        known = [r for r in rows if r.strict and r.address == address]
+        usual = (sum(r.named for r in known) + 1) / (sum(r.n for r in known) + 1)
+        share[address] = usual if usual >= LEAST_NAMED else 1.0
+    return [(tuple(r[:len(FEATURES)]), float(r.n), r.named / share[r.address]) for r in rows if not r.strict]
 
 
 def boost(counts: list[tuple[tuple[int, ...], float, float]], trees: int = 24, rate: float = 0.5) -> list[tuple]:
-    """Gradient-boosted trees of two levels for the log-odds of being confirmed.
+    """Gradient-boosted trees of two levels for the log-odds of being personal data.
 
     A tree is (feature, cut, left, right); left and right are (feature, cut,
     value, value). A value applies to feature < cut first, then to the rest.
@@ -164,12 +188,16 @@ def boost(counts: list[tuple[tuple[int, ...], float, float]], trees: int = 24, r
 
 
 def threshold(counts: list[tuple[tuple[int, ...], float, float]], trees: list[tuple], precision: float) -> float:
-    """The least score above which at least ``precision`` of the candidates are confirmed ones."""
-    ranked = sorted(((sum(_value(t, x) for t in trees), n, sure) for x, n, sure in counts), reverse=True)
+    """The least score above which at least ``precision`` of the candidates are personal data."""
+    by_score: dict[float, list[float]] = {}
+    for x, n, sure in counts:
+        own = by_score.setdefault(sum(_value(t, x) for t in trees), [0.0, 0.0])
+        own[0], own[1] = own[0] + n, own[1] + sure
+    ranked = sorted(((score, n, min(n, sure)) for score, (n, sure) in by_score.items()), reverse=True)
     lowest, n, sure = float("inf"), 0.0, 0.0
-    for i, (score, more, good) in enumerate(ranked):
+    for score, more, good in ranked:
         n, sure = n + more, sure + good
-        if sure >= precision * n and (i + 1 == len(ranked) or ranked[i + 1][0] < score):
+        if sure >= precision * n:
             lowest = score
     return lowest
 
@@ -202,17 +230,17 @@ def find_personal_data(docs: DataFrame, precision: float = 0.95) -> DataFrame:
     exclusive. Null and empty texts have none; columns of ``docs`` with one
     of these names are replaced.
     """
-    counts = confirmed_counts(docs)
+    counts = named_counts(docs)
     trees = boost(counts)
     least = threshold(counts, trees, precision)
     docs = with_strict_spans(docs)
     if not trees or least == float("inf"):
         return docs.withColumn("likely", F.array().cast(SPAN))
-    strict = F.concat(*PATTERNS)
-    scored = with_candidates(docs).withColumn("candidates", F.filter("candidates", lambda c: ~F.exists(
-        strict, lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"])))).withColumn(
+    scored = with_candidates(docs).withColumn("candidates", F.filter(
+        "candidates", lambda c: ~_overlap([*PATTERNS], c))).withColumn(
         "judged", F.transform("candidates", lambda c: F.struct(*[f(c).alias(n) for n, f in FEATURES.items()])))
     likely = F.filter("candidates", lambda c, i: _score(trees, F.get("judged", i)) >= least)
+    likely = F.transform(likely, lambda c: c.withField("before", F.right(c["before"], F.lit(1))))
     return scored.withColumn("likely", F.when(F.size("candidates") > 0, likely).otherwise(
         F.array().cast(SPAN))).drop("candidates", "judged")
 
