@@ -230,6 +230,17 @@ def test_forest_tells_secrets_from_long_words(spark):
     assert [len(got[i].secrets) for i in (1, 2, 3, 4)] == [1, 0, 0, 0] and got[2].n_candidates == 1
 
 
+def test_copied_findings_leave_room_for_others_and_words_come_from_all_documents(spark, monkeypatch):
+    # Invented credentials.
+    findings = [("0123456789abcdef" * 2, f"{i}", "", 1) for i in range(300)] + [(f"{i:032x}", "", "", 1) for i in range(20)]
+    seen = []
+    monkeypatch.setattr(secrets, "train", lambda rows, language=None: seen.extend([rows, language]))
+    docs = spark.createDataFrame([(1, "the river 0a1b2c3dxyzw4e5f6789"), (2, "a river xyzw"), (3, None)], "doc_id int, text string")
+    secrets.train_on(spark.createDataFrame(findings, "found string, before string, after string, secret int"), 21, docs)
+    assert len({r[0] for r in seen[0]}) == len(seen[0]) == 21
+    assert seen[1].words == {b"river"} and seen[1].pairs[b"ri"] > seen[1].pairs[b"th"] and b"0a" not in seen[1].pairs
+
+
 def test_gradients_match_small_changes():
     network, random_ = toxicity.Network(1), np.random.default_rng(0)
     x = random_.normal(size=(5, 3, toxicity.INPUTS)).astype(np.float32)

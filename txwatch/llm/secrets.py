@@ -3,7 +3,8 @@
 A wide pattern finds candidates, most of which are harmless. The forest looks
 at a candidate's length, how usual its character transitions are, how much of
 it common words cover, whether it is part of a path, and what stands before
-and after it. It learns from labelled findings.
+and after it. It learns from labelled findings; which letters and words are
+usual is counted over all documents.
 """
 
 from __future__ import annotations
@@ -13,9 +14,11 @@ from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
-from txwatch.llm.texts import map_texts
+from txwatch.llm.texts import map_texts, slices
 
 CANDIDATE = re.compile(rb"[A-Za-z0-9+/_=.\-]{16,}")
 _WORD = re.compile(rb"[a-z]{3,}")
@@ -24,6 +27,11 @@ _NEAR = re.compile(rb"[A-Za-z_]+")
 NAMING = {b"token", b"key", b"secret", b"password", b"passwd", b"pwd", b"auth", b"bearer", b"credential", b"api", b"apikey"}
 #: Labelled findings that training uses at most, per class.
 MAX_FINDINGS = 2000
+#: Common words stand in at least this share of documents, and in two.
+COMMON_SHARE = 0.001
+_DIGIT = re.compile(rb"[0-9]")
+#: Words that a task counts before it hands its counts on.
+_MOST_COUNTED = 200_000
 
 FINDING = "array<struct<start: int, end: int, found: string, before: string, after: string>>"
 
@@ -40,7 +48,7 @@ def _kind(byte: int) -> int:
 
 @dataclass
 class Language:
-    """Letter pairs and words of ordinary text, from the harmless findings."""
+    """Letter pairs (logarithms of their shares) and common words of ordinary text."""
 
     pairs: dict[bytes, float]
     words: set[bytes]
@@ -108,25 +116,68 @@ class SecretModel:
         return self.forest.chances(np.array([self.language.features(*f) for f in found])) if found else np.empty(0)
 
 
-def train(findings: list[tuple[str, str, str, int]], seed: int = 0) -> SecretModel:
-    """A model from labelled findings (found, before, after, secret)."""
-    rows = [(*(x.encode() for x in f[:3]), int(f[3])) for f in findings]
+def language_of(docs: DataFrame) -> Language:
+    """Letter pairs and common words of all texts; long tokens with digits, which may be secrets, are left out."""
+    def count(batches):
+        pairs, words = np.zeros(1 << 16, np.int64), Counter()
+
+        def counted(keys, n):
+            return pa.RecordBatch.from_arrays([pa.array(keys, pa.binary()), pa.array(n, pa.int64())], ["key", "n"])
+
+        for batch in batches:
+            sizes = pc.fill_null(pc.binary_length(batch.column(0)), 0).to_numpy(zero_copy_only=False)
+            for part in slices(batch, sizes):
+                for text in part.column(0).cast(pa.binary()).to_pylist():
+                    low = CANDIDATE.sub(lambda m: b" " if _DIGIT.search(m.group()) else m.group(), text or b"").lower()
+                    words.update(set(_WORD.findall(low)))
+                    signs = np.frombuffer(low, np.uint8)
+                    for i in range(0, len(signs) - 1, 1 << 20):
+                        own = signs[i:i + (1 << 20) + 1].astype(np.int64)
+                        pairs += np.bincount(own[:-1] * 256 + own[1:], minlength=1 << 16)
+                if len(words) > _MOST_COUNTED:
+                    yield counted(list(words), list(words.values()))
+                    words.clear()
+        yield counted(list(words), list(words.values()))
+        seen = np.flatnonzero(pairs)
+        yield counted([int(p).to_bytes(2, "big") for p in seen], pairs[seen])
+
+    least = max(2, COMMON_SHARE * docs.count())
+    rows = docs.select("text").mapInArrow(count, "key binary, n bigint").groupBy("key").agg(F.sum("n").alias("n")).where(
+        (F.octet_length("key") == 2) | (F.col("n") >= least)).collect()
+    pairs = {bytes(r.key): r.n for r in rows if len(r.key) == 2}
+    total = sum(pairs.values()) + 1
+    return Language({k: float(np.log(n / total)) for k, n in pairs.items()}, {bytes(r.key) for r in rows if len(r.key) > 2})
+
+
+def _language_of_findings(rows: list[tuple[bytes, bytes, bytes, int]]) -> Language:
     plain = [part for found, before, after, secret in rows for part in (before, after, b"" if secret else found)]
     pairs = Counter(p.lower()[i:i + 2] for p in plain for i in range(len(p) - 1))
     total = sum(pairs.values()) + 1
     words = Counter(w for p in plain for w in _WORD.findall(p.lower()))
-    language = Language({k: float(np.log(n / total)) for k, n in pairs.items()}, {w for w, n in words.items() if n > 1})
+    return Language({k: float(np.log(n / total)) for k, n in pairs.items()}, {w for w, n in words.items() if n > 1})
+
+
+def train(findings: list[tuple[str, str, str, int]], seed: int = 0, language: Language | None = None) -> SecretModel:
+    """A model from labelled findings (found, before, after, secret); without ``language``, they also give that."""
+    rows = [(*(x.encode() for x in f[:3]), int(f[3])) for f in findings]
+    language = language or _language_of_findings(rows)
     x = np.array([language.features(*r[:3]) for r in rows]).reshape(len(rows), -1)
     return SecretModel(language, Forest(x, np.array([r[3] for r in rows]), seed=seed, trees=25 if rows else 0))
 
 
-def train_on(findings: DataFrame, most: int = MAX_FINDINGS) -> SecretModel:
-    """A model from a table (found, before, after, secret); at most ``most`` findings per class, those that hash lowest."""
+def train_on(findings: DataFrame, most: int = MAX_FINDINGS, docs: DataFrame | None = None) -> SecretModel:
+    """A model from a table (found, before, after, secret), and the language of all ``docs``.
+
+    Copies of a finding count once, whatever is around them. At most ``most``
+    different findings per class are used, those that hash lowest.
+    """
     known = findings.where("found is not null and secret in (0, 1)").select(
         "found", F.coalesce("before", F.lit("")).alias("before"), F.coalesce("after", F.lit("")).alias("after"), "secret")
-    parts = [known.where(F.col("secret") == c).orderBy(F.xxhash64("found", "before"), "found", "before", "after").limit(most)
-             for c in (0, 1)]
-    return train([tuple(r) for r in parts[0].union(parts[1]).collect()])
+    around = F.struct(F.xxhash64("found", "before", "after").alias("hash"), "before", "after")
+    different = known.groupBy("found", "secret").agg(F.min(around).alias("around")).select(
+        "found", "around.before", "around.after", "secret")
+    parts = [different.where(F.col("secret") == c).orderBy(F.xxhash64("found"), "found").limit(most) for c in (0, 1)]
+    return train([tuple(r) for r in parts[0].union(parts[1]).collect()], language=language_of(docs) if docs is not None else None)
 
 
 def all_candidates(docs: DataFrame) -> DataFrame:
