@@ -54,6 +54,14 @@ def test_near_duplicates_match_all_pairs(docs, empty):
     assert simhash.near_duplicate_groups(empty).count() == 0
 
 
+def test_different_texts_of_one_id_both_stay(spark):
+    rnd = random.Random(8)
+    one, two = (" ".join(f"w{rnd.randrange(10**6)}" for _ in range(300)) for _ in range(2))
+    rows = [(1, one), (1, two), (2, two), (2, two), (None, one), (None, "alone here"), (None, "alone here")]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(1, one), (1, two), (0, "alone here")])
+
+
 def test_crowded_buckets_give_the_same_groups(spark):
     rnd = random.Random(2)
     centres = [rnd.getrandbits(63) for _ in range(4)]

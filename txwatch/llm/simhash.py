@@ -191,15 +191,15 @@ def near_duplicate_groups(docs: DataFrame, width: int = 3, max_bits: int = 2) ->
 
 
 def keep_one_per_group(docs: DataFrame, width: int = 3, max_bits: int = 2) -> DataFrame:
-    """Rows of ``docs`` without near-duplicates: one row of each group stays, that with the smallest doc_id.
+    """Rows of ``docs`` without near-duplicates: exactly one row of each group stays.
 
-    Rows that share the smallest doc_id count as one. A row without doc_id
-    takes part under a number made from its text, and stays only where its
-    group has no row with a doc_id.
+    It is the one with the smallest doc_id, and among different texts of that
+    doc_id the one that hashes lowest. A row without doc_id stays only where
+    its group has no row with a doc_id.
     """
-    unnamed = F.expr("(xxhash64(text) & 4611686018427387903) + 4611686018427387904")
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
-                       F.coalesce("doc_id", unnamed).alias("key"))
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id"),
+                   F.xxhash64("text").alias("text"))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), key.alias("key"))
     groups = near_duplicate_groups(rows.select(F.col("key").alias("doc_id"), "doc.text"), width, max_bits)
     kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("key")).distinct()
     return rows.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("doc.*")
