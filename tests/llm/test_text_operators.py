@@ -186,6 +186,23 @@ def test_edited_texts_and_fingerprints(docs, per_range):
     assert fingerprints.likeness(a, b) == 1 and got[60].fingerprint == got[61].fingerprint == got[3].fingerprint
 
 
+def test_frequent_words_of_long_texts_do_not_overflow():
+    numbers = fingerprints.WordNumbers()
+    a, b = (fingerprints.fingerprint(b"the " * n, numbers) for n in (100_000, 60_000))
+    assert fingerprints.likeness(a, b) == pytest.approx(1 - 0.4 ** 2 / (1 + 0.6 ** 2))
+
+
+def test_paragraphs_are_inserted_and_deleted_in_fingerprints(spark):
+    numbers = fingerprints.WordNumbers()
+    mark = lambda text: fingerprints.as_text(fingerprints.fingerprint(text.encode(), numbers))
+    rows = [(mark("one two\nthree"), "four\nfive", "three", mark("five\none two\nfour")), (mark("one"), None, None, mark("one")),
+            (mark("one"), None, "one", mark("")), (mark("one two"), "three", None, mark("one\ntwo three"))]
+    table = spark.createDataFrame(rows, "mark string, inserted string, deleted string, expected string")
+    edited = table.select(fingerprints.edited(F.col("mark"), F.col("inserted"), F.col("deleted")).alias("edited"), "expected")
+    got = edited.select(fingerprints.same_paragraphs(F.col("edited"), F.col("expected")).alias("same"), (F.col("edited") == F.col("expected")).alias("equal"))
+    assert sorted((r.same, r.equal) for r in got.collect()) == [(False, False), (True, True), (True, True), (True, True)]
+
+
 def test_curve_visits_every_cell_by_single_steps(spark, docs):
     cells = spark.range(1 << 9).select(F.array(*[F.shiftright("id", 3 * i).bitwiseAND(7).cast("int") for i in range(3)]).alias("x"))
     path = [r.x for r in cells.select("x", sharding.curve_index(F.col("x"), 3, 3).alias("at")).orderBy("at").collect()]

@@ -3,7 +3,7 @@
 A fingerprint has two parts, both sums over paragraphs. The first adds wide
 vectors of whole paragraphs modulo 2**64: texts with the same paragraphs in
 any order have the same sum. The second adds vectors of +1 and -1 for each
-paragraph's words modulo 2**16; the length of the difference of two such sums
+paragraph's words modulo 2**32; the length of the difference of two such sums
 estimates how much text is in one document only. Adding or subtracting a
 paragraph's vectors inserts or deletes it.
 """
@@ -13,8 +13,9 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from txwatch.llm.texts import WordNumbers, slices
 
@@ -35,7 +36,7 @@ def paragraphs(text: bytes) -> list[bytes]:
 
 
 def fingerprint(text: bytes, numbers: WordNumbers) -> tuple[np.ndarray, np.ndarray]:
-    """(whole paragraphs modulo 2**64, words modulo 2**16) of a text; zeros without words."""
+    """(whole paragraphs modulo 2**64, words modulo 2**32) of a text; zeros without words."""
     parts = [hashlib.blake2b(p, digest_size=8 * WIDE).digest() for p in paragraphs(text)]
     whole = np.frombuffer(b"".join(parts), "<u8").reshape(-1, WIDE).sum(axis=0, dtype=np.uint64)
     words = numbers.of(text.split())
@@ -43,7 +44,7 @@ def fingerprint(text: bytes, numbers: WordNumbers) -> tuple[np.ndarray, np.ndarr
     for i in range(0, len(words), 65536):
         hashed = _mixed(words[i:i + 65536, None] + _STEPS)
         signs += 2 * np.unpackbits(hashed.view(np.uint8), axis=1).sum(axis=0, dtype=np.int64) - len(hashed)
-    return whole, signs.astype(np.int16)
+    return whole, signs.astype(np.int32)
 
 
 def likeness(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
@@ -57,7 +58,35 @@ def likeness(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray])
 
 
 def as_text(mark: tuple[np.ndarray, np.ndarray]) -> str:
-    return mark[0].astype("<u8").tobytes().hex() + mark[1].astype("<i2").tobytes().hex()
+    return mark[0].astype("<u8").tobytes().hex() + mark[1].astype("<i4").tobytes().hex()
+
+
+def from_text(mark: str) -> tuple[np.ndarray, np.ndarray]:
+    raw = bytes.fromhex(mark)
+    return np.frombuffer(raw[:8 * WIDE], "<u8"), np.frombuffer(raw[8 * WIDE:], "<i4")
+
+
+def edited(mark: Column, inserted: Column, deleted: Column) -> Column:
+    """The fingerprint of a document after whole paragraphs are inserted and deleted, without its text.
+
+    ``inserted`` and ``deleted`` are texts of one or more paragraphs; null means none.
+    """
+    def change(marks: pd.Series, more: pd.Series, less: pd.Series) -> pd.Series:
+        numbers, out = WordNumbers(), []
+        for old, new, gone in zip(marks, more, less):
+            if old is None:
+                out.append(None)
+                continue
+            parts = [from_text(old), *(fingerprint((t or "").encode(), numbers) for t in (new, gone))]
+            out.append(as_text(tuple(a + b - c for a, b, c in zip(*parts))))
+        return pd.Series(out, dtype=object)
+
+    return F.pandas_udf(change, "string")(mark, inserted, deleted)
+
+
+def same_paragraphs(one: Column, other: Column) -> Column:
+    """Whether two fingerprints are of texts with the same paragraphs, in any order."""
+    return F.left(one, F.lit(16 * WIDE)) == F.left(other, F.lit(16 * WIDE))
 
 
 FIELDS = ("doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, "
