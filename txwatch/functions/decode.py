@@ -14,8 +14,10 @@ first reason that applies, in this order:
 ``bad_value``      a number field that holds no number, a fractional timestamp
                    string, or a transactionId that is neither text nor a number
 
-The payload is parsed once into a VARIANT; everything stays inside Spark's
-JVM expressions, so decoding runs in whole-stage code generation at scan speed.
+An ordinary payload is parsed once, into a VARIANT. Only a payload with a '}'
+before its last one, or a numeric userId, is parsed again. Everything stays
+inside Spark's JVM expressions, so decoding runs in whole-stage code
+generation at scan speed.
 """
 
 from __future__ import annotations
@@ -66,7 +68,6 @@ def _parse_stage(records: DataFrame, value_col: str) -> DataFrame:
             & F.expr(f"try_parse_json(concat('{{\"k\":', CAST({value_col} AS STRING), '}}'))").isNotNull()))
          ).alias("_brace"),
         text.rlike(r"^[ \t\r\n]*null[ \t\r\n]*$").alias("_json_null"),
-        F.from_json(text, "userId string").getField("userId").alias("_user_text"),
     )
     allowed = F.array(*[F.lit(k) for k in WIRE_FIELDS])
     keys = F.map_keys(F.expr("try_variant_get(_v, '$', 'map<string,variant>')"))
@@ -80,7 +81,7 @@ def _parse_stage(records: DataFrame, value_col: str) -> DataFrame:
         "*", *[F.expr(f"schema_of_variant(_f.`{name}`)").alias(f"_k_{name}") for name in WIRE_FIELDS])
 
 
-def _value_stage(df: DataFrame) -> DataFrame:
+def _value_stage(df: DataFrame, value_col: str) -> DataFrame:
     """Typed candidate values and per-field validity, from the split-out fields."""
     cols = []
     for name in ("amount", "lat", "lon"):
@@ -101,7 +102,8 @@ def _value_stage(df: DataFrame) -> DataFrame:
     user_kind, tid_kind = F.col("_k_userId"), F.col("_k_transactionId")
     # A numeric id keeps the digits it was sent with: other spellings are other accounts.
     cols.append(F.when(user_kind == "STRING", F.expr("try_variant_get(_f.userId, '$', 'string')"))
-                .when(_is_number(user_kind), F.col("_user_text")).alias("_d_userId"))
+                .when(_is_number(user_kind), F.from_json(F.col(value_col).cast("string"), "userId string")["userId"])
+                .alias("_d_userId"))
     cols.append(F.when((tid_kind == "STRING") | _is_number(tid_kind),
                        F.expr("try_variant_get(_f.transactionId, '$', 'string')")).alias("_d_transactionId"))
     cols.append((_absent(tid_kind) | (tid_kind == "STRING") | _is_number(tid_kind)).alias("_tid_ok"))
@@ -116,7 +118,7 @@ def decode_records(records: DataFrame, value_col: str = "value") -> DataFrame:
     fields ``transaction_id, user_id, amount, ts_ms, lat, lon`` (for accepted
     records; null otherwise).
     """
-    staged = _value_stage(_parse_stage(records, value_col))
+    staged = _value_stage(_parse_stage(records, value_col), value_col)
     values_ok = (F.col("_tid_ok") & F.col("_d_amount").isNotNull() & F.col("_d_lat").isNotNull()
                  & F.col("_d_lon").isNotNull() & F.col("_d_timestamp").isNotNull())
     reason = (F.when(F.col("_empty"), F.lit("empty"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from txwatch.config import EARTH_RADIUS_KM
+from txwatch.functions.timecols import elapsed_ms
 
 
 def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column,
@@ -25,7 +26,7 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column,
 
 def elapsed_hours(ts_ms: Column, prev_ts_ms: Column) -> Column:
     """Signed elapsed time in fractional hours."""
-    return (ts_ms - prev_ts_ms).cast("double") / F.lit(3_600_000.0)
+    return elapsed_ms(ts_ms, prev_ts_ms) / F.lit(3_600_000.0)
 
 
 def speed_kmh(km: Column, hours: Column) -> Column:

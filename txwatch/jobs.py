@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from txwatch.config import (ALERT_COLUMNS, CEP_SEQUENCE_FRAUD, HIGH_FREQUENCY, IMPOSSIBLE_TRAVEL, SPEED_LIMIT_KMH,
                             TOPIC_DDL)
-from txwatch.operators.frequency import frequency_alerts_from_counts
+from txwatch.operators.frequency import high_frequency_alerts as _high_frequency_alerts
 from txwatch.operators.sequence import sequence_alerts_from_matches, sequence_matches as _sequence_matches
 from txwatch.operators.sequence import sequence_near_misses as _sequence_near_misses
 from txwatch.operators.travel import travel_alerts_from_legs, travel_legs as _travel_legs
@@ -127,7 +127,7 @@ def tumbling_window_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def high_frequency_alerts(spark: SparkSession, base: str) -> DataFrame:
     """Alerts for every sliding window in which an account has more than five transactions."""
-    return frequency_alerts_from_counts(_window_counts(_history(spark, base)))
+    return _high_frequency_alerts(_history(spark, base))
 
 
 def travel_legs(spark: SparkSession, base: str) -> DataFrame:

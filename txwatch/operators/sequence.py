@@ -49,7 +49,7 @@ def runs_from_candidates(cands: DataFrame, small_limit: float = SMALL_LIMIT,
         F.col("seq").alias("seq3"), r1["seq"].alias("seq1"), r2["seq"].alias("seq2"),
         "user_id", "transaction_id",
         r1["amount"].alias("amount1"), r2["amount"].alias("amount2"), F.col("amount").alias("amount3"),
-        (F.col("ts_ms") - r1["ts_ms"]).alias("span_ms"))
+        F.try_subtract("ts_ms", r1["ts_ms"]).alias("span_ms"))
 
 
 def sequence_matches(tx: DataFrame, small_limit: float = SMALL_LIMIT, large_limit: float = LARGE_LIMIT,
@@ -60,9 +60,9 @@ def sequence_matches(tx: DataFrame, small_limit: float = SMALL_LIMIT, large_limi
 
 def sequence_near_misses(tx: DataFrame, small_limit: float = SMALL_LIMIT, large_limit: float = LARGE_LIMIT,
                          bound_ms: int = SEQUENCE_BOUND_MS, rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
-    """Runs that would match but take ``bound_ms`` or longer."""
+    """Runs that would match but take ``bound_ms`` or longer; a span beyond 64 bits is null."""
     runs = runs_from_candidates(sequence_candidates(tx, rows_per_split), small_limit, large_limit)
-    return runs.where(F.col("span_ms") >= F.lit(bound_ms))
+    return runs.where(F.coalesce(F.col("span_ms") >= F.lit(bound_ms), F.lit(True)))
 
 
 def sequence_alerts_from_matches(matches: DataFrame, bound_ms: int = SEQUENCE_BOUND_MS) -> DataFrame:

@@ -17,14 +17,22 @@ WINDOW_COUNT_COLUMNS = ("user_id", "window_start", "window_end", "n", "first_seq
 
 
 def window_starts(ts_ms: Column, size_ms: int, slide_ms: int) -> Column:
-    """Array of the starts (epoch ms) of all windows holding ``ts_ms``: start <= ts < start + size."""
-    latest = ts_ms - F.pmod(ts_ms, F.lit(slide_ms))
-    per_row = -(-size_ms // slide_ms)
-    starts = [latest - F.lit(i * slide_ms) for i in range(per_row)]
-    arr = F.array(*starts)
-    if size_ms % slide_ms:
-        arr = F.filter(arr, lambda s: s + F.lit(size_ms) > ts_ms)
-    return arr
+    """Array of the starts (epoch ms) of all windows holding ``ts_ms``: start <= ts < start + size.
+
+    A window that starts before the least 64-bit number has the start null.
+    """
+    into = F.pmod(ts_ms, F.lit(slide_ms))
+    whole, rest = divmod(size_ms, slide_ms)
+    starts = F.array(*[F.try_subtract(ts_ms, into + F.lit(i * slide_ms)) for i in range(whole)])
+    if rest:
+        last = F.array(F.try_subtract(ts_ms, into + F.lit(whole * slide_ms)))
+        starts = F.when(into < rest, F.concat(starts, last)).otherwise(starts)
+    return starts
+
+
+def still_open(start_ms: Column, watermark_ms: Column, size_ms: int) -> Column:
+    """Whether a window's last millisecond is ahead of the watermark (null: no watermark yet)."""
+    return F.coalesce(start_ms > F.try_subtract(watermark_ms, F.lit(size_ms - 1)), F.lit(True))
 
 
 def assign_windows(df: DataFrame, size_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS,
@@ -42,20 +50,23 @@ def aggregate_windows(pairs: DataFrame, size_ms: int, start_col: str = "window_s
     """
     first = F.min(F.struct(F.col("seq"), F.col("transaction_id")))
     agg = pairs.groupBy("user_id", start_col).agg(F.count(F.lit(1)).alias("n"), first.alias("_first"))
-    return agg.select(
-        "user_id",
-        instant(F.col(start_col)).alias("window_start"),
-        instant(F.col(start_col) + F.lit(size_ms)).alias("window_end"),
-        "n",
-        F.col("_first.seq").alias("first_seq"),
-        F.col("_first.transaction_id").alias("first_transaction_id"),
-    )
+    return with_window_times(agg.select("user_id", F.col(start_col).alias("window_start_ms"), "n",
+                                        F.col("_first.seq").alias("first_seq"),
+                                        F.col("_first.transaction_id").alias("first_transaction_id")), size_ms)
+
+
+def with_window_times(counts: DataFrame, size_ms: int) -> DataFrame:
+    """Add the start and end of each window as timestamps; they are null outside the range of timestamps."""
+    start = F.col("window_start_ms")
+    return counts.select("user_id", instant(start).alias("window_start"),
+                         instant(F.try_add(start, F.lit(size_ms))).alias("window_end"),
+                         "n", "first_seq", "first_transaction_id", "window_start_ms")
 
 
 def window_counts(tx: DataFrame, size_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS) -> DataFrame:
     """Per account and sliding window: n rows, and the first-arrived row's seq and transaction id."""
     pairs = assign_windows(tx.select("user_id", "seq", "transaction_id", "ts_ms"), size_ms, slide_ms)
-    return aggregate_windows(pairs, size_ms)
+    return aggregate_windows(pairs, size_ms).select(*WINDOW_COUNT_COLUMNS)
 
 
 def tumbling_window_counts(tx: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:

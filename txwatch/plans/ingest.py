@@ -129,7 +129,7 @@ def user_disorder_counts(tx: DataFrame, rows_per_split: int | None = None) -> Da
     kwargs = {"rows_per_split": rows_per_split} if rows_per_split else {}
     scanned = max_before(tx.select("user_id", "seq", "ts_ms"), ["user_id"], ["seq"], "ts_ms",
                          "_prior", **kwargs)
-    behind = F.col("_prior") - F.col("ts_ms")
+    behind = F.coalesce(F.try_subtract("_prior", "ts_ms"), F.lit(2 ** 63 - 1))
     late = F.col("ts_ms") < F.col("_prior")
     return scanned.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -141,4 +141,4 @@ def with_stream_lateness(tx: DataFrame, delay_ms: int, rows_per_split: int | Non
     """Add ``watermark_ms``: greatest ts_ms among rows with smaller seq, minus ``delay_ms``."""
     kwargs = {"rows_per_split": rows_per_split} if rows_per_split else {}
     scanned = max_before(tx, [], ["seq"], "ts_ms", "_prior_max", **kwargs)
-    return scanned.withColumn("watermark_ms", F.col("_prior_max") - F.lit(delay_ms)).drop("_prior_max")
+    return scanned.withColumn("watermark_ms", F.try_subtract("_prior_max", F.lit(delay_ms))).drop("_prior_max")

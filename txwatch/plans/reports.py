@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from txwatch.config import (CEP_SEQUENCE_FRAUD, CEP_SEQUENCE_TEMPLATE, HIGH_FREQUENCY, HIGH_FREQUENCY_TEMPLATE,
                             IMPOSSIBLE_TRAVEL, IMPOSSIBLE_TRAVEL_TEMPLATE, ROWS_PER_SPLIT, SPEED_LIMIT_KMH)
 from txwatch.functions.geo import elapsed_hours, haversine_km, speed_kmh
+from txwatch.functions.timecols import elapsed_ms, instant
 from txwatch.operators.ordered import max_before, previous_rows
 from txwatch.operators.sequence import is_large, is_small, sequence_candidates
 from txwatch.operators.travel import travel_legs
@@ -125,7 +126,7 @@ def alerts_with_transactions(pending: DataFrame, history: DataFrame) -> DataFram
           .dropDuplicates(["_tid", "seq"]))
     joined = alerts.join(tx, alerts["transaction_id"] == tx["_tid"], "left")
     return joined.select("alert_id", "alert_type", "user_id", "transaction_id", "seq", "ts_ms",
-                         F.timestamp_millis("ts_ms").alias("event_time"), "amount", "lat", "lon")
+                         instant(F.col("ts_ms")).alias("event_time"), "amount", "lat", "lon")
 
 # ---------------------------------------------------------------- history
 
@@ -212,7 +213,7 @@ def sequence_threshold_sweep(tx: DataFrame, small_limits: Sequence[float] = (20,
     """Matches for every combination of limits and time bound, from one ordered scan."""
     cands = sequence_candidates(tx, rows_per_split).where(F.col("prev2").isNotNull())
     r1, r2 = F.col("prev2"), F.col("prev1")
-    span = F.col("ts_ms") - r1["ts_ms"]
+    span = F.try_subtract("ts_ms", r1["ts_ms"])
     combos = [(s, l, b) for s in small_limits for l in large_limits for b in bounds_ms]
     counts = []
     for i, (s, l, b) in enumerate(combos):
@@ -259,7 +260,7 @@ def lateness_quantiles(tx: DataFrame, qs: Sequence[float] = (0.5, 0.9, 0.99, 0.9
     """
     scanned = max_before(tx.select("seq", "ts_ms"), [], ["seq"], "ts_ms", "_prior", rows_per_split=rows_per_split)
     values = scanned.where(F.col("_prior").isNotNull()).select(
-        (F.col("_prior") - F.col("ts_ms")).cast("double").alias("lateness_ms"))
+        elapsed_ms(F.col("_prior"), F.col("ts_ms")).alias("lateness_ms"))
     got = values.agg(
         F.percentile_approx("lateness_ms", F.array(*[F.lit(q) for q in qs]), accuracy).alias("_v"),
         F.avg((F.col("lateness_ms") > F.lit(late_ms)).cast("double")).alias("late_share"))

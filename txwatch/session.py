@@ -75,13 +75,15 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def input_version(spark: SparkSession, path: str) -> str:
-    """A text that changes when files under ``path`` are added, replaced or removed."""
+    """A text that changes when files under ``path`` are added, replaced or removed, not when they are read."""
     jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(path)
-    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    listed = sorted(status.toString() for status in fs.listStatus(folder))
-    size = fs.getContentSummary(folder)
-    return hashlib.sha256(f"{listed} {size.getFileCount()} {size.getLength()}".encode()).hexdigest()
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files, seen = fs.listFiles(root, True), []
+    while files.hasNext():
+        status = files.next()
+        seen.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return hashlib.sha256(repr(sorted(seen)).encode()).hexdigest()
 
 
 _SHIPPED: set[str] = set()
