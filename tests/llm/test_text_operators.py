@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -134,6 +135,32 @@ def test_looser_forms_are_learnt_from_the_words_before_them(spark):
     assert [r.text for r in clean[4::5]] == texts[4::5]
 
 
+def test_texts_full_of_addresses_take_time_in_step_with_their_length(spark):
+    rnd = random.Random(2)
+    # Invented addresses of a made-up server log.
+    texts = [" ".join(".".join(str(rnd.randrange(1, 250)) for _ in range(4)) for _ in range(n)) for n in (4_000, 40_000)]
+    taken = []
+    for text in [texts[0], *texts]:
+        begin = time.monotonic()
+        clean = pii.redacted(spark.createDataFrame([(text, 1, 2)], "text string, found int, gaps int")).first()
+        taken.append(time.monotonic() - begin)
+        assert clean.text == " ".join(["[ip]"] * len(text.split())) and (clean.found, clean.gaps) == (1, 2)
+    assert taken[2] < 25 * taken[1]
+
+
+def test_overlapping_spans_are_replaced_as_one(spark):
+    rnd = random.Random(3)
+    for _ in range(3):
+        text = "".join(rnd.choices("abcd\u00e9f ", k=300))
+        spans = sorted((a, a + rnd.randint(1, 9)) for a in (rnd.randrange(290) for _ in range(40)))
+        want, at = "", 0
+        for a, b in spans:
+            want, at = want + text[at:max(a, at)] + "#" * max(0, b - max(a, at)), max(at, b)
+        row = spark.createDataFrame([(text, spans)], "text string, spans array<struct<start: int, end: int>>")
+        got = row.select(pii.replaced(F.col("text"), F.col("spans"), lambda s, covered, fresh: F.repeat(F.lit("#"), fresh)))
+        assert got.first()[0] == want + text[at:]
+
+
 def test_trees_learn_which_candidates_count():
     rnd = random.Random(1)
     counts = []
@@ -296,3 +323,19 @@ def test_toxicity_on_held_out_labels(spark):
     toxic, clean = ([r.score for r in rows if r.toxic == label] for label in (1, 0))
     assert np.mean([[t > c for c in clean] for t in toxic]) > 0.8
     assert toxicity.with_toxicity(docs.limit(0), toxicity.train([])).count() == 0
+
+
+def test_words_of_signs_only_do_not_stop_the_training():
+    # Invented texts: a lone "-" stands in the clean ones only.
+    rows = [(f"good morning - friend {i}", 0) for i in range(4)] + [(f"you awful creature {i}", 1) for i in range(4)]
+    model = toxicity.train(rows)
+    assert all(0 <= s <= 1 for s in model.scores([b"- -", b"", None, b"awful"], toxicity.WordRows(model.weights)))
+
+
+def test_secret_scan_of_empty_tables(spark):
+    docs = spark.createDataFrame([], "doc_id int, text string")
+    findings = spark.createDataFrame([], "found string, before string, after string, secret int")
+    model = secrets.train_on(findings, docs=docs)
+    assert secrets.scan(docs, model).count() == 0
+    text = spark.createDataFrame([(1, "token = " + "a1B2c3D4" * 5)], "doc_id int, text string")
+    assert secrets.scan(text, model).first().secrets == []

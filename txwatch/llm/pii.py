@@ -12,6 +12,7 @@ Everything else runs as SQL expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
 from functools import reduce
 from operator import or_
 
@@ -38,13 +39,31 @@ ADDRESS_NAMES = r"(?i)mail|correo|(?<!\p{L})(?:contact|kontakt|write to|reach)"
 #: Where a smaller share of strict spans is named, it says too little to raise counts by.
 LEAST_NAMED = 0.1
 
+#: Stands in for each sign of a strict span while the wide patterns search; it belongs to no pattern.
+BLANK = "\x7f"
+
 SPAN = "array<struct<start: int, end: int, found: string, before: string, after: string>>"
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def blocks(items: Column) -> Column:
+    """An array in parts of about the square root of its length.
+
+    A fold that copies its growing result at every step takes time with the
+    square of the steps; part by part, long arrays stay cheap.
+    """
+    size = F.greatest(F.ceil(F.sqrt(F.size(items))).cast("int"), F.lit(1))
+    return F.transform(F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), size), lambda i: F.slice(items, i, size))
+
+
 def located(gaps: Column, found: Column, reach: int = 1) -> Column:
     """Matches with their places in code points; ``gaps`` are the texts around them, of which ``reach`` signs before stay."""
-    steps = F.arrays_zip(gaps.alias("gap"), F.slice(gaps, 2, 1 << 30).alias("next"), found.alias("found"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
+    steps = F.filter(F.arrays_zip(gaps.alias("gap"), F.slice(gaps, 2, 1 << 30).alias("next"), found.alias("found")),
+                     lambda s: s["found"].isNotNull())
 
     def place(state, step):
         begin = state["at"] + F.char_length(step["gap"])
@@ -53,7 +72,41 @@ def located(gaps: Column, found: Column, reach: int = 1) -> Column:
                         F.right(step["gap"], F.lit(reach)).alias("before"), F.left(step["next"], F.lit(1)).alias("after"))
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
-    return F.aggregate(F.filter(steps, lambda s: s["found"].isNotNull()), start, place, lambda s: s["spans"])
+    def move(state, part):
+        spans = F.transform(part["spans"], lambda s: F.struct(
+            (s["start"] + state["at"]).alias("start"), (s["end"] + state["at"]).alias("end"), s["found"], s["before"], s["after"]))
+        return F.struct((state["at"] + part["at"]).alias("at"), F.concat(state["parts"], F.array(spans)).alias("parts"))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
+    parts = bound(steps, lambda s: F.transform(blocks(s), lambda block: F.aggregate(block, start, place)))
+    whole = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("parts"))
+    return F.aggregate(parts, whole, move, lambda s: F.flatten(s["parts"]))
+
+
+def replaced(text: Column, spans: Column, by: Callable[[Column, Column, Column], Column]) -> Column:
+    """``text`` with its ``spans``, ascending by start, replaced.
+
+    ``by`` gets a span, whether an earlier one covers its start, and how many
+    code points it covers that no earlier one does.
+    """
+    def block(state, own):
+        reach = F.greatest(state["at"], F.array_max(F.transform(own, lambda s: s["end"])))
+
+        def fill(piece):
+            def step(inner, span):
+                start, end = span["start"] - state["at"], span["end"] - state["at"]
+                gap = F.substring(piece, inner["at"] + 1, F.greatest(start - inner["at"], F.lit(0)))
+                fresh = F.greatest(end - F.greatest(start, inner["at"]), F.lit(0))
+                return F.struct(F.greatest(inner["at"], end).alias("at"),
+                                F.concat(inner["out"], F.array(gap, by(span, start < inner["at"], fresh))).alias("out"))
+            return F.aggregate(own, nothing, step, lambda s: F.array_join(s["out"], ""))
+
+        piece = F.substring(text, state["at"] + 1, reach - state["at"])
+        return F.struct(reach.alias("at"), F.concat(state["out"], F.array(bound(piece, fill))).alias("out"))
+
+    nothing = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
+    return F.when(F.size(spans) > 0, F.aggregate(bound(spans, blocks), nothing, block, lambda s: F.concat(
+        F.array_join(s["out"], ""), F.substring(text, s["at"] + 1, F.lit(2147483647))))).otherwise(text)
 
 
 def _digits(text: Column) -> Column:
@@ -79,31 +132,37 @@ CHECKS = {
 }
 
 
-def _find(docs: DataFrame, name: str, pattern: str, needs: tuple[str, ...] = (), reach: int = 1) -> DataFrame:
-    """Adds the column ``name`` with the located matches of a pattern in ``text``."""
-    possible = reduce(or_, [F.contains("text", F.lit(sign)) for sign in needs]) if needs else F.lit(True)
-    found = docs.withColumn("found", F.when(possible, F.regexp_extract_all("text", F.lit(pattern), F.lit(0))))
-    parted = found.withColumn("gaps", F.when(F.size("found") > 0, F.split("text", pattern, -1)))
-    spans = F.when(F.size("found") > 0, located(F.col("gaps"), F.col("found"), reach)).otherwise(F.array().cast(SPAN))
-    return parted.withColumn(name, spans).drop("found", "gaps")
+def matches(text: Column, pattern: str, needs: tuple[str, ...] = (), reach: int = 1) -> Column:
+    """The located matches of a pattern in a text; none in a null text."""
+    possible = reduce(or_, [F.contains(text, F.lit(sign)) for sign in needs]) if needs else F.lit(True)
+    found = F.when(possible, F.regexp_extract_all(text, F.lit(pattern), F.lit(0)))
+    return bound(found, lambda f: F.when(F.size(f) > 0, bound(F.split(text, pattern, -1), lambda gaps: located(gaps, f, reach)))
+                 .otherwise(F.array().cast(SPAN)))
 
 
-def with_strict_spans(docs: DataFrame) -> DataFrame:
+def with_strict_spans(docs: DataFrame, reach: int = 1) -> DataFrame:
     """Adds one array of confirmed spans per kind to a table with a ``text`` column (null: none)."""
     for kind, pattern in PATTERNS.items():
-        docs = _find(docs, kind, pattern, NEEDS.get(kind, ()))
-        docs = docs.withColumn(kind, F.filter(kind, lambda s: CHECKS[kind](s["found"])))
+        found = matches(F.col("text"), pattern, NEEDS.get(kind, ()), reach)
+        docs = docs.withColumn(kind, F.filter(found, lambda s: CHECKS[kind](s["found"])))
     return docs
 
 
-def _overlap(kinds: list[str], c: Column) -> Column:
-    return F.exists(F.concat(*kinds), lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"]))
+def ordered(kinds: Iterable[str]) -> Column:
+    """The spans of several kinds by their start."""
+    return F.array_sort(F.concat(*[F.transform(k, lambda s: F.struct(
+        s["start"].alias("start"), s["end"].alias("end"), F.lit(k).alias("kind"))) for k in kinds]))
 
 
 def with_candidates(docs: DataFrame) -> DataFrame:
-    """Adds ``candidates``: the spans of both wide patterns, which may overlap each other, with the text before them."""
-    docs = _find(_find(docs, "numbers", WIDE_NUMBER, (), NAMING_REACH), "addresses", WIDE_ADDRESS, ("@", "(at)", "[at]"), NAMING_REACH)
-    return docs.withColumn("candidates", F.concat("numbers", "addresses")).drop("numbers", "addresses")
+    """Adds ``candidates``: spans of both wide patterns outside the strict spans, with the text before them.
+
+    They may overlap each other. Strict spans are blanked out before the search.
+    """
+    blank = replaced(F.col("text"), ordered(PATTERNS), lambda span, covered, fresh: F.repeat(F.lit(BLANK), fresh))
+    found = bound(blank, lambda text: F.concat(matches(text, WIDE_NUMBER, (), NAMING_REACH),
+                                               matches(text, WIDE_ADDRESS, ("@", "(at)", "[at]"), NAMING_REACH)))
+    return docs.withColumn("candidates", found)
 
 
 def _around(sign: Column) -> Column:
@@ -130,15 +189,16 @@ def named_counts(docs: DataFrame) -> list[tuple[tuple[int, ...], float, float]]:
     The second number is that of named candidates, divided by the share of
     strict phone numbers or e-mail addresses that are named. It may exceed the first.
     """
-    def described(c):
+    def described(c, strict):
         address = c["found"].rlike("[A-Za-z]")
         named = F.when(address, c["before"].rlike(ADDRESS_NAMES)).otherwise(c["before"].rlike(NUMBER_NAMES))
         return F.struct(*[F.coalesce(f(c), F.lit(0)).alias(n) for n, f in FEATURES.items()], address.alias("address"),
-                        _overlap(["email", "phone"], c).alias("strict"), named.cast("int").alias("named"))
+                        F.lit(strict).alias("strict"), named.cast("int").alias("named"))
 
-    wanted = F.filter("candidates", lambda c: _overlap(["email", "phone"], c) | ~_overlap(["ip", "card"], c))
-    rows = (with_candidates(with_strict_spans(docs.select("text"))).where("size(candidates) > 0")
-            .select(F.explode(F.transform(wanted, described)).alias("c")).select("c.*")
+    wanted = F.concat(F.transform(F.concat("email", "phone"), lambda c: described(c, True)),
+                      F.transform("candidates", lambda c: described(c, False)))
+    rows = (with_candidates(with_strict_spans(docs.select("text"), NAMING_REACH))
+            .select(F.explode(wanted).alias("c")).select("c.*")
             .groupBy(*FEATURES, "address", "strict").agg(F.count("*").alias("n"), F.sum("named").alias("named")).collect())
     share = {}
     for address in (False, True):
@@ -221,47 +281,37 @@ def _score(trees: list[tuple], features: Column) -> Column:
     return total
 
 
-def find_personal_data(docs: DataFrame, precision: float = 0.95) -> DataFrame:
-    """Adds ``email``, ``ip``, ``card``, ``phone`` and ``likely`` spans to ``docs`` (which has ``text``).
-
-    The first four hold what the strict rules confirm. ``likely`` holds
-    candidates of the trees that no strict span overlaps and whose score
-    reaches ``precision`` on the corpus. Spans are in code points, ends
-    exclusive. Null and empty texts have none; columns of ``docs`` with one
-    of these names are replaced.
-    """
+def _searched(docs: DataFrame, precision: float) -> DataFrame:
+    """(doc, text, one array of spans per kind, likely): ``doc`` holds all columns of ``docs``."""
     counts = named_counts(docs)
     trees = boost(counts)
     least = threshold(counts, trees, precision)
-    docs = with_strict_spans(docs)
+    rows = with_strict_spans(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), "text"))
     if not trees or least == float("inf"):
-        return docs.withColumn("likely", F.array().cast(SPAN))
-    scored = with_candidates(docs).withColumn("candidates", F.filter(
-        "candidates", lambda c: ~_overlap([*PATTERNS], c))).withColumn(
+        return rows.withColumn("likely", F.array().cast(SPAN))
+    judged = with_candidates(rows).withColumn(
         "judged", F.transform("candidates", lambda c: F.struct(*[f(c).alias(n) for n, f in FEATURES.items()])))
     likely = F.filter("candidates", lambda c, i: _score(trees, F.get("judged", i)) >= least)
     likely = F.transform(likely, lambda c: c.withField("before", F.right(c["before"], F.lit(1))))
-    return scored.withColumn("likely", F.when(F.size("candidates") > 0, likely).otherwise(
+    return judged.withColumn("likely", F.when(F.size("candidates") > 0, likely).otherwise(
         F.array().cast(SPAN))).drop("candidates", "judged")
 
 
-def redacted(docs: DataFrame) -> DataFrame:
-    """Rows of ``docs`` with every span in ``text`` replaced by its kind in brackets; overlaps become one."""
+def find_personal_data(docs: DataFrame, precision: float = 0.95) -> DataFrame:
+    """Adds ``email``, ``ip``, ``card``, ``phone`` and ``likely`` spans to ``docs`` (which has ``text``).
+
+    The first four hold what the strict rules confirm. ``likely`` holds
+    candidates of the trees that no strict span overlaps and whose score
+    reaches ``precision`` on the corpus. Spans are in code points, ends
+    exclusive. Null and empty texts have none; columns of ``docs`` with one
+    of these names are replaced.
+    """
     kinds = [*PATTERNS, "likely"]
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), "text")
-    spans = F.array_sort(F.concat(*[F.transform(k, lambda s: F.struct(
-        s["start"].alias("start"), s["end"].alias("end"), F.lit(k).alias("kind"))) for k in kinds]))
+    return _searched(docs, precision).select(*[f"doc.`{c}`" for c in docs.columns if c not in kinds], *kinds)
 
-    def replace(state, span):
-        gap = F.substring(F.col("text"), state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
-        covered = span["start"] < state["at"]
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
-                        F.concat(state["out"], F.when(covered, F.array().cast("array<string>")).otherwise(
-                            F.array(gap, F.concat(F.lit("["), span["kind"], F.lit("]"))))).alias("out"))
-
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
-    clean = F.aggregate("spans", start, replace, lambda s: F.concat(
-        F.array_join(s["out"], ""), F.substring(F.col("text"), s["at"] + 1, F.lit(2147483647))))
-    found = find_personal_data(rows).withColumn("spans", spans)
-    return found.withColumn("doc", F.col("doc").withField("text", F.when(F.size("spans") > 0, clean).otherwise(
-        F.col("text")))).select("doc.*")
+
+def redacted(docs: DataFrame, precision: float = 0.95) -> DataFrame:
+    """Rows of ``docs`` with every span in ``text`` replaced by its kind in brackets; overlaps become one."""
+    clean = replaced(F.col("text"), ordered([*PATTERNS, "likely"]), lambda span, covered, fresh: F.when(
+        covered, F.lit("")).otherwise(F.concat(F.lit("["), span["kind"], F.lit("]"))))
+    return _searched(docs, precision).withColumn("doc", F.col("doc").withField("text", clean)).select("doc.*")

@@ -161,7 +161,7 @@ def train(findings: list[tuple[str, str, str, int]], seed: int = 0, language: La
     """A model from labelled findings (found, before, after, secret); without ``language``, they also give that."""
     rows = [(*(x.encode() for x in f[:3]), int(f[3])) for f in findings]
     language = language or _language_of_findings(rows)
-    x = np.array([language.features(*r[:3]) for r in rows]).reshape(len(rows), -1)
+    x = np.array([language.features(*r[:3]) for r in rows])
     return SecretModel(language, Forest(x, np.array([r[3] for r in rows]), seed=seed, trees=25 if rows else 0))
 
 

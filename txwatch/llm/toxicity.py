@@ -263,7 +263,7 @@ def train(labelled: list[tuple[str | None, int]], seed: int = 0) -> ToxicityMode
     labels = np.array([int(label) for _, label in labelled])
     evidence = Evidence()
     for own, label in zip(words, labels):
-        evidence.add({plain(w) for w in own}, int(label))
+        evidence.add({plain(w) for w in own} - {""}, int(label))
     evidence.prune()
     network = Network(seed)
     if len(set(labels.tolist())) < 2:
