@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from txwatch.llm import (decontamination, fingerprints, packing, pii, sharding, simhash, substrings,
-                         toxicity)
+from txwatch.llm import (bpe, decontamination, fingerprints, packing, pii, runs, sharding, simhash, substrings,
+                         toxicity, whitening)
 
 
 def _held_out() -> Column:
@@ -80,3 +82,41 @@ def curve_shards(spark: SparkSession, base: str) -> DataFrame:
     placed = sharding.hilbert_shards(docs, dims, F.xxhash64("doc_id", "text_crc32"), shards=40)
     return placed.select("doc.doc_id", "doc.size", "doc.text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """How many periodic runs each text has, its strongest one, and digests of all runs and of the text without repeats."""
+    found = runs.with_runs(docs, ["doc_id"]).select("doc.doc_id", "out.runs", "out.collapsed")
+    none = F.lit(None).cast(runs.RUNS[len("array<"):-1])
+    # Runs come in order of start and period, so the first of the strongest ones stays.
+    best = F.aggregate("runs", none, lambda b, r: F.when(
+        b.isNull() | (r["length"] * b["period"] > b["length"] * r["period"]), r).otherwise(b))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(
+        F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, base: str, most: int = 32) -> DataFrame:
+    """Every embedding's whitened coordinates along the strongest components of all, one row for each."""
+    rows = spark.read.parquet(f"{base}/embeddings.parquet").select("vec_id", "embedding")
+    model = whitening.fit(rows)
+    error = whitening.identity_error(rows, model, most) if model else 0.0
+    shares = F.array(*[F.lit(float(v / model.trace)) for v in model.values[:most]] if model else []).cast("array<double>")
+    made = whitening.whitened(rows, model, most, carry=["vec_id"])
+    return made.select("doc.vec_id", F.posexplode("out.whitened").alias("place", "whitened"), "out.deviation").select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n if model else 0).cast("bigint").alias("n"),
+        F.col("deviation").try_cast("bigint").alias("deviation"), "whitened", F.get(shares, F.col("place")).alias("explained"),
+        F.lit(error).alias("identity_error"))
+
+
+def byte_pair_tokens(spark: SparkSession, base: str) -> DataFrame:
+    """How many tokens each document has, and digests of their ids and of the text decoded from them."""
+    automaton = bpe.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    docs = spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "text")
+    tokens = bpe.encoded(docs, automaton, ["doc_id"]).select("doc.doc_id", "out.ids")
+    return bpe.decoded(tokens, automaton).select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
