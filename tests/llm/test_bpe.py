@@ -52,7 +52,7 @@ def test_every_character_is_encoded_as_by_the_library(path, automaton):
     signs = [chr(c) for c in range(sys.maxunicode + 1) if not 0xD800 <= c < 0xE000]
     for i in range(0, len(signs), 5_000):
         text = "".join(f"a{c}1{c} {c}. " for c in signs[i:i + 5_000])
-        assert encoder.encode(text) == library.encode(text, add_special_tokens=False).ids
+        assert encoder.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
 
 
 def test_whole_texts_come_back(spark, path, automaton):
@@ -73,3 +73,10 @@ def test_whole_texts_come_back(spark, path, automaton):
 def test_other_models_are_refused():
     with pytest.raises(ValueError):
         bpe.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def test_any_ids_are_spelled_as_by_the_library(spark, path, automaton):
+    rnd, library = random.Random(5), Tokenizer.from_file(path)
+    rows = [(i, [rnd.randrange(50_257) for _ in range(6)]) for i in range(300)] + [(300, None), (301, [])]
+    got = bpe.decoded(spark.createDataFrame(rows, "decoded int, ids array<int>"), automaton).collect()
+    assert [r.decoded for r in got] == [library.decode(ids or [], skip_special_tokens=False) for _, ids in rows]

@@ -15,20 +15,21 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from collections import Counter
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from txwatch.llm.texts import map_texts
+from txwatch.llm.texts import map_texts, slices
 
 #: How texts part into words: contractions, runs of letters, of digits and of signs with a space before them, white space.
 WORDS = regex.compile(r"""'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+""")
-#: Words that a task remembers, and the length up to which it does.
+#: A task remembers the last words it met, between so many and twice as many, up to this length.
 MAX_WORDS, LONGEST_WORD = 200_000, 64
 #: Stands for the token before the first one.
 START = -1
@@ -88,10 +89,6 @@ class Automaton:
             ends.append(end)
             open_.append(self.arcs(word, end, token))
 
-    def decode(self, ids: list[int]) -> str:
-        """The labels of a path in one text; bytes that are no UTF-8 become replacement signs."""
-        return b"".join(map(self.labels.__getitem__, ids)).decode("utf-8", "replace")
-
 
 def compile_merges(vocabulary: dict[str, int], merges: list[tuple[str, str]], special: dict[str, int]) -> Automaton:
     """The automaton of a vocabulary and its merges, in order. Each merge must make a token of its own."""
@@ -172,30 +169,33 @@ def from_file(path: str) -> Automaton:
 
 
 class Encoder(dict):
-    """Ids of words, remembered up to a bound, and of whole texts."""
+    """Ids of words, as 32-bit numbers in bytes, and of whole texts."""
 
     def __init__(self, automaton: Automaton):
         super().__init__()
-        self.automaton = automaton
+        self.automaton, self.earlier = automaton, {}
         longest_first = sorted(automaton.special, key=len, reverse=True)
         self.special = re.compile("(" + "|".join(map(re.escape, longest_first)) + ")") if longest_first else None
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        ids = self.automaton.encode_word(word.encode())
+    def __missing__(self, word: str) -> bytes:
+        ids = self.earlier.get(word)
+        if ids is None:
+            ids = array("i", self.automaton.encode_word(word.encode())).tobytes()
         if len(word) <= LONGEST_WORD:
             if len(self) >= MAX_WORDS:
+                self.earlier = dict(self)
                 self.clear()
             self[word] = ids
         return ids
 
-    def encode(self, text: str) -> list[int]:
-        ids: list[int] = []
+    def encode(self, text: str) -> np.ndarray:
+        ids = []
         for i, part in enumerate(self.special.split(text) if self.special else [text]):
             if i % 2:
-                ids.append(self.automaton.special[part])
+                ids.append(array("i", [self.automaton.special[part]]).tobytes())
             else:
-                ids.extend(chain.from_iterable(map(self.__getitem__, WORDS.findall(part))))
-        return ids
+                ids.extend(map(self.__getitem__, WORDS.findall(part)))
+        return np.frombuffer(b"".join(ids), np.int32)
 
 
 def encoded(docs: DataFrame, automaton: Automaton, carry: list[str] | None = None) -> DataFrame:
@@ -208,24 +208,40 @@ def encoded(docs: DataFrame, automaton: Automaton, carry: list[str] | None = Non
     def encode(texts):
         if not held:
             held.append(Encoder(shared.value))
-        return {"ids": [held[0].encode((t or b"").decode()) for t in texts]}
+        ids = [held[0].encode((t or b"").decode()) for t in texts]
+        bounds = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+        return {"ids": pa.ListArray.from_arrays(bounds, np.concatenate(ids))}
 
     return map_texts(docs, encode, "ids array<int>", carry=carry)
 
 
+def spelled(ids: pa.ListArray, labels: pa.Array) -> pa.Array:
+    """The labels of each list of ids in one text; bytes that are no UTF-8 become replacement signs."""
+    bounds = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False))])
+    texts = pc.binary_join(pa.ListArray.from_arrays(bounds.astype(np.int32), labels.take(ids.flatten())), b"")
+    try:
+        return texts.cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([t.decode("utf-8", "replace") for t in texts.to_pylist()], pa.string())
+
+
 def decoded(tokens: DataFrame, automaton: Automaton, ids: str = "ids") -> DataFrame:
     """Adds the column ``decoded`` with the text that the token ids spell, special tokens by name; null ids give "".
 
-    Ids that the automaton does not have raise an error. A column ``decoded`` is replaced.
+    Ids that no token has spell nothing. A column ``decoded`` is replaced.
     """
-    shared = tokens.sparkSession.sparkContext.broadcast(automaton)
+    shared = tokens.sparkSession.sparkContext.broadcast(
+        [automaton.labels.get(i, b"") for i in range(max(automaton.labels, default=-1) + 1)])
     kept = [c for c in tokens.columns if c != "decoded"]
     schema = T.StructType([*tokens.select(*[F.col(f"`{c}`") for c in kept]).schema, T.StructField("decoded", T.StringType())])
 
     def decode(batches):
+        labels = pa.array(shared.value, pa.binary())
         for batch in batches:
-            column = batch.column(batch.schema.get_field_index(ids))
-            texts = [shared.value.decode(own.as_py() or []) for own in column]
-            yield pa.RecordBatch.from_arrays([*batch.select(kept).columns, pa.array(texts, pa.string())], [*kept, "decoded"])
+            column = batch.schema.get_field_index(ids)
+            sizes = pc.fill_null(pc.list_value_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+            for part in slices(batch, sizes * 4):
+                yield pa.RecordBatch.from_arrays([*part.select(kept).columns, spelled(part.column(column), labels)],
+                                                 [*kept, "decoded"])
 
     return tokens.mapInArrow(decode, schema)

@@ -31,7 +31,7 @@ def map_texts(docs: DataFrame, compute: Callable[..., dict[str, list]], fields:
     """Each row of ``docs`` as the struct ``doc``, beside the struct ``out`` that ``compute`` makes of its text.
 
     ``compute`` gets the UTF-8 bytes of some whole texts (None for null) and
-    returns one list per field of the DDL ``fields``. With ``also``, the values
+    returns one list or Arrow array per field of the DDL ``fields``. With ``also``, the values
     of that array column come as a second argument. Nothing is shuffled, and
     columns of ``docs`` cannot clash with the new ones. ``carry`` names the
     columns that ``doc`` keeps, all by default; without the text, much less
@@ -58,7 +58,8 @@ def map_texts(docs: DataFrame, compute: Callable[..., dict[str, list]], fields:
                 column = pc.struct_field(part.column(0), text).cast(pa.binary())
                 more = [[x.values.to_numpy() for x in part.column(0).field(also)]] if also else []
                 result = compute(column.to_pylist(), *more)
-                arrays = [pa.array(result[f.name], type=f.type) for f in kind]
+                arrays = [own.cast(f.type) if isinstance(own := result[f.name], pa.Array) else pa.array(own, type=f.type)
+                          for f in kind]
                 yield pa.RecordBatch.from_arrays(
                     [kept(part.column(0)), pa.StructArray.from_arrays(arrays, fields=list(kind))], ["doc", "out"])
 
