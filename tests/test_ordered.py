@@ -1,9 +1,12 @@
 """Ordered scans give the same rows however busy keys are split into ranges."""
 
+import random
+
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from txwatch.operators.ordered import max_before, previous_rows
+from txwatch.operators.ordered import busy_ranges, max_before, previous_rows, with_splits
 
 ROW = st.tuples(st.sampled_from(["hot", "hot", "hot", "a", "b", " a"]),  # one key holds most rows
                 st.integers(min_value=-5, max_value=40),                   # ts with ties and negatives
@@ -94,3 +97,20 @@ def test_emission_points_match_brute_force(spark):
     for split in (7, 1_000_000):
         got = {r.probe_id: r.emitted_seq for r in emission_points(tx, probes, rows_per_split=split).collect()}
         assert got == want, split
+
+
+def test_busy_accounts_are_cut_by_row_count(spark):
+    """One in a hundred times is in seconds, and half of the rows fall into one of ninety days."""
+    day, target = 86_400_000, 500
+    rnd = random.Random(7)
+    times = [1_790_000_000_000 + (rnd.randrange(day) if i % 2 else rnd.randrange(90 * day)) for i in range(20_000)]
+    times = [t // 1000 if i % 100 == 0 else t for i, t in enumerate(times)]
+    rows = [("busy", t) for t in times] + [("calm", t) for t in times[:target]]
+    df = spark.createDataFrame(rows, "user_id string, ts_ms bigint")
+    ranges = busy_ranges(df, ["user_id"], "ts_ms", target)
+    split = with_splits(df, ["user_id"], "ts_ms", ranges).groupBy("user_id", "_split").agg(
+        F.count("*").alias("n"), F.min("ts_ms").alias("low"), F.max("ts_ms").alias("high")).orderBy("_split").collect()
+    busy = [r for r in split if r.user_id == "busy"]
+    assert max(r.n for r in split) <= 2 * target and len(busy) >= 20_000 / target / 2
+    assert all(a.high < b.low for a, b in zip(busy, busy[1:]))
+    assert busy_ranges(df, ["user_id"], "ts_ms", 20_000) is None
