@@ -19,6 +19,7 @@ from txwatch.operators.sequence import sequence_alerts_from_matches, sequence_ma
 from txwatch.operators.sequence import sequence_near_misses as _sequence_near_misses
 from txwatch.operators.travel import travel_alerts_from_legs, travel_legs as _travel_legs
 from txwatch.operators.windows import tumbling_window_counts as _tumbling, window_counts as _window_counts
+from txwatch.plans import cases
 from txwatch.plans import history as hist
 from txwatch.plans import ingest as ing
 from txwatch.plans import replay
@@ -127,7 +128,7 @@ def tumbling_window_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def high_frequency_alerts(spark: SparkSession, base: str) -> DataFrame:
     """Alerts for every sliding window in which an account has more than five transactions."""
-    return _high_frequency_alerts(_history(spark, base))
+    return _high_frequency_alerts(_history(spark, base)).drop("window_start_ms")
 
 
 def travel_legs(spark: SparkSession, base: str) -> DataFrame:
@@ -186,6 +187,31 @@ def multi_rule_users(spark: SparkSession, base: str) -> DataFrame:
     return hist.multi_rule_users(hist.all_alerts(_history(spark, base)))
 
 
+def alert_evidence(spark: SparkSession, base: str) -> DataFrame:
+    """For every alert of the history, the transactions that made its rule fire."""
+    return cases.alert_evidence(_history(spark, base))
+
+
+def high_frequency_bursts(spark: SparkSession, base: str) -> DataFrame:
+    """Overlapping high-frequency alerts of an account joined into one case per burst."""
+    return cases.high_frequency_bursts(_history(spark, base))
+
+
+def repeat_alert_effect(spark: SparkSession, base: str) -> DataFrame:
+    """Alerts that depend on transactions being in the history more than once."""
+    return cases.repeat_alert_effect(_history(spark, base))
+
+
+def split_account_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Alerts that depend on one account's id coming in several spellings."""
+    return cases.split_account_alerts(_history(spark, base))
+
+
+def stored_alert_origins(spark: SparkSession, base: str) -> DataFrame:
+    """Stored alerts traced back to the transactions of the history they can name."""
+    return cases.stored_alert_origins(src.read_alerts(spark, base), _history(spark, base))
+
+
 def zero_duration_legs(spark: SparkSession, base: str) -> DataFrame:
     """Travel legs with zero or negative elapsed time, which never alert."""
     return rep.zero_duration_legs(_history(spark, base))
@@ -385,6 +411,11 @@ def stream_late_rows(spark: SparkSession, base: str) -> DataFrame:
     return monitoring_replay(spark, base).audit()
 
 
+def live_alert_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Alerts that the live job missed, changed or raised wrongly because transactions came late."""
+    return cases.live_alert_gaps(monitoring_replay(spark, base).alerts(), _ingested(spark, base))
+
+
 def fraud_detection_stream(spark: SparkSession, base: str) -> DataFrame:
     """The stored alert table after the live job has read the whole topic."""
     job = monitoring_replay(spark, base)

@@ -25,7 +25,7 @@ def frequency_alerts_from_counts(counts: DataFrame, min_count: int = MIN_COUNT_E
         F.lit(HIGH_FREQUENCY).alias("alert_type"),
         high_frequency_message(F.col("n"), size_ms).alias("message"),
         F.col("first_seq").alias("seq"),
-        "window_start",
+        "window_start", "window_start_ms",
     )
 
 

@@ -39,13 +39,18 @@ def sequence_candidates(tx: DataFrame, rows_per_split: int = ROWS_PER_SPLIT) ->
         rows_per_split=rows_per_split)
 
 
+def is_run(small_limit: float = SMALL_LIMIT, large_limit: float = LARGE_LIMIT) -> Column:
+    """Whether a row is large and its predecessors ``prev2`` and ``prev1`` are small."""
+    r1, r2 = F.col("prev2"), F.col("prev1")
+    return (r1.isNotNull() & is_small(r1["amount"], small_limit) & is_small(r2["amount"], small_limit)
+            & is_large(F.col("amount"), large_limit))
+
+
 def runs_from_candidates(cands: DataFrame, small_limit: float = SMALL_LIMIT,
                          large_limit: float = LARGE_LIMIT) -> DataFrame:
     """Small-small-large runs of three adjacent rows, whatever their time span."""
     r1, r2 = F.col("prev2"), F.col("prev1")
-    cond = (r1.isNotNull() & is_small(r1["amount"], small_limit) & is_small(r2["amount"], small_limit)
-            & is_large(F.col("amount"), large_limit))
-    return cands.where(cond).select(
+    return cands.where(is_run(small_limit, large_limit)).select(
         F.col("seq").alias("seq3"), r1["seq"].alias("seq1"), r2["seq"].alias("seq2"),
         "user_id", "transaction_id",
         r1["amount"].alias("amount1"), r2["amount"].alias("amount2"), F.col("amount").alias("amount3"),

@@ -16,12 +16,16 @@ LEG_COLUMNS = ("seq", "prev_seq", "user_id", "transaction_id", "km", "hours", "s
 def legs_from_previous(rows: DataFrame, prev: str = "prev1") -> DataFrame:
     """Measure legs given each row and a struct ``prev`` (seq, ts_ms, lat, lon) of its predecessor."""
     p = F.col(prev)
-    km = haversine_km(p["lat"], p["lon"], F.col("lat"), F.col("lon"))
-    hours = elapsed_hours(F.col("ts_ms"), p["ts_ms"])
-    legs = rows.where(p.isNotNull()).select(
-        "seq", p["seq"].alias("prev_seq"), "user_id", "transaction_id",
-        km.alias("km"), hours.alias("hours"))
-    return legs.withColumn("speed", speed_kmh(F.col("km"), F.col("hours")))
+    return leg_measures(rows.where(p.isNotNull()), prev).select(
+        "seq", p["seq"].alias("prev_seq"), "user_id", "transaction_id", "km", "hours", "speed")
+
+
+def leg_measures(rows: DataFrame, prev: str) -> DataFrame:
+    """Add ``km``, ``hours`` and ``speed`` from the row ``prev`` to each row."""
+    p = F.col(prev)
+    measured = rows.withColumns({"km": haversine_km(p["lat"], p["lon"], F.col("lat"), F.col("lon")),
+                                 "hours": elapsed_hours(F.col("ts_ms"), p["ts_ms"])})
+    return measured.withColumn("speed", speed_kmh(F.col("km"), F.col("hours")))
 
 
 def travel_legs(tx: DataFrame, rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
