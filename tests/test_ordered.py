@@ -73,32 +73,6 @@ def test_history_results_do_not_depend_on_splitting(spark, sf001):
         assert whole.exceptAll(split).count() == 0
 
 
-def test_emission_points_match_brute_force(spark):
-    """First arrival whose running maximum of event time reaches each threshold."""
-    import random
-
-    from txwatch.plans.replay import emission_points
-
-    rnd = random.Random(7)
-    rows = [(seq, rnd.randint(0, 200)) for seq in range(1, 121)]
-    thresholds = [(f"p{i}", rnd.randint(-5, 215)) for i in range(40)] + [("edge", rows[0][1])]
-    tx = spark.createDataFrame(rows, "seq BIGINT, ts_ms BIGINT")
-    probes = spark.createDataFrame(thresholds, "probe_id STRING, threshold_ms BIGINT")
-    want = {}
-    for pid, x in thresholds:
-        best = None
-        for seq, ts in rows:
-            best = ts if best is None else max(best, ts)
-            if best >= x:
-                want[pid] = seq
-                break
-        else:
-            want[pid] = None
-    for split in (7, 1_000_000):
-        got = {r.probe_id: r.emitted_seq for r in emission_points(tx, probes, rows_per_split=split).collect()}
-        assert got == want, split
-
-
 def test_busy_accounts_are_cut_by_row_count(spark):
     """One in a hundred times is in seconds, and half of the rows fall into one of ninety days."""
     day, target = 86_400_000, 500

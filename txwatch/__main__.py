@@ -21,9 +21,12 @@ import sys
 from pyspark.sql import SparkSession
 
 from txwatch import jobs
+from txwatch.config import TRANSACTION_COLUMNS
 from txwatch.session import build_session
 from txwatch.sinks.alert_store import ParquetAlertStore
 from txwatch.sources.topic import kafka_topic_stream, topic_stream
+from txwatch.sinks.topic_table import TopicTable
+from txwatch.streaming.go_live import start_state
 from txwatch.streaming.monitor import MonitoringJob
 
 
@@ -40,9 +43,19 @@ def available_jobs() -> dict:
 
 def monitor(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the monitoring job over a topic, storing its alerts, until it is stopped (with ``--once``: to the end)."""
-    records = kafka_topic_stream(spark, args.kafka, args.kafka_topic) if args.kafka else topic_stream(spark, args.topic)
-    job = MonitoringJob(spark, args.work, store=ParquetAlertStore(spark, args.store).create_if_absent())
-    job.start(records, available_now=args.once, processing_time=args.every).awaitTermination()
+    topic, trigger = args.topic, {"availableNow": True} if args.once else {"processingTime": args.every or "0 seconds"}
+    if args.kafka:
+        # The broker's records get one arrival order on their way into the folder that the job watches.
+        topic = f"{args.work}/topic"
+        table = TopicTable(spark, topic).create_if_absent()
+        capture = (kafka_topic_stream(spark, args.kafka, args.kafka_topic).writeStream.trigger(**trigger)
+                   .option("checkpointLocation", f"{args.work}/capture").foreachBatch(lambda batch, _: table.append_new(batch)).start())
+        if args.once:
+            capture.awaitTermination()
+    store = ParquetAlertStore(spark, args.store).create_if_absent()
+    positions = start_state(spark, spark.read.parquet(*args.history).select(*TRANSACTION_COLUMNS), store, args.work) if args.history else None
+    job = MonitoringJob(spark, args.work, store=store)
+    job.start(topic_stream(spark, topic), positions, available_now=args.once, processing_time=args.every).awaitTermination()
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -63,6 +76,7 @@ def main(argv: list[str] | None = None) -> int:
     live.add_argument("--kafka-topic", default="transactions")
     live.add_argument("--work", required=True, help="folder of the job's state and outputs")
     live.add_argument("--store", required=True, help="folder of the stored alerts")
+    live.add_argument("--history", nargs="+", help="folders of earlier transactions, whose alerts are stored first")
     live.add_argument("--every", help="time between micro-batches, such as '10 seconds'")
     live.add_argument("--once", action="store_true", help="stop after the records that are there")
     for command in (run, live):

@@ -110,13 +110,14 @@ def _value_stage(df: DataFrame, value_col: str) -> DataFrame:
     return df.select("*", *cols)
 
 
-def decode_records(records: DataFrame, value_col: str = "value") -> DataFrame:
+def decode_records(records: DataFrame, value_col: str = "value", ignore_unknown: bool = False) -> DataFrame:
     """Classify and decode topic records.
 
     Keeps every input column and adds ``status`` (accepted, rejected or
     skipped), ``reason`` (for rejected records) and the typed transaction
     fields ``transaction_id, user_id, amount, ts_ms, lat, lon`` (for accepted
-    records; null otherwise).
+    records; null otherwise). With ``ignore_unknown``, keys outside the wire
+    fields do not matter, whatever they hold.
     """
     staged = _value_stage(_parse_stage(records, value_col), value_col)
     values_ok = (F.col("_tid_ok") & F.col("_d_amount").isNotNull() & F.col("_d_lat").isNotNull()
@@ -125,7 +126,7 @@ def decode_records(records: DataFrame, value_col: str = "value") -> DataFrame:
               .when(~F.col("_utf8") | ~F.col("_parsed"), F.lit("malformed"))
               .when(F.col("_json_null"), F.lit(None).cast("string"))
               .when(~F.col("_brace"), F.lit("malformed"))
-              .when(F.col("_unknown"), F.lit("unknown_field"))
+              .when(F.col("_unknown") & F.lit(not ignore_unknown), F.lit("unknown_field"))
               .when(F.col("_d_userId").isNull(), F.lit("no_user"))
               .when(~values_ok, F.lit("bad_value")))
     judged = staged.select("*", reason.alias("reason"))

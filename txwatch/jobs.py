@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txwatch.config import (ALERT_COLUMNS, CEP_SEQUENCE_FRAUD, HIGH_FREQUENCY, IMPOSSIBLE_TRAVEL, SPEED_LIMIT_KMH,
-                            TOPIC_DDL)
+                            TOPIC_DDL, TRANSACTION_COLUMNS)
+from txwatch.functions.timecols import utc_date_of_ts
 from txwatch.operators.frequency import high_frequency_alerts as _high_frequency_alerts
 from txwatch.operators.sequence import sequence_alerts_from_matches, sequence_matches as _sequence_matches
 from txwatch.operators.sequence import sequence_near_misses as _sequence_near_misses
@@ -22,13 +23,14 @@ from txwatch.operators.windows import tumbling_window_counts as _tumbling, windo
 from txwatch.plans import cases
 from txwatch.plans import history as hist
 from txwatch.plans import ingest as ing
-from txwatch.plans import replay
 from txwatch.plans import reports as rep
 from txwatch.session import input_version, new_work_dir
 from txwatch.sinks.alert_store import ParquetAlertStore
 from txwatch.sinks.history import HistoryTable, topic_rows_for_history
+from txwatch.sinks.quarantine import IngestTables
 from txwatch.sources import tables as src
 from txwatch.sources.topic import publish_records, topic_stream, write_topic_folder
+from txwatch.streaming.go_live import go_live
 from txwatch.streaming.ingest import IngestStream
 from txwatch.streaming.monitor import MonitoringJob
 
@@ -423,8 +425,65 @@ def fraud_detection_stream(spark: SparkSession, base: str) -> DataFrame:
 
 
 def alert_latency(spark: SparkSession, base: str) -> DataFrame:
-    """Per alert type: delay from the named record's arrival to the arrival that lets the live job emit it."""
-    return rep.alert_latency(replay.emission_latency(_ingested(spark, base), src.read_topic(spark, base)))
+    """Per alert type of the live job: time from the named record's arrival at the topic to the alert's storage."""
+    return rep.alert_latency(monitoring_replay(spark, base).alerts(), src.read_topic(spark, base))
+
+
+def _full_history(spark: SparkSession, base: str) -> DataFrame:
+    """The history with the transactions that are not yet loaded into it."""
+    return _history(spark, base).unionByName(src.read_table(spark, base, "tx_recent").select(*TRANSACTION_COLUMNS))
+
+
+_SERVICES: dict[tuple[str, ...], MonitoringJob] = {}
+
+
+def _service(spark: SparkSession, base: str) -> MonitoringJob:
+    """The monitoring in service over history and topic, once per session and state of the tables' files."""
+    tables = ("tx_archive", "tx_recent", "tx_messages", "alerts")
+    key = (spark.sparkContext.applicationId, base, *[input_version(spark, src.table_path(base, t)) for t in tables])
+    if key not in _SERVICES:
+        work = new_work_dir(spark, "service")
+        store = ParquetAlertStore(spark, f"{work}/alerts").create_if_absent(initial=src.read_alerts(spark, base))
+        topic = topic_stream(spark, src.table_path(base, "tx_messages"))
+        _SERVICES[key] = go_live(spark, _full_history(spark, base), topic, store, work, to_end=True)
+    return _SERVICES[key]
+
+
+def monitoring_go_live(spark: SparkSession, base: str) -> DataFrame:
+    """The alert table after the history's alerts were stored and the topic was watched to its end."""
+    return _service(spark, base).store.read()
+
+
+def stream_seeded_travel_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Travel alerts of the live job when each account starts from its last position in the history."""
+    alerts = _service(spark, base).alerts().where(F.col("alert_type") == IMPOSSIBLE_TRAVEL)
+    return alerts.select(*ALERT_COLUMNS, "km", "hours", "speed")
+
+
+def alert_store_growth(spark: SparkSession, base: str) -> DataFrame:
+    """Alerts that the backfill and the live job add per arrival day and rule, with the table's running size."""
+    backfill, stream = hist.all_alerts(_history(spark, base)), monitoring_replay(spark, base).alerts()
+    # Only the rows that alerts name are looked up; copies of a row arrived on the day it was first loaded.
+    loaded = (src.read_history(spark, base).select("seq", "load_date").join(backfill.select("seq").distinct(), "seq", "left_semi")
+              .groupBy("seq").agg(F.min("load_date").alias("day")))
+    arrived = src.read_topic(spark, base).select("seq", utc_date_of_ts(F.col("broker_ts")).alias("day"))
+    return rep.alert_store_growth(backfill.join(loaded, "seq"), stream.select("seq", "alert_type").join(arrived, "seq"),
+                                  src.read_alerts(spark, base))
+
+
+def quarantine_reprocess(spark: SparkSession, base: str, tables: IngestTables | None = None) -> DataFrame:
+    """Records rejected for unknown fields, decoded again without them; what decodes joins the transactions.
+
+    Works on a copy of the decoded topic unless the tables of an ingest are given.
+    """
+    if tables is None:
+        work = new_work_dir(spark, "recovery")
+        _ingested(spark, base).write.parquet(f"{work}/transactions")
+        message_rejects(spark, base).write.parquet(f"{work}/quarantine")
+        tables = IngestTables(spark, f"{work}/transactions", f"{work}/quarantine")
+    result = ing.decoded_again(tables.quarantine())
+    tables.recover()
+    return result
 
 
 def stream_idle_partition(spark: SparkSession, base: str) -> DataFrame:

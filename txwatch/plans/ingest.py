@@ -36,6 +36,13 @@ def message_rejects(records: DataFrame) -> DataFrame:
     return rejected_records(decode_records(records))
 
 
+def decoded_again(quarantine: DataFrame) -> DataFrame:
+    """Records that were rejected for unknown fields, decoded without regard to them; ``reason`` is what still stops one."""
+    rejected = quarantine.where(F.col("reason") == "unknown_field").select("seq", "value")
+    decoded = decode_records(rejected, ignore_unknown=True)
+    return decoded.select("seq", "reason", *TRANSACTION_FIELDS[1:])
+
+
 def spread_small_input(records: DataFrame) -> DataFrame:
     """Spread an input with fewer splits than cores over all cores before CPU-heavy decoding.
 

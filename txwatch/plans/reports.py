@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txwatch.config import (CEP_SEQUENCE_FRAUD, CEP_SEQUENCE_TEMPLATE, HIGH_FREQUENCY, HIGH_FREQUENCY_TEMPLATE,
@@ -269,24 +269,39 @@ def lateness_quantiles(tx: DataFrame, qs: Sequence[float] = (0.5, 0.9, 0.99, 0.9
 # ---------------------------------------------------------------- live job monitoring
 
 
-def alert_latency(emissions: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Per alert type: delay from the named record's arrival to the arrival that lets the job emit it.
+def alert_latency(alerts: DataFrame, records: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per alert type: time from the arrival of the named record at the topic to the alert's storage.
 
-    ``emissions`` holds alert_type, named_arrival and emitted_arrival per alert
-    (see ``txwatch.plans.replay.emission_latency``). Delays are on the topic's
-    arrival clock, so they show what the rules themselves impose (windows wait
-    for the watermark to pass their end, sequences for it to pass the large
-    transaction); micro-batching adds its own interval on top.
+    ``alerts`` are those of the live job, with ``stored_at``. In a replay of
+    old records the time since their arrival is part of the delay.
     """
-    latency = (F.unix_millis("emitted_arrival") - F.unix_millis("named_arrival")).cast("double")
+    arrivals = records.select("seq", "broker_ts")
+    latency = (F.unix_millis("stored_at") - F.unix_millis("broker_ts")).cast("double")
     qs = F.percentile_approx(latency, F.array(F.lit(0.5), F.lit(0.9), F.lit(0.99)), accuracy)
-    stats = emissions.groupBy("alert_type").agg(
+    stats = alerts.select("seq", "alert_type", "stored_at").join(arrivals, "seq").groupBy("alert_type").agg(
         F.count(F.lit(1)).alias("alerts"), F.avg(latency).alias("mean_ms"), qs.alias("_q"),
         F.max(latency).alias("max_ms"))
     return stats.select("alert_type", "alerts", "mean_ms", F.col("_q")[0].alias("p50_ms"),
                         F.col("_q")[1].alias("p90_ms"), F.col("_q")[2].alias("p99_ms"), "max_ms")
 
 
+def alert_store_growth(backfill: DataFrame, stream: DataFrame, stored: DataFrame) -> DataFrame:
+    """Alerts that each job adds per day and rule, with the table's running size per rule.
+
+    ``backfill`` and ``stream`` hold one row (day, alert_type) per added alert,
+    by the day on which the named transaction arrived; ``stored`` is the table before.
+    """
+    added = (backfill.select("day", "alert_type", F.lit(1).alias("b"), F.lit(0).alias("s"))
+             .unionByName(stream.select("day", "alert_type", F.lit(0).alias("b"), F.lit(1).alias("s")))
+             .groupBy("day", "alert_type").agg(F.sum("b").alias("backfill_added"), F.sum("s").alias("stream_added")))
+    before = stored.groupBy("alert_type").agg(F.count(F.lit(1)).alias("_before"))
+    so_far = Window.partitionBy("alert_type").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    total = F.sum(F.col("backfill_added") + F.col("stream_added")).over(so_far)
+    return added.withColumn("_total", total).join(before, "alert_type", "left").select(
+        "day", "alert_type", "backfill_added", "stream_added",
+        (F.col("_total") + F.coalesce("_before", F.lit(0))).alias("stored_total"))
+
+
 def idle_partition_gaps(records: DataFrame, audit: DataFrame, silence_ms: int = 10_000,
                         rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
     """Arrival gaps longer than ``silence_ms`` within a topic partition, with the watermark at both ends.

@@ -21,9 +21,12 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
 
 
-def topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                 max_bytes_per_trigger: int = 1 << 30) -> DataFrame:
     """Stream the records of a topic folder (Parquet files in the topic shape), oldest files first.
 
+    A micro-batch takes in files up to a size, or a number of files if that is
+    given, and at least one; the others wait for the next micro-batch.
     ``path`` may also name a single Parquet file, such as an exported topic table.
     """
     reader = spark.readStream.schema(TOPIC_DDL).format("parquet")
@@ -33,15 +36,16 @@ def topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
         path = f"{folder}/{{{name}}}"
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.load(path)
 
 
 def kafka_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str = "transactions",
                        starting_offsets: str = "latest", **options: str) -> DataFrame:
-    """Stream a Kafka topic in the topic shape, from the records that arrive after the start on.
+    """Stream the records of a Kafka topic that arrive after the start: partition, offset, broker_ts, msg_key, value.
 
-    ``seq`` orders records by broker time, then partition, then offset, which
-    keeps each partition's order and interleaves partitions by arrival.
+    They have no order across partitions; a ``TopicTable`` gives them one.
     """
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap_servers)
@@ -49,11 +53,8 @@ def kafka_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str =
               .option("startingOffsets", starting_offsets))
     for key, value in options.items():
         reader = reader.option(key, value)
-    raw = reader.load()
-    seq = (F.unix_millis("timestamp") * F.lit(1 << 20)
-           + F.col("partition").cast("bigint") * F.lit(1 << 14) + F.pmod(F.col("offset"), F.lit(1 << 14)))
-    return raw.select(seq.alias("seq"), F.col("partition").alias("kafka_partition"),
-                      F.col("timestamp").alias("broker_ts"), F.col("key").alias("msg_key"), "value")
+    return reader.load().select(F.col("partition").alias("kafka_partition"), F.col("offset").alias("kafka_offset"),
+                                F.col("timestamp").alias("broker_ts"), F.col("key").alias("msg_key"), "value")
 
 
 def _json_number(col: str):
