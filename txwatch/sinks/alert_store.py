@@ -15,8 +15,14 @@ import uuid
 from typing import Protocol
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from txwatch.config import STORED_ALERT_COLUMNS, STORED_ALERT_DDL
+from txwatch.session import checkpoint_root
+
+
+#: The folders of a Parquet store: the column that names them, and how many signs of the id it holds.
+ID_START, START_SIGNS = "id_start", 2
 
 
 class AlertStore(Protocol):
@@ -48,7 +54,11 @@ def own_attempt(writer: DataFrameWriter) -> DataFrameWriter:
 
 
 class ParquetAlertStore:
-    """Alert table kept as Parquet files in ``path``."""
+    """Alert table kept as Parquet files in ``path``, in folders by the first signs of the alert ids.
+
+    An insert looks for its ids in their folders only. Files beside the
+    folders, from a table that was written without them, belong to it too.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -61,19 +71,39 @@ class ParquetAlertStore:
         """
         state = _state(self.spark, self.path)
         rows = initial if initial is not None else self.spark.createDataFrame([], STORED_ALERT_DDL)
-        if state == "absent":
+        if state == "absent" and rows.isEmpty():
             to_stored_shape(rows).write.mode("errorifexists").parquet(self.path)
-        elif state == "partial":
+        elif state != "complete":
             self.insert_absent(rows)
         return self
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(STORED_ALERT_DDL).parquet(self.path)
+        return self._read([self.path])
+
+    def _read(self, paths: list[str]) -> DataFrame:
+        # Folder names only repeat the ids, so files are read as they are at any depth.
+        return self.spark.read.schema(STORED_ALERT_DDL).option("recursiveFileLookup", "true").parquet(*paths)
+
+    def stored_like(self, starts: set[str]) -> DataFrame:
+        """The stored alerts whose ids begin with one of ``starts``, and those outside the folders."""
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        folder = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString
+        wanted = {folder(ID_START, s) for s in starts}
+        paths = [status.getPath() for status in fs.listStatus(root)] if fs.exists(root) else []
+        found = [p.toString() for p in paths if p.getName() in wanted or not p.getName().startswith(("_", ".", ID_START))]
+        return self._read(found) if found else self.spark.createDataFrame([], STORED_ALERT_DDL)
 
     def insert_absent(self, alerts: DataFrame) -> None:
         """Append alerts whose id is not stored yet; one row per new id."""
-        rows = absent_alerts(to_stored_shape(alerts), self.read())
-        own_attempt(rows.write.mode("append")).parquet(self.path)
+        checkpoint_root(self.spark)
+        start = F.substring("alert_id", 1, START_SIGNS)
+        rows = to_stored_shape(alerts).dropDuplicates(["alert_id"]).withColumn(ID_START, start).checkpoint()
+        starts = {r[0] for r in rows.select(ID_START).distinct().collect()}
+        if starts:
+            fresh = absent_alerts(rows, self.stored_like(starts)).repartition(ID_START)
+            own_attempt(fresh.write.partitionBy(ID_START).mode("append")).parquet(self.path)
 
 
 def absent_alerts(alerts: DataFrame, stored: DataFrame) -> DataFrame:
