@@ -1,12 +1,15 @@
 """Narrow reads of the history give the same alerts as a full run."""
 
+import datetime as dt
 import random
 
 from pyspark.sql import functions as F
 
+from frames import spark_rows
 from rows import BASE_MS, tx_frame
 from txwatch.config import ALERT_COLUMNS
 from txwatch.plans.history import all_alerts, backfill_time_range, incremental_detection, rows_near_in_time
+from txwatch.sinks.history import HISTORY_DDL, HistoryTable
 
 
 def _rows(count=400):
@@ -45,3 +48,16 @@ def test_backfill_ignores_later_arrivals(spark):
     named = tx.where((F.col("ts_ms") >= start) & (F.col("ts_ms") < end)).select("seq")
     want = _sorted(all_alerts(tx).join(named, "seq", "left_semi"))
     assert want and _sorted(backfill_time_range(tx, start, end)) == want
+
+
+def test_repair_of_the_history(spark, scratch):
+    day, noon = dt.date(2026, 10, 5), 1_791_201_600_000
+    times = [noon, noon // 1000, noon + 86_400_000, (noon - 86_400_000) // 1000, (noon + 3 * 86_400_000) // 1000, 0, -5, 1 << 62, -(1 << 63)]
+    rows = [(i, None, "a ", float("nan"), t, 0.0, 0.0, day) for i, t in enumerate(times)]
+    spark.createDataFrame(rows + rows[:3], HISTORY_DDL).write.parquet(f"{scratch}/old")
+    fixed = HistoryTable(spark, f"{scratch}/old").repair_to(f"{scratch}/new")
+    got = {r.seq: r.ts_ms for r in fixed.read().collect()}
+    assert got == dict(enumerate([noon, noon, times[2], noon - 86_400_000, *times[4:]]))
+    assert fixed.read().count() == len(times) and fixed.read().select("user_id", "load_date").distinct().collect() == [("a ", day)]
+    again = fixed.repair_to(f"{scratch}/again").read()
+    assert spark_rows(again.orderBy("seq")) == spark_rows(fixed.read().orderBy("seq"))

@@ -339,6 +339,12 @@ def archive_append(spark: SparkSession, base: str, history_path: str | None = No
     table.append_new(topic_rows_for_history(src.read_topic(spark, base)))
     return table.read()
 
+
+def history_repair(spark: SparkSession, base: str, history_path: str | None = None) -> DataFrame:
+    """The history with each arrival once and event times in milliseconds, written by arrival date."""
+    path = history_path or new_work_dir(spark, "history") + "/tx_archive"
+    return HistoryTable(spark, src.table_path(base, "tx_archive")).repair_to(path).read()
+
 # ------------------------------------------------------------------ publishing
 
 
@@ -418,6 +424,17 @@ def live_alert_gaps(spark: SparkSession, base: str) -> DataFrame:
     return cases.live_alert_gaps(monitoring_replay(spark, base).alerts(), _ingested(spark, base))
 
 
+def late_alert_repair(spark: SparkSession, base: str, store_path: str | None = None) -> DataFrame:
+    """The alert table after the live job, with the alerts that it missed because transactions came late.
+
+    Works on a copy of the live job's table unless a store is named.
+    """
+    job = monitoring_replay(spark, base)
+    store = ParquetAlertStore(spark, store_path or new_work_dir(spark, "alert-store") + "/alerts").create_if_absent(job.store.read())
+    store.insert_absent(cases.missed_alerts(job.alerts(), _ingested(spark, base)))
+    return store.read()
+
+
 def fraud_detection_stream(spark: SparkSession, base: str) -> DataFrame:
     """The stored alert table after the live job has read the whole topic."""
     job = monitoring_replay(spark, base)

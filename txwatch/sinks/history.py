@@ -6,11 +6,11 @@ rerun of a load adds nothing; rows already stored are never touched.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txwatch.functions.decode import ACCEPTED, decode_records
-from txwatch.functions.timecols import utc_date_of_ts
+from txwatch.functions.timecols import utc_date_of_ms, utc_date_of_ts
 from txwatch.sinks.alert_store import _state, own_attempt
 
 HISTORY_COLUMNS = ("seq", "transaction_id", "user_id", "amount", "ts_ms", "lat", "lon", "load_date")
@@ -25,6 +25,27 @@ def topic_rows_for_history(records: DataFrame) -> DataFrame:
     return decoded.select(*HISTORY_COLUMNS[:-1], load_date.alias("load_date"))
 
 
+def repaired(history: DataFrame) -> DataFrame:
+    """Each arrival once, and event times that were sent in seconds as milliseconds.
+
+    A time fits if it falls on the day of arrival, the day before or the day
+    after, in UTC. It becomes a thousand times itself where only that fits;
+    all other times stay, so repairing twice changes nothing.
+    """
+    def fits(ms: Column) -> Column:
+        return F.coalesce(F.abs(F.date_diff(utc_date_of_ms(ms), "load_date")) <= 1, F.lit(False))
+
+    product = F.try_multiply("ts_ms", F.lit(1000))
+    once = history.select(*HISTORY_COLUMNS).dropDuplicates(["seq"])
+    return once.withColumn("ts_ms", F.when(~fits(F.col("ts_ms")) & fits(product), product).otherwise(F.col("ts_ms")))
+
+
+def write_by_date(rows: DataFrame, path: str, mode: str) -> None:
+    """Write rows in one folder per ``load_date``, in files of similar size however many rows a date has."""
+    balanced = rows.select(*HISTORY_COLUMNS).hint("rebalance", F.col("load_date"))
+    own_attempt(balanced.write.partitionBy("load_date").mode(mode)).parquet(path)
+
+
 class HistoryTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -46,5 +67,14 @@ class HistoryTable:
     def append_new(self, rows: DataFrame) -> None:
         """Append rows whose seq the history lacks, partitioned by load_date."""
         fresh = rows.select(*HISTORY_COLUMNS).join(self.read().select("seq"), "seq", "left_anti")
-        by_date = fresh.select(*HISTORY_COLUMNS).repartition("load_date", F.pmod("seq", F.lit(16)))
-        own_attempt(by_date.write.partitionBy("load_date").mode("append")).parquet(self.path)
+        write_by_date(fresh, self.path, "append")
+
+    def repair_to(self, path: str) -> "HistoryTable":
+        """Write the repaired history to another folder and return it; this one stays as it is.
+
+        A run that is cut leaves no finished table, and the next one writes it
+        whole. A finished table is not written again.
+        """
+        if _state(self.spark, path) != "complete":
+            write_by_date(repaired(self.read()), path, "overwrite")
+        return HistoryTable(self.spark, path)
