@@ -51,15 +51,15 @@ def test_archive_append_adds_each_arrival_once(spark, sf001, scratch):
 
 
 def test_a_small_merge_reads_a_part_of_the_store(spark, scratch):
-    ids = [f"{i:02x}{j}" for i in range(64) for j in range(3)] + ["01", "1e5", "", "a/b:%", "\u00e9x"]
+    ids = [f"{i:x}{j}" for i in range(16) for j in range(3)] + ["1e5", "", "/b:%", "\u00e9x"]
     row = lambda i: (i, "u", "HIGH_FREQUENCY", "m")
     store = ParquetAlertStore(spark, f"{scratch}/alerts").create_if_absent(spark.createDataFrame(map(row, ids), STORED_ALERT_DDL))
     assert sorted(r.alert_id for r in store.read().collect()) == sorted(ids)
-    near = store.stored_like({"01", "1e"})
-    assert {r.alert_id for r in near.collect()} == {"010", "011", "012", "01", "1e0", "1e1", "1e2", "1e5"}
-    assert len(near.inputFiles()) < len(store.read().inputFiles()) / 10
-    store.insert_absent(spark.createDataFrame(map(row, [*ids, "a/c", "new"]), STORED_ALERT_DDL))
-    assert sorted(r.alert_id for r in store.read().collect()) == sorted([*ids, "a/c", "new"])
+    near = store.stored_like({"1", "/"})
+    assert {r.alert_id for r in near.collect()} == {"10", "11", "12", "1e5", "/b:%"}
+    assert len(near.inputFiles()) == 2 < len(store.read().inputFiles()) / 8
+    store.insert_absent(spark.createDataFrame(map(row, [*ids, "/c", "new"]), STORED_ALERT_DDL))
+    assert sorted(r.alert_id for r in store.read().collect()) == sorted([*ids, "/c", "new"])
 
 
 def test_a_store_without_folders_stays_whole(spark, scratch):

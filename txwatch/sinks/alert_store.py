@@ -21,8 +21,9 @@ from txwatch.config import STORED_ALERT_COLUMNS, STORED_ALERT_DDL
 from txwatch.session import checkpoint_root
 
 
-#: The folders of a Parquet store: the column that names them, and how many signs of the id it holds.
-ID_START, START_SIGNS = "id_start", 2
+#: The folders of a Parquet store: the column that names them, and how many signs of the id it holds. More signs
+#: narrow what a small insert reads, but each insert adds a file to every folder that it needs.
+ID_START, START_SIGNS = "id_start", 1
 
 
 class AlertStore(Protocol):
