@@ -32,7 +32,7 @@ def map_texts(docs: DataFrame, compute: Callable[..., dict[str, list]], fields:
 
     ``compute`` gets the UTF-8 bytes of some whole texts (None for null) and
     returns one list or Arrow array per field of the DDL ``fields``. With ``also``, the values
-    of that array column come as a second argument. Nothing is shuffled, and
+    of that array column come as a second argument, structs as Arrow arrays. Nothing is shuffled, and
     columns of ``docs`` cannot clash with the new ones. ``carry`` names the
     columns that ``doc`` keeps, all by default; without the text, much less
     data goes back to the JVM.
@@ -56,7 +56,8 @@ def map_texts(docs: DataFrame, compute: Callable[..., dict[str, list]], fields:
             sizes = pc.fill_null(pc.binary_length(batch.column(0).field(text)), 0).to_numpy(zero_copy_only=False)
             for part in slices(batch, sizes):
                 column = pc.struct_field(part.column(0), text).cast(pa.binary())
-                more = [[x.values.to_numpy() for x in part.column(0).field(also)]] if also else []
+                more = [[x.values if pa.types.is_struct(x.type.value_type) else x.values.to_numpy()
+                         for x in part.column(0).field(also)]] if also else []
                 result = compute(column.to_pylist(), *more)
                 arrays = [own.cast(f.type) if isinstance(own := result[f.name], pa.Array) else pa.array(own, type=f.type)
                           for f in kind]
