@@ -223,8 +223,8 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     fields = "n_words bigint, n_removed bigint, kept string"
     single = texts.where("n = 1").join(_repeated_windows(indexed, texts), ["a", "b"], "left").select(
         "doc_id", "text", F.coalesce("windows", F.array().cast("array<bigint>")).alias("windows"))
-    copied = map_texts(texts.where("n > 1").select("a", "b", "text"), keep_short, fields, carry=["a", "b"]).select(
-        "doc.a", "doc.b", "out.*")
+    # All columns of ``texts``, as above, so that both parts read one shuffle.
+    copied = map_texts(texts.where("n > 1"), keep_short, fields, carry=["a", "b"]).select("doc.a", "doc.b", "out.*")
     return map_texts(single, keep, fields, also="windows", carry=["doc_id"]).select("doc.doc_id", "out.*").union(
         _spread_join(keyed.select("doc_id", "a", "b"), copied, ["a", "b"], indexed.select("a", "n")).select(
             "doc_id", "n_words", "n_removed", "kept"))
