@@ -45,6 +45,6 @@ def test_a_factor_ends_where_the_block_differs():
     block = substrings.surroundings(words, places, 0)
     assert substrings.factors(words, places, block).all()
     block[0, substrings.REACH - 5] = 7
-    block[0, substrings.REACH + substrings.BLOCK + 20] = 7
+    block[0, substrings.REACH + 20] = 7
     # Four words agree before the marker and twenty after it.
     assert np.flatnonzero(substrings.factors(words, places, block)[0]).tolist() == [19, 20]

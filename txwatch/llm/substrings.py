@@ -72,17 +72,17 @@ def markers(words: np.ndarray, powers: Powers) -> tuple[np.ndarray, np.ndarray]:
 
 
 def surroundings(words: np.ndarray, places: np.ndarray, beyond: int) -> np.ndarray:
-    """The words around each marker, one row for each; ``beyond`` stands for places outside the text."""
+    """The words before and after each marker, one row for each; ``beyond`` stands for places outside the text."""
     edge = np.full(REACH, beyond, np.uint32)
     padded = np.concatenate([edge, words.astype(np.uint32), edge])
-    return padded[places[:, None] + np.arange(BLOCK + 2 * REACH)]
+    return padded[places[:, None] + np.r_[:REACH, REACH + BLOCK:BLOCK + 2 * REACH]]
 
 
 def factors(words: np.ndarray, places: np.ndarray, blocks: np.ndarray) -> np.ndarray:
     """Which of the ``REACH`` + 1 windows around each marker, by their start, lie in its factor."""
     same = surroundings(words, places, 1) == blocks
     before = np.logical_and.accumulate(same[:, REACH - 1::-1], axis=1).sum(axis=1)
-    after = np.logical_and.accumulate(same[:, REACH + BLOCK:], axis=1).sum(axis=1)
+    after = np.logical_and.accumulate(same[:, REACH:], axis=1).sum(axis=1)
     start = np.arange(REACH + 1)
     return (start >= REACH - before[:, None]) & (start <= after[:, None])
 
