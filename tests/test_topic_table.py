@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from txwatch.sinks.topic_table import TopicTable
+from txwatch.sinks.topic_table import TopicTable, each_once
 
 RECORDS = "kafka_partition int, kafka_offset bigint, broker_ts timestamp, msg_key binary, value binary"
 
@@ -34,3 +34,11 @@ def test_order_follows_time_and_offsets(spark, scratch):
     assert _order(table)[-2:] == [(5, 0), (64, 16_386)]
     table.append_new(_records(spark, []))
     assert table.read().agg(F.count("*"), F.count_distinct("seq")).first() == (9, 9)
+
+
+def test_records_are_dealt_out_before_copies_are_dropped(spark):
+    records = _records(spark, [(0, 1, 1, b"a"), (0, 1, 1, b"a"), (1, 1, 1, b"a")])
+    once = each_once(records, ["kafka_partition", "kafka_offset"])
+    assert once.count() == 2
+    plan = once._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan[plan.index("Exchange"):]

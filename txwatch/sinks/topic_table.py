@@ -19,6 +19,15 @@ RECORD_COLUMNS = ("seq", "kafka_partition", "kafka_offset", "broker_ts", "msg_ke
 RECORD_DDL = "seq BIGINT, kafka_partition INT, kafka_offset BIGINT, broker_ts TIMESTAMP, msg_key BINARY, value BINARY"
 
 
+def each_once(records: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per key.
+
+    The rows are dealt out by key first; otherwise each task would sort a
+    whole split of the input, payloads included, in memory.
+    """
+    return records.repartition(*keys).dropDuplicates(keys)
+
+
 class TopicTable:
     """Raw records as Parquet files in ``path``; other jobs read the folder as their topic."""
 
@@ -50,11 +59,15 @@ class TopicTable:
         if since is None:
             return
         known = stored.where(F.col("kafka_offset") >= F.lit(since)).select(*where)
-        fresh = records.dropDuplicates(where).join(known, where, "left_anti")
+        fresh = each_once(records, where).join(known, where, "left_anti")
         reached = stored.groupBy("kafka_partition").agg(F.max("broker_ts").alias("_reached"))
-        timed = max_before(fresh, ["kafka_partition"], ["kafka_offset"], "broker_ts", "_before", self.rows_per_split)
-        timed = timed.join(reached, "kafka_partition", "left").withColumn(
-            "_time", F.greatest("broker_ts", "_before", "_reached"))
+        # The scan needs times only. Keys and payloads join it by offset, so that no task holds those of a whole range.
+        times = max_before(fresh.select(*where, "broker_ts"), ["kafka_partition"], ["kafka_offset"], "broker_ts", "_before",
+                           self.rows_per_split)
+        # One row per partition of the topic: small enough for every task.
+        times = times.join(F.broadcast(reached), "kafka_partition", "left").select(
+            *where, F.greatest("broker_ts", "_before", "_reached").alias("_time"))
+        timed = fresh.join(times, where, "left").withColumn("_time", F.coalesce("_time", "broker_ts"))
         order = ["_time", *where]
         checkpoint_root(self.spark)
         # Each task numbers its own range; kept, since another run of the sort could cut other ranges.
