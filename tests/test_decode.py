@@ -185,3 +185,10 @@ def test_defaulted_fields_listed_even_when_zero(spark):
                                "seq BIGINT, kafka_partition INT, broker_ts TIMESTAMP, msg_key BINARY, value BINARY")
     got = {r.field: r.n for r in defaulted_field_counts(df).collect()}
     assert got == {"amount": 0, "timestamp": 0, "lat": 0, "lon": 1}
+
+
+def test_a_few_splits_are_spread_by_their_number(spark):
+    from txwatch.plans.ingest import spread_small_input
+
+    splits = spark.sparkContext.defaultParallelism - 1
+    assert spread_small_input(spark.range(0, 100, 1, max(splits, 1))).rdd.getNumPartitions() >= 8 * splits
