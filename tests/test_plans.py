@@ -31,3 +31,16 @@ def test_an_ordinary_payload_is_parsed_once(spark, sf001):
     plan = _plan(decode_records(records).where("status = 'accepted'"))
     always = re.sub(r"OR \(isnotnull\([^\n]*?AS _brace|THEN from_json\(", "", plan)
     assert len(re.findall(r"parseJson|try_parse_json|from_json", always)) == 1
+
+
+def test_the_distance_of_a_leg_is_computed_once(spark, sf001):
+    """The speed filter reads finished legs instead of repeating the distance formula."""
+    assert _plan(jobs.impossible_travel_alerts(spark, sf001)).count("ATAN2") == 1
+
+
+def test_gaps_of_the_live_job_do_not_decode_the_topic_again(spark, sf001, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("the topic is decoded a second time")
+
+    monkeypatch.setattr(jobs, "_ingest_folder", refuse)
+    assert "outcome" in jobs.live_alert_gaps(spark, sf001).columns
