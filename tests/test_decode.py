@@ -6,6 +6,7 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from txwatch.functions.decode import decode_records
 from txwatch.plans.ingest import defaulted_field_counts, reject_reason_counts
@@ -192,3 +193,28 @@ def test_a_few_splits_are_spread_by_their_number(spark):
 
     splits = spark.sparkContext.defaultParallelism - 1
     assert spread_small_input(spark.range(0, 100, 1, max(splits, 1))).rdd.getNumPartitions() >= 8 * splits
+
+
+def test_records_of_one_row_group_are_spread(spark, scratch):
+    """Only one split of a file with a single row group holds records."""
+    from txwatch.config import TOPIC_DDL
+    from txwatch.plans.ingest import spread_micro_batch, spread_small_input
+
+    path, cores = os.path.join(scratch, "topic"), spark.sparkContext.defaultParallelism
+    rows = spark.range(20_000).selectExpr("id AS seq", "0 AS kafka_partition", "timestamp_millis(id) AS broker_ts",
+                                          "CAST(NULL AS BINARY) AS msg_key", "CAST(sha2(string(id), 512) AS BINARY) AS value")
+    rows.coalesce(1).write.parquet(path)
+    size = sum(os.path.getsize(os.path.join(path, f)) for f in os.listdir(path) if f.endswith(".parquet"))
+    settings = {"spark.sql.files.maxPartitionBytes": str(size // (2 * cores)), "spark.sql.files.openCostInBytes": "1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        records = spark.read.schema(TOPIC_DDL).parquet(path)
+        assert records.rdd.getNumPartitions() >= cores
+        for spread in (spread_small_input, spread_micro_batch):
+            counts = [r["count"] for r in spread(records).groupBy(F.spark_partition_id()).count().collect()]
+            assert sum(counts) == 20_000 and max(counts) * cores <= 2 * 20_000
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)

@@ -13,9 +13,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txwatch.functions.decode import ACCEPTED, REJECTED, decode_records
+from txwatch.functions.decode import ACCEPTED, REJECTED, SKIPPED, decode_records
 from txwatch.functions.timecols import instant
-from txwatch.plans.ingest import QUARANTINE_DDL, TRANSACTIONS_DDL
+from txwatch.plans.ingest import QUARANTINE_DDL, TRANSACTIONS_DDL, spread_micro_batch
 from txwatch.streaming.tables import BatchTables
 
 
@@ -27,7 +27,7 @@ class IngestStream:
         self.checkpoint = f"{self.work_dir}/checkpoint"
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = decode_records(spread_micro_batch(batch)).where(F.col("status") != SKIPPED).persist()
         try:
             rows = batch.where(F.col("status") == ACCEPTED).select(
                 "seq", "transaction_id", "user_id", "amount", "ts_ms", "lat", "lon",
@@ -40,8 +40,9 @@ class IngestStream:
             batch.unpersist()
 
     def start(self, records: DataFrame, available_now: bool = True):
-        decoded = decode_records(records).where(F.col("status") != "skipped")
-        writer = (decoded.writeStream.foreachBatch(self._write)
+        # The decoder needs this setting; the query works in a copy of this session.
+        self.spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+        writer = (records.writeStream.foreachBatch(self._write)
                   .option("checkpointLocation", self.checkpoint)
                   .queryName(f"txwatch_ingest_{uuid.uuid4().hex[:8]}"))
         if available_now:
