@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from txwatch.functions.decode import ACCEPTED, REJECTED, SKIPPED, decode_records
 from txwatch.functions.timecols import instant
-from txwatch.plans.ingest import QUARANTINE_DDL, TRANSACTIONS_DDL, spread_micro_batch
+from txwatch.plans.ingest import QUARANTINE_DDL, TRANSACTIONS_DDL, spread_small_input
 from txwatch.streaming.tables import BatchTables
 
 
@@ -27,7 +27,7 @@ class IngestStream:
         self.checkpoint = f"{self.work_dir}/checkpoint"
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
-        batch = decode_records(spread_micro_batch(batch)).where(F.col("status") != SKIPPED).persist()
+        batch = decode_records(spread_small_input(batch)).where(F.col("status") != SKIPPED).persist()
         try:
             rows = batch.where(F.col("status") == ACCEPTED).select(
                 "seq", "transaction_id", "user_id", "amount", "ts_ms", "lat", "lon",
