@@ -6,6 +6,9 @@ import pytest
 
 from txwatch import jobs
 from txwatch.functions.decode import decode_records
+from txwatch.sources.topic import topic_stream
+from txwatch.streaming.monitor import MonitoringJob
+from txwatch.streaming.tables import BatchTables
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 RULE_JOBS = ["window_counts", "high_frequency_alerts", "travel_legs", "impossible_travel_alerts",
@@ -44,3 +47,17 @@ def test_gaps_of_the_live_job_do_not_decode_the_topic_again(spark, sf001, monkey
 
     monkeypatch.setattr(jobs, "_ingest_folder", refuse)
     assert "outcome" in jobs.live_alert_gaps(spark, sf001).columns
+
+
+def test_windows_of_a_micro_batch_are_added_up_once(spark, sf001, scratch, monkeypatch):
+    """Held counts and new rows share one aggregation, and so one shuffle."""
+    plans, write = [], BatchTables.write
+
+    def seen(self, name, df, batch_id):
+        if name == "windows":
+            plans.append(df._jdf.queryExecution().analyzed().toString())
+        write(self, name, df, batch_id)
+
+    monkeypatch.setattr(BatchTables, "write", seen)
+    MonitoringJob(spark, scratch).run_to_end(topic_stream(spark, f"{sf001}/tx_messages.parquet"))
+    assert [len(re.findall(r"Aggregate \[user_id#\d+, ws#", plan)) for plan in plans] == [1, 1]
