@@ -3,9 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from txwatch import jobs
 from txwatch.functions.decode import decode_records
+from txwatch.operators.ordered import busy_ranges, with_search_steps
 from txwatch.sources.topic import topic_stream
 from txwatch.streaming.monitor import MonitoringJob
 from txwatch.streaming.tables import BatchTables
@@ -61,3 +63,10 @@ def test_windows_of_a_micro_batch_are_added_up_once(spark, sf001, scratch, monke
     monkeypatch.setattr(BatchTables, "write", seen)
     MonitoringJob(spark, scratch).run_to_end(topic_stream(spark, f"{sf001}/tx_messages.parquet"))
     assert [len(re.findall(r"Aggregate \[user_id#\d+, ws#", plan)) for plan in plans] == [1, 1]
+
+
+def test_the_search_for_a_range_takes_the_steps_that_its_cut_points_need(spark):
+    rows = spark.range(64).select(F.lit("u").alias("user_id"), F.col("id").alias("seq"))
+    ranges = busy_ranges(rows, ["user_id"], "seq", 16)
+    table = with_search_steps(ranges.table).first()
+    assert table["_steps"] == [s for s in (4, 2, 1) if s <= len(table["_cuts"])]
